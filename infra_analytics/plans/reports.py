@@ -329,3 +329,40 @@ def migration_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-workspace migration plan (target project, host, capped version, variable counts)."""
     t = _t(spark, tables_dir)
     return M.migration_plan(t.tf_workspaces, t.tf_projects, t.ws_variables)
+
+
+# ---------------------------------------------------------------- jobs writing tables
+
+def _out(spark: SparkSession, name: str) -> str:
+    from infra_analytics.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def inventory_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from infra_analytics.plans import jobs
+    return jobs.inventory_scan_job(_t(spark, tables_dir).api_responses, _out(spark, "inventory_scan"))
+
+
+def migration_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from infra_analytics.plans import jobs
+    t = _t(spark, tables_dir)
+    return jobs.migration_plan_job(t.tf_workspaces, t.tf_projects, t.ws_variables, _out(spark, "migration_plan"))
+
+
+def cleanup_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from infra_analytics.plans import jobs
+    t = _t(spark, tables_dir)
+    return jobs.cleanup_plan_job(t.cloud_regions, t.event_rules, t.iam_roles, t.iam_policies,
+                                 _out(spark, "cleanup_plan"))
+
+
+def variable_resolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from infra_analytics.plans import jobs
+    t = _t(spark, tables_dir)
+    return jobs.variable_resolution_job(t.module_files, t.var_bindings, _out(spark, "variable_resolution"))
+
+
+def state_redaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from infra_analytics.plans import jobs
+    t = _t(spark, tables_dir)
+    return jobs.state_redaction_job(t.state_docs, t.tf_workspaces, _out(spark, "state_redaction"))
