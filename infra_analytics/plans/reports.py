@@ -366,3 +366,46 @@ def state_redaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from infra_analytics.plans import jobs
     t = _t(spark, tables_dir)
     return jobs.state_redaction_job(t.state_docs, t.tf_workspaces, _out(spark, "state_redaction"))
+
+
+# ---------------------------------------------------------------- inventory documents
+
+def inventory_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export one inventory document per org; returns the counts written."""
+    from infra_analytics.sources.inventory_docs import export_inventory
+    t = _t(spark, tables_dir)
+    return export_inventory(t.tf_projects, t.tf_workspaces, t.ws_variables, _out(spark, "inventory_docs"))
+
+
+def inventory_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the tables' inventory and load the documents back as flat workspaces."""
+    from infra_analytics.sources.inventory_docs import export_inventory, load_inventory
+    t = _t(spark, tables_dir)
+    path = _out(spark, "inventory_docs")
+    export_inventory(t.tf_projects, t.tf_workspaces, t.ws_variables, path)
+    _, workspaces = load_inventory(spark, path)
+    return workspaces
+
+
+# ---------------------------------------------------------------- sketches, graphs, models
+
+def approx_distinct_variable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from infra_analytics.operators.sketches import approx_distinct_values
+    return approx_distinct_values(_t(spark, tables_dir).ws_variables)
+
+
+def approx_variable_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from infra_analytics.operators.sketches import approx_variable_count_quantiles as q
+    t = _t(spark, tables_dir)
+    return q(t.tf_workspaces, t.ws_variables)
+
+
+def policy_role_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from infra_analytics.operators.graph import policy_role_components as g
+    t = _t(spark, tables_dir)
+    return g(t.iam_roles, t.iam_policies)
+
+
+def sensitive_key_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from infra_analytics.operators.classifier import sensitive_key_classifier as c
+    return c(_t(spark, tables_dir).ws_variables)
