@@ -409,3 +409,59 @@ def policy_role_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensitive_key_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from infra_analytics.operators.classifier import sensitive_key_classifier as c
     return c(_t(spark, tables_dir).ws_variables)
+
+
+# ---------------------------------------------------------------- incremental jobs
+
+def page_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the saved responses into the workspace-pages table and read its items."""
+    from infra_analytics.streaming import jobs as J
+    _t(spark, tables_dir)
+    out = _out(spark, "page_stream_ingest")
+    J.ingest_workspace_pages(spark, tables_dir, out, file_glob="api_responses.parquet")
+    return J.ingested_workspaces(spark, out)
+
+
+def state_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream saved state versions and keep the newest per workspace."""
+    from infra_analytics.streaming import jobs as J
+    _t(spark, tables_dir)
+    out = _out(spark, "state_change_stream")
+    J.track_state_versions(spark, tables_dir, out, file_glob="state_docs.parquet")
+    return J.newest_states(spark, out)
+
+
+def outcome_stream_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream cleanup outcomes and keep each action's final status."""
+    from infra_analytics.streaming import jobs as J
+    _t(spark, tables_dir)
+    out = _out(spark, "outcome_stream")
+    J.track_outcomes(spark, tables_dir, out, file_glob="cleanup_outcomes.parquet")
+    return J.outcome_status(spark, out)
+
+
+def daily_cleanup_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream cleanup outcomes and count rule deletions per account and UTC day."""
+    from infra_analytics.streaming import jobs as J
+    _t(spark, tables_dir)
+    out = _out(spark, "outcome_stream")
+    J.track_outcomes(spark, tables_dir, out, file_glob="cleanup_outcomes.parquet")
+    return J.daily_deletions(spark, out)
+
+
+def workspace_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the snapshot table month by month, newest month first, into a current table.
+
+    Each month's snapshots are one batch; merging them out of order still leaves
+    every workspace at its latest snapshot.
+    """
+    from pyspark.sql import functions as F
+
+    from infra_analytics.streaming import jobs as J
+    t = _t(spark, tables_dir)
+    path = _out(spark, "current_workspaces")
+    snaps = t.tf_workspaces.withColumn("_month", F.date_trunc("month", "updated_at"))
+    months = [r[0] for r in snaps.select("_month").distinct().orderBy(F.col("_month").desc()).collect()]
+    for month in months:
+        J.merge_workspace_snapshots(snaps.filter(F.col("_month") == F.lit(month)).drop("_month"), path)
+    return J.current_workspace_table(spark, path)

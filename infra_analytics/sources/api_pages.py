@@ -78,17 +78,15 @@ def scan_projects(responses: DataFrame) -> DataFrame:
             .filter(F.col("id").isNotNull() & F.col("name").isNotNull()))
 
 
-def scan_workspaces(responses: DataFrame, with_fetch_time: bool = False) -> DataFrame:
-    """One row per listed workspace item with its repository, version and tags.
+def workspace_item_columns(i: Column) -> list[Column]:
+    """Fields of one workspace item of a ``data[]`` array, with absent-member defaults.
 
     An absent engine version is ``1.5.0`` and absent tags are ``[]``; explicit
     nulls stay null. A missing project link gives a null ``project_id``.
     """
-    it = _data_items(responses, "workspaces")
-    i = F.col("item")
     tv_path = '$.attributes["terraform-version"]'
     tags_path = '$.attributes["tag-names"]'
-    cols = [F.col("scope_id").alias("org"), _get(i, "$.id").alias("id"),
+    return [_get(i, "$.id").alias("id"),
             _get(i, "$.attributes.name").alias("name"),
             _get(i, "$.attributes.description").alias("description"),
             _get(i, "$.relationships.project.data.id").alias("project_id"),
@@ -98,7 +96,13 @@ def scan_workspaces(responses: DataFrame, with_fetch_time: bool = False) -> Data
             F.when(~_present(i, tv_path), F.lit(DEFAULT_ENGINE_VERSION))
             .otherwise(_get(i, tv_path)).alias("terraform_version"),
             F.when(~_present(i, tags_path), F.array().cast("array<string>"))
-            .otherwise(_get(i, tags_path, "array<string>")).alias("tag_names"),
+            .otherwise(_get(i, tags_path, "array<string>")).alias("tag_names")]
+
+
+def scan_workspaces(responses: DataFrame, with_fetch_time: bool = False) -> DataFrame:
+    """One row per listed workspace item with its repository, version and tags."""
+    it = _data_items(responses, "workspaces")
+    cols = [F.col("scope_id").alias("org"), *workspace_item_columns(F.col("item")),
             "page_no", F.col("pos").cast("int").alias("pos")]
     if with_fetch_time:
         cols.append("fetched_at")
