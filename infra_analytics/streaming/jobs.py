@@ -35,7 +35,8 @@ def _parse_workspace_pages(batch: DataFrame) -> DataFrame:
 
 
 def ingest_workspace_pages(spark: SparkSession, source: str, out_dir: str,
-                           file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                           file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                           recursive: bool = False) -> None:
     """Fold saved workspace pages into the ``requests`` table, newest fetch per request.
 
     Unparsable bodies are also written to ``quarantine``. Progress lives in
@@ -51,7 +52,7 @@ def ingest_workspace_pages(spark: SparkSession, source: str, out_dir: str,
         store.append_batch(pages.filter("unparsable").select(*A.REQUEST_KEY, "response_id", "fetched_at"),
                            quarantine_path, batch_id)
 
-    stream = file_stream(spark, source, SCHEMAS["api_responses"], file_glob, max_files_per_trigger)
+    stream = file_stream(spark, source, SCHEMAS["api_responses"], file_glob, max_files_per_trigger, recursive)
     run_available(stream, sink, os.path.join(out_dir, "_progress"))
 
 

@@ -9,9 +9,14 @@ from pyspark.sql.types import StructType
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``source`` (a folder), optionally one file name pattern."""
+                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """A Parquet file stream over ``source`` (a folder), optionally one file name pattern.
+
+    With ``recursive`` files in sub-folders are read too (landing folders per day or slice).
+    """
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
