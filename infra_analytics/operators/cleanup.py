@@ -72,7 +72,7 @@ def match_policies(policies: DataFrame, prefix: str = DEFAULT_POLICY_PREFIX, sco
                    path_prefix: str = "/") -> DataFrame:
     """Policies of ``scope`` under ``path_prefix`` (null path is ``/``) named with ``prefix``."""
     _require(prefix, "policy prefix")
-    p = policies.dropDuplicates(["policy_arn"])
+    p = policies.select("account_id", "policy_arn", "policy_name", "scope", "path").dropDuplicates(["policy_arn"])
     keep = ((F.col("scope") == scope)
             & F.coalesce(F.col("path"), F.lit("/")).startswith(path_prefix)
             & F.col("policy_name").startswith(prefix))
@@ -83,14 +83,14 @@ def match_policies(policies: DataFrame, prefix: str = DEFAULT_POLICY_PREFIX, sco
 
 def role_side_edges(roles: DataFrame) -> DataFrame:
     """(account_id, role_name, policy_arn) from each role's attached policy list."""
-    r = roles.dropDuplicates(["role_id"])
+    r = roles.select("role_id", "account_id", "role_name", "attached_policy_arns").dropDuplicates(["role_id"])
     return (r.select("account_id", "role_name", F.explode("attached_policy_arns").alias("policy_arn"))
             .filter(F.col("policy_arn").isNotNull()).distinct())
 
 
 def policy_side_edges(policies: DataFrame, entity_type: str = "role") -> DataFrame:
     """(account_id, entity_name, policy_arn) from each policy's entity list."""
-    p = policies.dropDuplicates(["policy_arn"])
+    p = policies.select("account_id", "policy_arn", "entities").dropDuplicates(["policy_arn"])
     e = p.select("account_id", "policy_arn", F.explode("entities").alias("e"))
     return (e.filter(F.col("e.entity_type") == entity_type)
             .select("account_id", F.col("e.entity_name").alias("entity_name"), "policy_arn")
@@ -133,7 +133,8 @@ def rule_teardown(matched_rules: DataFrame, rules: DataFrame) -> DataFrame:
 def role_teardown(roles: DataFrame, policies: DataFrame, role_name: str = DEFAULT_ROLE_NAME) -> DataFrame:
     """For the role with exactly ``role_name`` in each account: detach, drop inline, delete."""
     _require(role_name, "role name")
-    r = roles.dropDuplicates(["role_id"]).filter(F.col("role_name") == role_name)
+    r = (roles.select("role_id", "account_id", "role_name", "inline_policy_names")
+         .filter(F.col("role_name") == role_name).dropDuplicates(["role_id"]))
     accounts = r.select("account_id").distinct()
     edges = role_attachments(roles.filter(F.col("role_name") == role_name), policies) \
         .filter(F.col("role_name") == role_name).join(accounts, "account_id", "left_semi")
@@ -157,7 +158,8 @@ def policy_teardown(matched_policies: DataFrame, policies: DataFrame, roles: Dat
     edges = role_attachments(roles, policies).join(m, ["account_id", "policy_arn"], "left_semi")
     detach = edges.select(*_action(6, F.col("account_id"), None, F.col("role_name"),
                                    F.array(F.col("policy_arn"))))
-    full = policies.dropDuplicates(["policy_arn"]).join(m, ["account_id", "policy_arn"], "left_semi")
+    full = (policies.select("account_id", "policy_arn", "versions", "entities").dropDuplicates(["policy_arn"])
+            .join(m, ["account_id", "policy_arn"], "left_semi"))
     versions = (full.select("account_id", "policy_arn", F.explode("versions").alias("v"))
                 .filter(~F.coalesce(F.col("v.is_default"), F.lit(False)) & F.col("v.version_id").isNotNull())
                 .select("account_id", "policy_arn", F.col("v.version_id").alias("version_id")).distinct()
@@ -287,7 +289,7 @@ def rule_target_fanout_top(matched_rules: DataFrame, rules: DataFrame, k: int =
 
 def policy_blockers(matched_policies: DataFrame, policies: DataFrame) -> DataFrame:
     """Matched policies still held by users or groups, with the holders of each type."""
-    p = policies.dropDuplicates(["policy_arn"]).join(
+    p = policies.select("account_id", "policy_arn", "entities").dropDuplicates(["policy_arn"]).join(
         matched_policies.select("policy_arn"), "policy_arn", "left_semi")
 
     def names(kind: str) -> Column:

@@ -36,36 +36,40 @@ def attach_projects(workspaces: DataFrame, projects: DataFrame) -> DataFrame:
             .drop("_p_org", "_p_id", "_p_name"))
 
 
-def variable_lists(variables: DataFrame) -> DataFrame:
-    """Per (org, workspace_id): the ordered variable list, counts and ordered keys.
+def variable_lists(variables: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Per (org, workspace_id): the ordered variables, ordered keys and counts.
 
+    ``fields`` picks what the nested ``variables`` list carries (all six by
+    default; ``[]`` for counts and keys only, so values are never read).
     Variables are aggregated before any join, so a workspace without variables
     never gets a phantom null element; the order is (page_no, pos, var_id).
     """
-    entry = F.struct(F.col("page_no"), F.col("pos"), F.col("var_id"),
-                     *[F.col(c) for c in VARIABLE_FIELDS])
-    grouped = (distinct_variables(variables)
+    fields = VARIABLE_FIELDS if fields is None else fields
+    needed = ["org", "workspace_id", "page_no", "pos", "key", "sensitive", *fields]
+    entry = F.struct(F.col("page_no"), F.col("pos"), F.col("var_id"), F.col("key").alias("_key"),
+                     *[F.col(c) for c in fields])
+    grouped = (distinct_variables(variables, needed)
                .groupBy("org", "workspace_id")
                .agg(F.array_sort(F.collect_list(entry)).alias("_vars"),
                     F.count(F.lit(1)).alias("variable_count"),
                     F.count_if(F.coalesce(F.col("sensitive"), F.lit(False))).alias("sensitive_count")))
-    return grouped.select(
-        "org", "workspace_id",
-        F.transform("_vars", lambda v: F.struct(*[v[c].alias(c) for c in VARIABLE_FIELDS]))
-        .alias("variables"),
-        F.transform("_vars", lambda v: v["key"]).alias("keys"),
-        "variable_count", "sensitive_count")
+    cols = ["org", "workspace_id", F.transform("_vars", lambda v: v["_key"]).alias("keys"),
+            "variable_count", "sensitive_count"]
+    if fields:
+        cols.append(F.transform("_vars", lambda v: F.struct(*[v[c].alias(c) for c in fields]))
+                    .alias("variables"))
+    return grouped.select(*cols)
 
 
-def _with_variable_lists(workspaces: DataFrame, variables: DataFrame) -> DataFrame:
-    lists = variable_lists(variables).withColumnRenamed("org", "_v_org")
+def _with_variable_lists(workspaces: DataFrame, variables: DataFrame,
+                         fields: list[str] | None = None) -> DataFrame:
+    lists = variable_lists(variables, fields).withColumnRenamed("org", "_v_org")
     joined = workspaces.join(
         lists, (F.col("org") == F.col("_v_org")) & (F.col("id") == F.col("workspace_id")), "left")
-    empty_vars = F.array().cast(
-        "array<struct<key:string,value:string,description:string,category:string,"
-        "sensitive:boolean,hcl:boolean>>")
+    if "variables" in lists.columns:
+        joined = joined.withColumn("variables", F.coalesce(
+            F.col("variables"), F.array().cast(lists.schema["variables"].dataType)))
     return (joined
-            .withColumn("variables", F.coalesce(F.col("variables"), empty_vars))
             .withColumn("keys", F.coalesce(F.col("keys"), F.array().cast("array<string>")))
             .withColumn("variable_count", F.coalesce(F.col("variable_count"), F.lit(0).cast("bigint")))
             .withColumn("sensitive_count", F.coalesce(F.col("sensitive_count"), F.lit(0).cast("bigint")))
@@ -80,7 +84,7 @@ def attach_variables(workspaces: DataFrame, variables: DataFrame) -> DataFrame:
 def variable_summary(workspaces: DataFrame, variables: DataFrame) -> DataFrame:
     """Per current workspace: variable and sensitive counts and the ordered keys, no values."""
     cur = current_workspaces(workspaces).select("org", "id")
-    return _with_variable_lists(cur, variables).select(
+    return _with_variable_lists(cur, variables, fields=[]).select(
         "org", "id", "variable_count", "sensitive_count", "keys")
 
 
@@ -123,7 +127,8 @@ def vcs_host_counts(workspaces: DataFrame) -> DataFrame:
 
 def workspace_history(workspaces: DataFrame) -> DataFrame:
     """Per workspace: snapshot count, first and last seen, version changes, current version."""
-    snaps = workspaces.dropDuplicates(["org", "id", "updated_at"])
+    snaps = workspaces.select("org", "id", "updated_at", "terraform_version").dropDuplicates(
+        ["org", "id", "updated_at"])
     w = Window.partitionBy("org", "id").orderBy("updated_at")
     prev = F.lag("terraform_version").over(w)
     first = F.row_number().over(w) == 1
@@ -142,7 +147,7 @@ def workspace_history(workspaces: DataFrame) -> DataFrame:
 
 def project_renames(projects: DataFrame) -> DataFrame:
     """Projects listed under two or more names, with the name at the latest listing."""
-    rows = projects.dropDuplicates(["org", "id", "page_no", "pos"])
+    rows = projects.select("org", "id", "name", "page_no", "pos").dropDuplicates(["org", "id", "page_no", "pos"])
     agg = rows.groupBy("org", "id").agg(
         F.count_distinct("name").alias("names"),
         F.max_by("name", F.struct("page_no", "pos")).alias("current_name"),
@@ -162,7 +167,8 @@ def project_name_collisions(projects: DataFrame) -> DataFrame:
 
 def variable_key_spread(variables: DataFrame) -> DataFrame:
     """Per normalised variable key: orgs, workspaces and variables using it, sensitive share."""
-    v = distinct_variables(variables).withColumn("nkey", normalise_label(F.col("key")))
+    v = distinct_variables(variables, ["org", "workspace_id", "key", "sensitive"]) \
+        .withColumn("nkey", normalise_label(F.col("key")))
     return v.groupBy(F.col("nkey").alias("key")).agg(
         F.count_distinct("org").alias("orgs"),
         F.count_distinct("org", "workspace_id").alias("workspaces"),
@@ -172,7 +178,7 @@ def variable_key_spread(variables: DataFrame) -> DataFrame:
 
 def secret_like_unflagged(variables: DataFrame, patterns: list[str] | None = None) -> DataFrame:
     """Variables whose key looks secret but are not marked sensitive; values never returned."""
-    v = distinct_variables(variables)
+    v = distinct_variables(variables, ["org", "workspace_id", "key", "sensitive", "value"])
     looks = secret_like(normalise_label(F.col("key")), patterns)
     unflagged = ~F.coalesce(F.col("sensitive"), F.lit(False))
     return v.filter(looks & unflagged).select(

@@ -81,7 +81,8 @@ def variable_checklist(variables: DataFrame, workspaces: DataFrame) -> DataFrame
     """Every variable of a known workspace to re-enter after migration, without its value."""
     cur = current_workspaces(workspaces).select(
         F.col("org").alias("_w_org"), F.col("id").alias("_w_id"), F.col("name").alias("workspace_name"))
-    v = distinct_variables(variables)
+    v = distinct_variables(variables, ["org", "workspace_id", "page_no", "pos", "key", "category",
+                                       "sensitive", "description"])
     joined = v.join(cur, (F.col("org") == F.col("_w_org")) & (F.col("workspace_id") == F.col("_w_id")))
     return joined.select("var_id", "org", "workspace_id", "workspace_name", "page_no", "pos", "key",
                          "category", F.coalesce("sensitive", F.lit(False)).alias("sensitive"),
@@ -143,7 +144,7 @@ def migration_plan(workspaces: DataFrame, projects: DataFrame, variables: DataFr
                    vcs_integration_id: str | None = None) -> DataFrame:
     """Per-workspace migration plan with variable counts; variable values never appear."""
     plan = target_workspaces(workspaces, projects, vcs_integration_id)
-    plan = _with_variable_lists(plan, variables)
+    plan = _with_variable_lists(plan, variables, fields=[])
     return plan.select(
         "org", F.col("id").alias("workspace_id"), "name", "target_project", "status", "vcs_type",
         "repository", "default_branch", "working_directory", "target_version", "version_status",

@@ -28,6 +28,17 @@ def current_projects(projects: DataFrame) -> DataFrame:
     return latest_by(projects, ["org", "id"], [F.col("page_no").desc(), F.col("pos").desc()])
 
 
-def distinct_variables(variables: DataFrame) -> DataFrame:
+def without_copies(df: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Remove repeated copies (rows equal in ``keys``), keeping only ``columns``.
+
+    Selecting the needed columns first lets the scan skip the others: a
+    de-duplication otherwise carries every column through its shuffle.
+    """
+    if columns is not None:
+        df = df.select(*dict.fromkeys([*keys, *columns]))
+    return df.dropDuplicates(keys)
+
+
+def distinct_variables(variables: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Variables with repeated copies removed (rows with one ``var_id`` are copies)."""
-    return variables.dropDuplicates(["var_id"])
+    return without_copies(variables, ["var_id"], columns)
