@@ -47,7 +47,9 @@ def upsert(updates: DataFrame, path: str, keys: list[str], order: list[Column] |
         current = spark.read.schema(incoming.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
         incoming = current.unionByName(incoming)
     merged = latest_by(incoming, [BUCKET, *keys], order).checkpoint()
-    (merged.repartition(BUCKET).write.mode("overwrite")
+    # Range partitioning on (bucket, key) spreads a large bucket over several tasks
+    # while keeping each task's files inside few bucket folders.
+    (merged.repartitionByRange(BUCKET, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
