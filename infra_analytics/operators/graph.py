@@ -1,10 +1,12 @@
 """Connected components of the role-policy attachment graph of each account.
 
-Minimum-label propagation with pointer jumping: every round each node takes the
-least label among its neighbours, then jumps to its label's label. Rounds run
-until no label changes; the number of rounds grows with the logarithm of a
-component's diameter, not with the data. Labels are checkpointed each round,
-so lineage stays one round long and a lost executor recomputes one round.
+The alternating large-star / small-star rewiring of Kiveris et al. ("Connected
+Components in MapReduce and Beyond", 2014): each round links every node's
+larger neighbours, then its smaller ones, to the least node of its
+neighbourhood. Components keep their nodes, and after O(log^2 n) rounds every
+component is a star around its least node. Each step emits one edge per
+neighbour, so no node ever gathers its neighbourhood into one value, and the
+edge set is checkpointed every round, so lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -27,32 +29,49 @@ def attachment_graph(roles: DataFrame, policies: DataFrame) -> DataFrame:
                     F.concat(F.lit("policy:"), "policy_arn").alias("b"))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select("account_id", F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least node of its closed neighbourhood."""
+    d = _both_ways(edges)
+    low = d.groupBy("account_id", "a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return (d.filter(F.col("b") > F.col("a")).join(low, ["account_id", "a"])
+            .select("account_id", F.col("b").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them."""
+    d = _both_ways(edges).filter(F.col("b") < F.col("a"))
+    low = d.groupBy("account_id", "a").agg(F.min("b").alias("m"))
+    rewired = d.join(low, ["account_id", "a"]).select("account_id", F.col("b").alias("a"), F.col("m").alias("b"))
+    return rewired.unionByName(low.select("account_id", "a", F.col("m").alias("b")))
+
+
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Undirected edges as (smaller, larger) pairs without loops or repeats."""
+    return (edges.filter(F.col("a") != F.col("b"))
+            .select("account_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(account_id, node, component, size): component is the least node label in it."""
     spark = edges.sparkSession
     checkpoint_root(spark)
-    nbr = (edges.select("account_id", F.col("a").alias("src"), F.col("b").alias("dst"))
-           .unionByName(edges.select("account_id", F.col("b").alias("src"), F.col("a").alias("dst")))
-           .distinct().checkpoint())
-    labels = (nbr.groupBy("account_id", F.col("src").alias("node"))
-              .agg(F.least(F.min("dst"), F.first("src")).alias("label"))).checkpoint()
+    current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
-        spread = (nbr.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"),
-                           ["account_id", "dst"])
-                  .groupBy("account_id", F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(spread, ["account_id", "node"], "left")
-                   .select("account_id", "node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        parent = stepped.select("account_id", F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = (stepped.join(parent, ["account_id", "label"], "left")
-                  .select("account_id", "node", F.least("label", F.coalesce("pl", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), ["account_id", "node"])
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        nxt = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
+        settled = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        current = nxt
+        if settled:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    # Every component is now a star around its least node.
+    d = _both_ways(current)
+    labels = d.groupBy("account_id", F.col("a").alias("node")).agg(
+        F.least(F.min("b"), F.first("a")).alias("label"))
     sizes = labels.groupBy("account_id", "label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, ["account_id", "label"]).select(
         "account_id", "node", F.col("label").alias("component"), "size")
