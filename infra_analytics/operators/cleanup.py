@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from infra_analytics.session import checkpoint_root
+
 DEFAULT_RULE_PREFIX = "nimbra-events-"
 DEFAULT_ROLE_NAME = "invoke-nimbra-remote-event-bus"
 DEFAULT_POLICY_PREFIX = "nimbra-readonly-InvokeBusPolicy"
@@ -264,11 +266,13 @@ def cleanup_outcome_reconcile(plan: DataFrame, outcomes: DataFrame) -> DataFrame
 def account_cleanup_ranking(plan: DataFrame) -> DataFrame:
     """Accounts by number of planned actions; equal counts share a rank.
 
-    The rank window runs over the histogram of distinct action counts, which is
-    far smaller than the plan, and is joined back on the count.
+    The per-account counts (one row per account) are checkpointed so the plan
+    is computed once; the rank window then runs over the histogram of distinct
+    action counts, which is smaller still, and is joined back on the count.
     """
+    checkpoint_root(plan.sparkSession)
     per_account = plan.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("actions"), F.count_if(F.col("blocked")).alias("blocked"))
+        F.count(F.lit(1)).alias("actions"), F.count_if(F.col("blocked")).alias("blocked")).checkpoint()
     hist = per_account.groupBy("actions").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(F.col("actions").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select("actions", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("rank"))
