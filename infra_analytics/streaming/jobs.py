@@ -46,11 +46,15 @@ def ingest_workspace_pages(spark: SparkSession, source: str, out_dir: str,
     quarantine_path = os.path.join(out_dir, "quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        pages = _parse_workspace_pages(batch.filter(F.col("kind") == "workspaces").dropDuplicates(["response_id"]))
-        store.upsert(pages, requests_path, A.REQUEST_KEY,
-                     [F.col("fetched_at").desc(), F.col("response_id").desc()])
-        store.append_batch(pages.filter("unparsable").select(*A.REQUEST_KEY, "response_id", "fetched_at"),
-                           quarantine_path, batch_id)
+        pages = _parse_workspace_pages(
+            batch.filter(F.col("kind") == "workspaces").dropDuplicates(["response_id"])).persist()
+        try:
+            store.upsert(pages, requests_path, A.REQUEST_KEY,
+                         [F.col("fetched_at").desc(), F.col("response_id").desc()])
+            store.append_batch(pages.filter("unparsable").select(*A.REQUEST_KEY, "response_id", "fetched_at"),
+                               quarantine_path, batch_id)
+        finally:
+            pages.unpersist()
 
     stream = file_stream(spark, source, SCHEMAS["api_responses"], file_glob, max_files_per_trigger, recursive)
     run_available(stream, sink, os.path.join(out_dir, "_progress"))

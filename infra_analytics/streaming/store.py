@@ -39,14 +39,18 @@ def upsert(updates: DataFrame, path: str, keys: list[str], order: list[Column] |
     spark = updates.sparkSession
     checkpoint_root(spark)
     order = order or [F.lit(0)]
-    incoming = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    if _exists(spark, path):
-        current = spark.read.schema(incoming.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
-        incoming = current.unionByName(incoming)
-    merged = latest_by(incoming, [BUCKET, *keys], order).checkpoint()
+    incoming = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    try:
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        rows = incoming
+        if _exists(spark, path):
+            current = spark.read.schema(incoming.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
+            rows = current.unionByName(incoming)
+        merged = latest_by(rows, [BUCKET, *keys], order).checkpoint()
+    finally:
+        incoming.unpersist()
     # Range partitioning on (bucket, key) spreads a large bucket over several tasks
     # while keeping each task's files inside few bucket folders.
     (merged.repartitionByRange(BUCKET, *keys).write.mode("overwrite")
