@@ -101,47 +101,71 @@ def newest_states(spark: SparkSession, out_dir: str) -> DataFrame:
 OUTCOME_KEY = ["account_id", "step", "region", "resource", "succeeded", "finished_at"]
 
 
+def _scalar(spark: SparkSession, path: str, column: str):
+    """The single value kept in a one-row keyed table, or None before it is written."""
+    table = store.read_store(spark, path)
+    return None if table is None else table.select(column).first()[0]
+
+
 def track_outcomes(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None, lateness_days: int = 2) -> None:
     """Fold outcome records into ``outcomes`` (each distinct record once) and daily deletions.
 
     Successful rule deletions go to ``deletions`` keyed by (account, UTC day,
-    region, rule). A day is emitted once to ``closed_days`` when the latest
-    finish time seen is more than ``lateness_days`` past its end; rows older
-    than that horizon are not counted.
+    region, rule). A day closes once the latest finish time seen is more than
+    ``lateness_days`` past its end; rows older than that horizon are not
+    counted, so a closed day never changes. Each micro-batch emits to
+    ``closed_days`` only the days closed since the last emission (recorded in
+    ``emitted``), so its cost follows the batch and the newly closed days, not
+    the whole history. A replayed batch re-emits the same days with the same
+    counts.
     """
     outcomes_path = os.path.join(out_dir, "outcomes")
     deletions_path = os.path.join(out_dir, "deletions")
     mark_path = os.path.join(out_dir, "watermark")
+    emitted_path = os.path.join(out_dir, "emitted")
     closed_path = os.path.join(out_dir, "closed_days")
+    late = F.expr(f"INTERVAL {lateness_days} DAYS")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*OUTCOME_KEY)
         store.upsert(rows, outcomes_path, OUTCOME_KEY)
-        mark = store.read_store(spark, mark_path)
-        horizon = None
-        if mark is not None:
-            horizon = mark.select(F.col("latest") - F.expr(f"INTERVAL {lateness_days} DAYS")).first()[0]
+        latest_before = _scalar(spark, mark_path, "latest")
         day = F.to_date(F.to_utc_timestamp("finished_at", F.current_timezone()))
         done = rows.filter((F.col("step") == 2) & F.col("succeeded"))
-        if horizon is not None:
-            done = done.filter(F.col("finished_at") >= F.lit(horizon))
+        if latest_before is not None:
+            done = done.filter(F.col("finished_at") >= F.lit(latest_before) - late)
         store.upsert(done.select("account_id", day.alias("day"), "region", "resource").distinct(),
                      deletions_path, ["account_id", "day", "region", "resource"])
         latest = rows.agg(F.max("finished_at").alias("latest")).withColumn("k", F.lit(0))
         store.upsert(latest.filter(F.col("latest").isNotNull()), mark_path, ["k"], [F.col("latest").desc()],
                      buckets=1)
-        mark = store.read_store(spark, mark_path)
-        if mark is not None and store.read_store(spark, deletions_path) is not None:
-            closes = mark.select(F.to_date(F.to_utc_timestamp(
-                F.col("latest") - F.expr(f"INTERVAL {lateness_days} DAYS"), F.current_timezone()))).first()[0]
-            counts = daily_deletions(spark, out_dir).filter(F.col("day") < F.lit(closes))
-            store.upsert(counts, closed_path, ["account_id", "day"], [F.col("deletions").desc()])
+        latest_now = _scalar(spark, mark_path, "latest")
+        if latest_now is None or store.read_store(spark, deletions_path) is None:
+            return
+        closes = spark.range(1).select(F.to_date(F.to_utc_timestamp(
+            F.lit(latest_now) - late, F.current_timezone()))).first()[0]
+        emitted = _scalar(spark, emitted_path, "through")
+        if emitted is not None and closes <= emitted:
+            return
+        newly = F.col("day") < F.lit(closes)
+        if emitted is not None:
+            newly = newly & (F.col("day") >= F.lit(emitted))
+        counts = (store.read_store(spark, deletions_path).filter(newly)
+                  .groupBy("account_id", "day").agg(F.count(F.lit(1)).alias("deletions")))
+        store.upsert(counts, closed_path, ["account_id", "day"], [F.col("deletions").desc()])
+        mark_emitted = spark.range(1).select(F.lit(0).alias("k"), F.lit(closes).alias("through"))
+        store.upsert(mark_emitted, emitted_path, ["k"], [F.col("through").desc()], buckets=1)
 
     stream = file_stream(spark, source, SCHEMAS["cleanup_outcomes"], file_glob, max_files_per_trigger)
     run_available(stream, sink, os.path.join(out_dir, "_progress"))
 
 
+def closed_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Days emitted as closed: (account_id, day, deletions), final once written."""
+    return store.read_store(spark, os.path.join(out_dir, "closed_days"))
+
+
 def outcome_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per action (region null as its own value): attempts, any success, last finish time."""
     o = store.read_store(spark, os.path.join(out_dir, "outcomes"))

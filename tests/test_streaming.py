@@ -64,6 +64,10 @@ def test_daily_progress_matches_batch_within_lateness(spark, data_root, dataset)
     # Replaying every batch from fresh progress changes nothing.
     J.track_outcomes(spark, source, os.path.join(out), max_files_per_trigger=2)
     assert diff(J.daily_deletions(spark, out), tables, ORACLE_SQL["daily_cleanup_progress"]) == ""
+    # Days emitted as closed are exactly the days before the final horizon, with final counts.
+    horizon = f"""(SELECT CAST(max(finished_at) - INTERVAL 2 DAY AS DATE) FROM cleanup_outcomes)"""
+    closed_sql = f"SELECT * FROM ({ORACLE_SQL['daily_cleanup_progress']}) WHERE day < {horizon}"
+    assert diff(J.closed_days(spark, out), tables, closed_sql) == ""
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
