@@ -316,3 +316,36 @@ def retry_rates(outcomes: DataFrame) -> DataFrame:
         F.count_if(F.col("_rows") > 1).alias("retried"),
         F.count_if(~F.col("_ok")).alias("never_succeeded"),
         F.avg(F.col("_first").cast("double")).alias("first_try_share"))
+
+
+# Versions a managed policy may hold; at the limit no new version can be created.
+POLICY_VERSION_LIMIT = 5
+
+
+def policy_version_pressure(policies: DataFrame, limit: int = POLICY_VERSION_LIMIT) -> DataFrame:
+    """Managed policies at or one below the version limit.
+
+    A policy at the limit cannot take a new version until one is deleted, and
+    every non-default version must be deleted before the policy itself. Per
+    policy (copies removed): distinct versions, non-default versions (a null
+    default flag counts as non-default), whether a default is marked, and the
+    versions still free. Policies whose versions were not listed are left out.
+    Versions are counted inside each policy's row, so after removing copies no
+    further shuffle is needed.
+    """
+    p = policies.select("account_id", "policy_arn", "policy_name", "versions").dropDuplicates(["policy_arn"])
+    listed = F.filter("versions", lambda x: x["version_id"].isNotNull())
+
+    def is_default(x: Column) -> Column:
+        return F.coalesce(x["is_default"], F.lit(False))
+
+    def distinct_ids(arr: Column) -> Column:
+        return F.size(F.array_distinct(F.transform(arr, lambda x: x["version_id"])))
+
+    out = p.filter(F.col("versions").isNotNull()).select(
+        "account_id", "policy_arn", "policy_name", distinct_ids(listed).alias("versions"),
+        distinct_ids(F.filter(listed, lambda x: ~is_default(x))).alias("non_default_versions"),
+        F.exists(listed, is_default).alias("has_default"))
+    return (out.filter(F.col("versions") >= limit - 1)
+            .withColumn("free_versions", F.greatest(F.lit(limit) - F.col("versions"), F.lit(0)))
+            .withColumn("at_limit", F.col("versions") >= limit))

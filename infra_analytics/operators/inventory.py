@@ -184,3 +184,26 @@ def secret_like_unflagged(variables: DataFrame, patterns: list[str] | None = Non
     return v.filter(looks & unflagged).select(
         "var_id", "org", "workspace_id", "key", "sensitive",
         (F.col("value").isNotNull() & (F.col("value") != "")).alias("has_value"))
+
+
+def shared_plain_values(variables: DataFrame, min_workspaces: int = 2) -> DataFrame:
+    """Non-sensitive values set identically in ``min_workspaces`` or more workspaces.
+
+    A value copied across workspaces and organisations is often a credential
+    pasted in plain text. Values are compared exactly; empty and blank values
+    and variables marked sensitive are skipped (null ``sensitive`` counts as
+    not marked). Values are never returned: each is identified by its SHA-256,
+    which is also the grouping key, so long values do not widen the shuffle.
+    The distinct counts aggregate partially per (value, workspace) before the
+    value-keyed exchange, so a value used everywhere does not load one task.
+    """
+    v = distinct_variables(variables, ["org", "workspace_id", "key", "sensitive", "value"])
+    plain = v.filter(~F.coalesce(F.col("sensitive"), F.lit(False)) & F.col("value").isNotNull()
+                     & (F.trim(F.col("value")) != ""))
+    keyed = plain.select(F.sha2(F.col("value"), 256).alias("value_sha256"), "org",
+                         F.concat_ws("/", "org", "workspace_id").alias("_ws"), "key")
+    out = keyed.groupBy("value_sha256").agg(
+        F.count_distinct("_ws").alias("workspaces"), F.count_distinct("org").alias("orgs"),
+        F.count_distinct("key").alias("keys"), F.count(F.lit(1)).alias("variables"),
+        F.min("key").alias("first_key"))
+    return out.filter(F.col("workspaces") >= min_workspaces)

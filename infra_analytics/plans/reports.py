@@ -173,6 +173,11 @@ def secret_like_unflagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.secret_like_unflagged(_t(spark, tables_dir).ws_variables)
 
 
+def shared_plain_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-sensitive values set identically in two or more workspaces (by hash, never the value)."""
+    return I.shared_plain_values(_t(spark, tables_dir).ws_variables)
+
+
 # ---------------------------------------------------------------- migration
 
 def target_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,6 +322,11 @@ def one_sided_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.one_sided_attachments(t.iam_roles, t.iam_policies)
 
 
+def policy_version_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Managed policies at or one below the version limit."""
+    return C.policy_version_pressure(_t(spark, tables_dir).iam_policies)
+
+
 def retry_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and step, actions retried and never successful."""
     return C.retry_rates(_t(spark, tables_dir).cleanup_outcomes)
@@ -388,6 +398,12 @@ def state_secret_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.state_secret_counts(S.latest_state_leaves(t.state_docs, t.tf_workspaces))
 
 
+def state_resource_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resource blocks and instances by mode and type in each workspace's latest state."""
+    t = _t(spark, tables_dir)
+    return S.state_resource_inventory(t.state_docs, t.tf_workspaces)
+
+
 def migration_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-workspace migration plan (target project, host, capped version, variable counts)."""
     t = _t(spark, tables_dir)
