@@ -243,15 +243,28 @@ def page_dedup(responses: DataFrame) -> DataFrame:
 
 
 def page_sequence_gaps(responses: DataFrame) -> DataFrame:
-    """Listings with page numbers missing between 1 and their greatest page number."""
-    r = distinct_responses(responses)
-    agg = r.groupBy(*LISTING_KEY).agg(
-        F.count_distinct("page_no").alias("n_pages"), F.max("page_no").alias("max_page"),
-        F.array_sort(F.collect_set("page_no")).alias("_pages"))
-    in_range = F.filter("_pages", lambda x: (x >= 1) & (x <= F.col("max_page")))
-    missing = (F.col("max_page").cast("bigint") - F.size(in_range)).cast("bigint")
-    first = F.filter(F.transform(in_range, lambda x, i: F.when(x != i + 1, i + 1)), lambda x: x.isNotNull())
-    first_missing = F.coalesce(first[0], F.size(in_range) + 1)
-    return (agg.withColumn("missing_count", missing).filter(F.col("missing_count") > 0)
-            .select(*LISTING_KEY, "n_pages", "max_page", "missing_count",
-                    first_missing.cast("int").alias("first_missing")))
+    """Listings with page numbers missing between 1 and their greatest page number.
+
+    Page numbers are never gathered into one value, so a listing of any length
+    is spread over tasks. Counts come from one grouped aggregate; the least
+    missing number is the least ``p + 1`` over page 0 and the present pages
+    ``p >= 1`` whose successor is absent, found with an anti-join on
+    (listing, page), nulls in the listing key equal.
+    """
+    pages = responses.select(*LISTING_KEY, "page_no").filter(F.col("page_no").isNotNull()).distinct()
+    stats = pages.groupBy(*LISTING_KEY).agg(
+        F.count(F.lit(1)).alias("n_pages"), F.max("page_no").alias("max_page"),
+        F.count_if(F.col("page_no") >= 1).alias("_in_range"))
+    gaps = (stats.withColumn("missing_count", (F.col("max_page").cast("bigint") - F.col("_in_range")))
+            .filter(F.col("missing_count") > 0).drop("_in_range"))
+    present = pages.select(*[F.col(k).alias(f"_p_{k}") for k in LISTING_KEY], F.col("page_no").alias("_p_page"))
+    same_listing = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in LISTING_KEY]
+    gap_listings = gaps.select(*[F.col(k).alias(f"_p_{k}") for k in LISTING_KEY])
+    starts = (pages.filter(F.col("page_no") >= 1).join(gap_listings, same_listing, "left_semi")
+              .unionByName(gaps.select(*LISTING_KEY, F.lit(0).alias("page_no"))))
+    open_ends = starts.join(present, [*same_listing, F.col("_p_page") == F.col("page_no") + 1], "left_anti")
+    first = open_ends.groupBy(*LISTING_KEY).agg((F.min("page_no") + 1).alias("first_missing"))
+    keys = [gaps[k].eqNullSafe(first[k]) for k in LISTING_KEY]
+    return gaps.join(first, keys, "left").select(
+        *[gaps[k] for k in LISTING_KEY], "n_pages", "max_page", "missing_count",
+        first["first_missing"].cast("int").alias("first_missing"))

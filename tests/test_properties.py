@@ -78,3 +78,26 @@ def test_plan_never_mixes_accounts(spark, data_root):
     assert mixed.count() == 0
     steps = {r["step"]: r["action"] for r in plan.select("step", "action").distinct().collect()}
     assert all(steps[s] == a for s, a in {1: "remove_targets", 2: "delete_rule", 8: "delete_policy"}.items() if s in steps)
+
+
+# Made-up listings: (scope, kind, region, parent) with null parts, page 0, negative and repeated pages.
+LISTINGS = st.tuples(st.sampled_from(["a1", "a2"]), st.sampled_from(["rules", "targets"]),
+                     st.sampled_from([None, "eu-west-1"]), st.sampled_from([None, "r1"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(LISTINGS, st.integers(-2, 9)), min_size=1, max_size=40))
+def test_page_gaps_match_brute_force(spark, rows):
+    from infra_analytics.sources.api_pages import page_sequence_gaps
+    data = [(i, *lst, pg) for i, (lst, pg) in enumerate(rows)]
+    df = spark.createDataFrame(
+        data, "response_id long, scope_id string, kind string, region string, parent string, page_no int")
+    got = {tuple(r[:4]): tuple(r[4:]) for r in page_sequence_gaps(df).collect()}
+    expected = {}
+    for lst in {lst for lst, _ in rows}:
+        present = {pg for other, pg in rows if other == lst}
+        top = max(present)
+        missing = [k for k in range(1, top + 1) if k not in present]
+        if missing:
+            expected[lst] = (len(present), top, len(missing), missing[0])
+    assert got == expected
