@@ -209,6 +209,22 @@ def scan_roles(responses: DataFrame) -> DataFrame:
             .filter(F.col("role_name").isNotNull()).distinct())
 
 
+def scan_event_rules(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(regions, rules, targets) from saved region, rule and target listings."""
+    return scan_regions(responses), scan_rules(responses), scan_rule_targets(responses)
+
+
+def scan_iam(responses: DataFrame) -> dict[str, DataFrame]:
+    """Policies, policy versions, attachments, inline policies and roles from saved IAM listings."""
+    return {
+        "policies": scan_policies(responses),
+        "policy_versions": scan_policy_versions(responses),
+        "attachments": scan_attachments(responses),
+        "inline_policies": scan_inline_policies(responses),
+        "roles": scan_roles(responses),
+    }
+
+
 def scan_rejects(responses: DataFrame) -> DataFrame:
     """Winning pages and items that cannot be scanned, with the reason."""
     p = winning_responses(responses).withColumn("_v", F.try_parse_json("body"))
