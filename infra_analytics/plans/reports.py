@@ -545,11 +545,14 @@ def workspace_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
+    from infra_analytics.sources.tables import table_path
     from infra_analytics.streaming import jobs as J
+    from infra_analytics.streaming import store
     t = _t(spark, tables_dir)
     path = _out(spark, "current_workspaces")
     snaps = t.tf_workspaces.withColumn("_month", F.date_trunc("month", "updated_at"))
     months = [r[0] for r in snaps.select("_month").distinct().orderBy(F.col("_month").desc()).collect()]
+    buckets = store.buckets_for(store.input_bytes(spark, table_path(tables_dir, "tf_workspaces")))
     for month in months:
-        J.merge_workspace_snapshots(snaps.filter(F.col("_month") == F.lit(month)).drop("_month"), path)
+        J.merge_workspace_snapshots(snaps.filter(F.col("_month") == F.lit(month)).drop("_month"), path, buckets)
     return J.current_workspace_table(spark, path)

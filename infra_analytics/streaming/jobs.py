@@ -34,15 +34,22 @@ def _parse_workspace_pages(batch: DataFrame) -> DataFrame:
                         v.isNull().alias("unparsable"))
 
 
+def _buckets(spark: SparkSession, source: str, file_glob: str | None, buckets: int | None) -> int:
+    """The requested bucket count, else one sized to the bytes of the source files present now."""
+    return buckets or store.buckets_for(store.input_bytes(spark, source, file_glob))
+
+
 def ingest_workspace_pages(spark: SparkSession, source: str, out_dir: str,
                            file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                           recursive: bool = False) -> None:
+                           recursive: bool = False, buckets: int | None = None) -> None:
     """Fold saved workspace pages into the ``requests`` table, newest fetch per request.
 
     Unparsable bodies are also written to ``quarantine``. Progress lives in
     ``out_dir/_progress``, so a later run resumes with files added since.
+    ``buckets`` sizes a new table (default: from the source folder's size).
     """
     requests_path = os.path.join(out_dir, "requests")
+    n_buckets = _buckets(spark, source, file_glob, buckets)
     quarantine_path = os.path.join(out_dir, "quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +57,7 @@ def ingest_workspace_pages(spark: SparkSession, source: str, out_dir: str,
             batch.filter(F.col("kind") == "workspaces").dropDuplicates(["response_id"])).persist()
         try:
             store.upsert(pages, requests_path, A.REQUEST_KEY,
-                         [F.col("fetched_at").desc(), F.col("response_id").desc()])
+                         [F.col("fetched_at").desc(), F.col("response_id").desc()], buckets=n_buckets)
             store.append_batch(pages.filter("unparsable").select(*A.REQUEST_KEY, "response_id", "fetched_at"),
                                quarantine_path, batch_id)
         finally:
@@ -74,13 +81,15 @@ def ingested_workspaces(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- state versions
 
 def track_state_versions(spark: SparkSession, source: str, out_dir: str,
-                         file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                         buckets: int | None = None) -> None:
     """Fold saved state versions (without bodies) into the ``versions`` table, one row per id."""
     path = os.path.join(out_dir, "versions")
+    n_buckets = _buckets(spark, source, file_glob, buckets)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("state_version_id", "org", "workspace_id", "serial", "lineage", "captured_at")
-        store.upsert(rows, path, ["state_version_id"], [F.col("captured_at").desc()])
+        store.upsert(rows, path, ["state_version_id"], [F.col("captured_at").desc()], buckets=n_buckets)
 
     stream = file_stream(spark, source, SCHEMAS["state_docs"], file_glob, max_files_per_trigger)
     run_available(stream, sink, os.path.join(out_dir, "_progress"))
@@ -108,7 +117,8 @@ def _scalar(spark: SparkSession, path: str, column: str):
 
 
 def track_outcomes(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None, lateness_days: int = 2) -> None:
+                   max_files_per_trigger: int | None = None, lateness_days: int = 2,
+                   buckets: int | None = None) -> None:
     """Fold outcome records into ``outcomes`` (each distinct record once) and daily deletions.
 
     Successful rule deletions go to ``deletions`` keyed by (account, UTC day,
@@ -126,17 +136,18 @@ def track_outcomes(spark: SparkSession, source: str, out_dir: str, file_glob: st
     emitted_path = os.path.join(out_dir, "emitted")
     closed_path = os.path.join(out_dir, "closed_days")
     late = F.expr(f"INTERVAL {lateness_days} DAYS")
+    n_buckets = _buckets(spark, source, file_glob, buckets)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*OUTCOME_KEY)
-        store.upsert(rows, outcomes_path, OUTCOME_KEY)
+        store.upsert(rows, outcomes_path, OUTCOME_KEY, buckets=n_buckets)
         latest_before = _scalar(spark, mark_path, "latest")
         day = F.to_date(F.to_utc_timestamp("finished_at", F.current_timezone()))
         done = rows.filter((F.col("step") == 2) & F.col("succeeded"))
         if latest_before is not None:
             done = done.filter(F.col("finished_at") >= F.lit(latest_before) - late)
         store.upsert(done.select("account_id", day.alias("day"), "region", "resource").distinct(),
-                     deletions_path, ["account_id", "day", "region", "resource"])
+                     deletions_path, ["account_id", "day", "region", "resource"], buckets=n_buckets)
         latest = rows.agg(F.max("finished_at").alias("latest")).withColumn("k", F.lit(0))
         store.upsert(latest.filter(F.col("latest").isNotNull()), mark_path, ["k"], [F.col("latest").desc()],
                      buckets=1)
@@ -153,7 +164,7 @@ def track_outcomes(spark: SparkSession, source: str, out_dir: str, file_glob: st
             newly = newly & (F.col("day") >= F.lit(emitted))
         counts = (store.read_store(spark, deletions_path).filter(newly)
                   .groupBy("account_id", "day").agg(F.count(F.lit(1)).alias("deletions")))
-        store.upsert(counts, closed_path, ["account_id", "day"], [F.col("deletions").desc()])
+        store.upsert(counts, closed_path, ["account_id", "day"], [F.col("deletions").desc()], buckets=n_buckets)
         mark_emitted = spark.range(1).select(F.lit(0).alias("k"), F.lit(closes).alias("through"))
         store.upsert(mark_emitted, emitted_path, ["k"], [F.col("through").desc()], buckets=1)
 
@@ -182,9 +193,12 @@ def daily_deletions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- workspace snapshots
 
-def merge_workspace_snapshots(batch: DataFrame, table_path: str) -> None:
-    """Upsert snapshot rows into the current-workspaces table: the later ``updated_at`` wins."""
-    store.upsert(batch, table_path, ["org", "id"], [F.col("updated_at").desc()])
+def merge_workspace_snapshots(batch: DataFrame, table_path: str, buckets: int = store.DEFAULT_BUCKETS) -> None:
+    """Upsert snapshot rows into the current-workspaces table: the later ``updated_at`` wins.
+
+    ``buckets`` sizes the table when this batch creates it.
+    """
+    store.upsert(batch, table_path, ["org", "id"], [F.col("updated_at").desc()], buckets=buckets)
 
 
 def current_workspace_table(spark: SparkSession, table_path: str) -> DataFrame:

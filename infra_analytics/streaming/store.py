@@ -9,6 +9,8 @@ was, so a sink that replays a micro-batch writes each row once.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,68 @@ from infra_analytics.session import checkpoint_root
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+# Folder inside the table holding its bucket count; Spark's readers skip names starting with "_".
+BUCKETS_FILE = "_buckets"
+# Sizing rule for new tables: about this many input bytes per bucket, within these bounds.
+BYTES_PER_BUCKET = 128 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
     return fs.exists(jpath)
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    """True once the table at ``path`` holds at least one bucket folder."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return False
+    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(jpath))
+
+
+def input_bytes(spark: SparkSession, path: str, file_glob: str | None = None) -> int:
+    """Total size in bytes of the files under ``path`` (only names matching ``file_glob`` if given)."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return 0
+    if not file_glob:
+        return fs.getContentSummary(jpath).getLength()
+    matches = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(jpath, file_glob)) or []
+    return sum(fs.getContentSummary(st.getPath()).getLength() for st in matches)
+
+
+def buckets_for(n_bytes: int) -> int:
+    """Bucket count for a new table fed from ``n_bytes`` of input."""
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-n_bytes // BYTES_PER_BUCKET)))
+
+
+def table_buckets(spark: SparkSession, path: str, requested: int) -> int:
+    """The bucket count recorded with an existing table, else ``requested``.
+
+    The count fixes which bucket each key lives in, so it never changes after
+    the table's first write, whatever later callers ask for.
+    """
+    meta = os.path.join(path, BUCKETS_FILE)
+    if _exists(spark, meta):
+        return int(spark.read.text(meta).first()[0])
+    return requested
+
+
+def _record_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    meta = os.path.join(path, BUCKETS_FILE)
+    if not _exists(spark, meta):
+        spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(meta)
+
+
 def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table's rows without the bucket column, or None before the first update."""
-    if not _exists(spark, path):
+    if not _has_rows(spark, path):
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path).drop(BUCKET)
@@ -35,22 +88,28 @@ def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 
 def upsert(updates: DataFrame, path: str, keys: list[str], order: list[Column] | None = None,
            buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` into the table at ``path`` keeping one preferred row per key."""
+    """Merge ``updates`` into the table at ``path`` keeping one preferred row per key.
+
+    ``buckets`` applies only when the table is created; an existing table keeps
+    the count it was created with.
+    """
     spark = updates.sparkSession
     checkpoint_root(spark)
     order = order or [F.lit(0)]
+    buckets = table_buckets(spark, path, buckets)
     incoming = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
     try:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             return
         rows = incoming
-        if _exists(spark, path):
+        if _has_rows(spark, path):
             current = spark.read.schema(incoming.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
             rows = current.unionByName(incoming)
         merged = latest_by(rows, [BUCKET, *keys], order).checkpoint()
     finally:
         incoming.unpersist()
+    _record_buckets(spark, path, buckets)
     # Range partitioning on (bucket, key) spreads a large bucket over several tasks
     # while keeping each task's files inside few bucket folders.
     (merged.repartitionByRange(BUCKET, *keys).write.mode("overwrite")

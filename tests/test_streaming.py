@@ -108,3 +108,22 @@ def test_snapshot_merge_is_order_and_replay_independent(spark, data_root):
     for b in [2, 0, 1, 0]:
         J.merge_workspace_snapshots(snaps.filter(bucket == b), path)
     assert diff(J.current_workspace_table(spark, path), tables, ORACLE_SQL["workspace_snapshot_merge"]) == ""
+
+
+def test_store_keeps_its_bucket_count(spark):
+    from pyspark.sql import functions as F
+
+    from infra_analytics.streaming import store
+    path = scratch_path(spark, "keyed")
+    first = spark.range(200).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    store.upsert(first, path, ["k"], [F.col("v").desc()], buckets=8)
+    # A later caller asking for another count must not move keys to other buckets.
+    later = spark.range(200, 260).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    store.upsert(later, path, ["k"], [F.col("v").desc()], buckets=64)
+    assert store.table_buckets(spark, path, 64) == 8
+    rows = {r["k"]: r["v"] for r in store.read_store(spark, path).collect()}
+    assert len(store.read_store(spark, path).collect()) == 50
+    assert rows == {k: max(v for v in range(260) if v % 50 == k) for k in range(50)}
+    assert store.buckets_for(0) == store.MIN_BUCKETS
+    assert store.buckets_for(10 * store.BYTES_PER_BUCKET + 1) == 11
+    assert store.buckets_for(10 ** 18) == store.MAX_BUCKETS
