@@ -19,7 +19,8 @@ from infra_analytics.session import checkpoint_root
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
-# Folder inside the table holding its bucket count; Spark's readers skip names starting with "_".
+# Prefix of the empty folder inside the table that records its bucket count
+# (``_buckets_N``); Spark's readers skip names that start with "_" and hold no "=".
 BUCKETS_FILE = "_buckets"
 # Sizing rule for new tables: about this many input bytes per bucket, within these bounds.
 BYTES_PER_BUCKET = 128 * 1024 * 1024
@@ -38,10 +39,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _has_rows(spark: SparkSession, path: str) -> bool:
     """True once the table at ``path`` holds at least one bucket folder."""
-    fs, jpath = _fs_path(spark, path)
-    if not fs.exists(jpath):
-        return False
-    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(jpath))
+    return any(name.startswith(f"{BUCKET}=") for name in _children(spark, path))
 
 
 def input_bytes(spark: SparkSession, path: str, file_glob: str | None = None) -> int:
@@ -60,22 +58,30 @@ def buckets_for(n_bytes: int) -> int:
     return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-n_bytes // BYTES_PER_BUCKET)))
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath)]
+
+
 def table_buckets(spark: SparkSession, path: str, requested: int) -> int:
     """The bucket count recorded with an existing table, else ``requested``.
 
     The count fixes which bucket each key lives in, so it never changes after
-    the table's first write, whatever later callers ask for.
+    the table's first write, whatever later callers ask for. It is recorded as
+    an empty ``_buckets_N`` folder, read with one listing of the table folder.
     """
-    meta = os.path.join(path, BUCKETS_FILE)
-    if _exists(spark, meta):
-        return int(spark.read.text(meta).first()[0])
+    for name in _children(spark, path):
+        if name.startswith(f"{BUCKETS_FILE}_"):
+            return int(name.rsplit("_", 1)[1])
     return requested
 
 
 def _record_buckets(spark: SparkSession, path: str, buckets: int) -> None:
-    meta = os.path.join(path, BUCKETS_FILE)
-    if not _exists(spark, meta):
-        spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.mode("overwrite").text(meta)
+    if not any(name.startswith(f"{BUCKETS_FILE}_") for name in _children(spark, path)):
+        fs, jpath = _fs_path(spark, path)
+        fs.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(jpath, f"{BUCKETS_FILE}_{buckets}"))
 
 
 def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -111,9 +117,12 @@ def upsert(updates: DataFrame, path: str, keys: list[str], order: list[Column] |
         incoming.unpersist()
     _record_buckets(spark, path, buckets)
     # Range partitioning on (bucket, key) spreads a large bucket over several tasks
-    # while keeping each task's files inside few bucket folders.
-    (merged.repartitionByRange(BUCKET, *keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    # while keeping each task's files inside few bucket folders. A one-bucket
+    # table (a small piece of state) is written as it is.
+    if buckets > 1:
+        merged = merged.repartitionByRange(BUCKET, *keys)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
