@@ -60,10 +60,13 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = _canonical(edges).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_canonical(_large_star(current)))).checkpoint()
-        settled = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
-        current = nxt
+        # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
+        nxt_size = nxt.count()
+        settled = nxt_size == size and nxt.join(current, ["account_id", "a", "b"], "left_anti").isEmpty()
+        current, size = nxt, nxt_size
         if settled:
             break
     else:

@@ -102,6 +102,24 @@ def test_components_match_union_find(spark, data_root, dataset):
     assert got == expected
 
 
+def test_components_of_long_chains_and_stars(spark):
+    from infra_analytics.operators.graph import connected_components
+    # Made-up graphs: a 300-node path in shuffled label order, a 50-leaf star, a cycle, in two accounts.
+    import random
+    order = list(range(300))
+    random.Random(3).shuffle(order)
+    raw = [("a1", f"n{order[i]:04d}", f"n{order[i + 1]:04d}") for i in range(299)]
+    raw += [("a1", "hub", f"leaf{i:02d}") for i in range(50)]
+    raw += [("a2", "c1", "c2"), ("a2", "c2", "c3"), ("a2", "c3", "c1"), ("a2", "c1", "c1")]
+    raw += [("a2", "n0001", "n0002")]
+    got = {(r["account_id"], r["node"]): (r["component"], r["size"])
+           for r in connected_components(spark.createDataFrame(raw, "account_id string, a string, b string"))
+           .collect()}
+    expected = {(k[0], k[1]): v for k, v in
+                _components({((acc, a), (acc, b)) for acc, a, b in raw if a != b}).items()}
+    assert got == expected
+
+
 def test_classifier_beats_majority_on_held_out_rows(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.01"))
     labelled = t.ws_variables.dropDuplicates(["var_id"]).filter(F.col("sensitive").isNotNull())
