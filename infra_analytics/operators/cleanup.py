@@ -74,11 +74,13 @@ def match_policies(policies: DataFrame, prefix: str = DEFAULT_POLICY_PREFIX, sco
                    path_prefix: str = "/") -> DataFrame:
     """Policies of ``scope`` under ``path_prefix`` (null path is ``/``) named with ``prefix``."""
     _require(prefix, "policy prefix")
-    p = policies.select("account_id", "policy_arn", "policy_name", "scope", "path").dropDuplicates(["policy_arn"])
     keep = ((F.col("scope") == scope)
             & F.coalesce(F.col("path"), F.lit("/")).startswith(path_prefix)
             & F.col("policy_name").startswith(prefix))
-    return p.filter(keep).select("account_id", "policy_arn", "policy_name", "path")
+    # Filtering before removing copies (rows of one ARN are copies) means only
+    # matching policies reach the de-duplication shuffle.
+    p = policies.select("account_id", "policy_arn", "policy_name", "scope", "path").filter(keep)
+    return p.dropDuplicates(["policy_arn"]).select("account_id", "policy_arn", "policy_name", "path")
 
 
 # ---------------------------------------------------------------- attachment edges
@@ -121,10 +123,13 @@ def one_sided_attachments(roles: DataFrame, policies: DataFrame) -> DataFrame:
 def rule_teardown(matched_rules: DataFrame, rules: DataFrame) -> DataFrame:
     """Per matched rule: remove its targets (when it has any), then delete it."""
     keys = ["account_id", "region", "rule_name"]
-    targets = (rules.select(*keys, F.explode("target_ids").alias("target_id"))
+    m = matched_rules.select(*keys).distinct()
+    # Only matched rules' target lists are exploded and grouped.
+    targets = (rules.select(*keys, "target_ids").join(m, keys, "left_semi")
+               .select(*keys, F.explode("target_ids").alias("target_id"))
                .filter(F.col("target_id").isNotNull())
                .groupBy(*keys).agg(F.array_sort(F.collect_set("target_id")).alias("_targets")))
-    m = matched_rules.select(*keys).join(targets, keys, "left")
+    m = m.join(targets, keys, "left")
     remove = (m.filter(F.size(F.coalesce("_targets", _empty())) > 0)
               .select(*_action(1, F.col("account_id"), F.col("region"), F.col("rule_name"),
                                F.col("_targets"))))
@@ -138,7 +143,10 @@ def role_teardown(roles: DataFrame, policies: DataFrame, role_name: str = DEFAUL
     r = (roles.select("role_id", "account_id", "role_name", "inline_policy_names")
          .filter(F.col("role_name") == role_name).dropDuplicates(["role_id"]))
     accounts = r.select("account_id").distinct()
-    edges = role_attachments(roles.filter(F.col("role_name") == role_name), policies) \
+    # Only policies that list this role are read past the scan's filter.
+    holding = policies.filter(F.exists(F.coalesce("entities", F.array()), lambda e: (
+        e["entity_type"] == "role") & (e["entity_name"] == role_name)))
+    edges = role_attachments(roles.filter(F.col("role_name") == role_name), holding) \
         .filter(F.col("role_name") == role_name).join(accounts, "account_id", "left_semi")
     detach = edges.select(*_action(3, F.col("account_id"), None, F.lit(role_name),
                                    F.array(F.col("policy_arn"))))
@@ -156,12 +164,15 @@ def policy_teardown(matched_policies: DataFrame, policies: DataFrame, roles: Dat
     Users and groups are never detached; ``blocked`` marks a ``delete_policy``
     whose policy they still hold.
     """
-    m = matched_policies.select("account_id", "policy_arn").distinct()
-    edges = role_attachments(roles, policies).join(m, ["account_id", "policy_arn"], "left_semi")
+    keys = ["account_id", "policy_arn"]
+    m = matched_policies.select(*keys).distinct()
+    # Matched policies are selected before any de-duplication or explode, so
+    # the rest of the estate's policies never reach a shuffle here.
+    mine = policies.join(m, keys, "left_semi")
+    edges = role_attachments(roles, mine).join(m, keys, "left_semi")
     detach = edges.select(*_action(6, F.col("account_id"), None, F.col("role_name"),
                                    F.array(F.col("policy_arn"))))
-    full = (policies.select("account_id", "policy_arn", "versions", "entities").dropDuplicates(["policy_arn"])
-            .join(m, ["account_id", "policy_arn"], "left_semi"))
+    full = mine.select("account_id", "policy_arn", "versions", "entities").dropDuplicates(["policy_arn"])
     versions = (full.select("account_id", "policy_arn", F.explode("versions").alias("v"))
                 .filter(~F.coalesce(F.col("v.is_default"), F.lit(False)) & F.col("v.version_id").isNotNull())
                 .select("account_id", "policy_arn", F.col("v.version_id").alias("version_id")).distinct()
