@@ -52,7 +52,8 @@ def score_variables(model: PipelineModel, variables: DataFrame) -> DataFrame:
 
 def sensitive_key_classifier(variables: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Score every unflagged variable: (var_id, org, workspace_id, key, score, likely_secret)."""
-    v = distinct_variables(variables)
+    # Only the columns the model and the output use; wide values are never read.
+    v = distinct_variables(variables, ["org", "workspace_id", "key", "description", "sensitive"])
     model = fit_secret_classifier(v)
     unflagged = v.filter(~F.coalesce(F.col("sensitive"), F.lit(False)))
     scored = score_variables(model, unflagged)

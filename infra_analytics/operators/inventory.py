@@ -178,10 +178,13 @@ def variable_key_spread(variables: DataFrame) -> DataFrame:
 
 def secret_like_unflagged(variables: DataFrame, patterns: list[str] | None = None) -> DataFrame:
     """Variables whose key looks secret but are not marked sensitive; values never returned."""
-    v = distinct_variables(variables, ["org", "workspace_id", "key", "sensitive", "value"])
     looks = secret_like(normalise_label(F.col("key")), patterns)
     unflagged = ~F.coalesce(F.col("sensitive"), F.lit(False))
-    return v.filter(looks & unflagged).select(
+    # Rows of one var_id are copies, so filtering first leaves the same rows and
+    # only the flagged variables reach the de-duplication shuffle.
+    v = distinct_variables(
+        variables.select("var_id", "org", "workspace_id", "key", "sensitive", "value").filter(looks & unflagged))
+    return v.select(
         "var_id", "org", "workspace_id", "key", "sensitive",
         (F.col("value").isNotNull() & (F.col("value") != "")).alias("has_value"))
 
@@ -197,9 +200,10 @@ def shared_plain_values(variables: DataFrame, min_workspaces: int = 2) -> DataFr
     The distinct counts aggregate partially per (value, workspace) before the
     value-keyed exchange, so a value used everywhere does not load one task.
     """
-    v = distinct_variables(variables, ["org", "workspace_id", "key", "sensitive", "value"])
-    plain = v.filter(~F.coalesce(F.col("sensitive"), F.lit(False)) & F.col("value").isNotNull()
-                     & (F.trim(F.col("value")) != ""))
+    keep = (~F.coalesce(F.col("sensitive"), F.lit(False)) & F.col("value").isNotNull()
+            & (F.trim(F.col("value")) != ""))
+    plain = distinct_variables(variables.select("var_id", "org", "workspace_id", "key", "sensitive", "value")
+                               .filter(keep))
     keyed = plain.select(F.sha2(F.col("value"), 256).alias("value_sha256"), "org",
                          F.concat_ws("/", "org", "workspace_id").alias("_ws"), "key")
     out = keyed.groupBy("value_sha256").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from infra_analytics.operators.snapshots import current_workspaces, distinct_variables
+from infra_analytics.operators.snapshots import current_workspaces
 
 
 def approx_distinct_values(variables: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
@@ -21,7 +21,8 @@ def approx_distinct_values(variables: DataFrame, rsd: float = 0.01, exact_below:
     and only their rows are counted exactly, so small counts carry no error
     while a large org is never counted exactly.
     """
-    v = distinct_variables(variables).filter(F.col("value").isNotNull()).select("org", "value")
+    # Distinct counts do not change with repeated rows, so copies are not removed first.
+    v = variables.select("org", "value").filter(F.col("value").isNotNull())
     est = v.groupBy("org").agg(F.approx_count_distinct("value", rsd).alias("estimate"))
     small = est.filter(F.col("estimate") < exact_below).select("org")
     exact = (v.join(small, "org", "left_semi").groupBy("org")
