@@ -37,3 +37,18 @@ def test_summary_never_reads_variable_values(spark, data_root):
     plan = reports.variable_summary(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "value:string" not in plan
+
+
+def test_policy_filter_runs_before_copies_are_removed(spark, data_root):
+    plan = reports.match_policies(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    # The tree prints parents first, so the filter printed after the exchange runs before it.
+    assert plan.index("StartsWith(policy_name") > plan.index("Exchange hashpartitioning(policy_arn")
+    assert "PushedFilters: [IsNotNull(scope)" in plan
+
+
+def test_distinct_value_sketch_does_not_shuffle_by_variable(spark, data_root):
+    plan = reports.approx_distinct_variable_values(spark, os.path.join(data_root, "sf0.01"))._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "hashpartitioning(var_id" not in plan
+    assert "description" not in plan
