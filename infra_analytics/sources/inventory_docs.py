@@ -61,11 +61,15 @@ def export_inventory(projects: DataFrame, workspaces: DataFrame, variables: Data
     spark = projects.sparkSession
     records = inventory_records(projects, workspaces, variables)
     records = records.withColumn("doc_org", F.col("org"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (records.repartitionByRange("doc_org", "kind", "id").sortWithinPartitions("doc_org", "kind", "id")
-     .write.mode("overwrite").option("ignoreNullFields", "false")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
      .partitionBy("doc_org").json(path))
-    return counts_of(records)
+    # Counted from the written documents, not by running the record joins again;
+    # the organisations exported select their folders.
+    orgs = (projects.select(F.col("org").alias("doc_org"))
+            .unionByName(workspaces.select(F.col("org").alias("doc_org"))).distinct())
+    written = spark.read.schema(DOCUMENT_SCHEMA).json(path).join(orgs, "doc_org", "left_semi")
+    return counts_of(written.drop("doc_org"))
 
 
 def counts_of(records: DataFrame) -> DataFrame:
