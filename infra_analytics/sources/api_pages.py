@@ -24,19 +24,15 @@ DEFAULT_ENGINE_VERSION = "1.5.0"
 DATA_KINDS = ["projects", "workspaces", "variables"]
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses with repeated copies removed (one row per ``response_id``)."""
-    return responses.dropDuplicates(["response_id"])
-
-
 def winning_responses(responses: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     """The response that counts for each request: latest fetch, ties to the greater id.
 
     Filtering on ``kind`` happens before the shuffle and reaches the Parquet scan.
+    Copies of one response tie on every ordering column, so keeping one row per
+    request already drops them; bodies cross only this one shuffle.
     """
     r = responses if kinds is None else responses.filter(F.col("kind").isin(*kinds))
-    return latest_by(distinct_responses(r), REQUEST_KEY,
-                     [F.col("fetched_at").desc(), F.col("response_id").desc()])
+    return latest_by(r, REQUEST_KEY, [F.col("fetched_at").desc(), F.col("response_id").desc()])
 
 
 def _parsed(responses: DataFrame, kinds: list[str]) -> DataFrame:
@@ -249,8 +245,12 @@ def scan_rejects(responses: DataFrame) -> DataFrame:
 
 
 def page_dedup(responses: DataFrame) -> DataFrame:
-    """Per request: the response that counts, its fetch time and how often it was fetched."""
-    r = distinct_responses(responses)
+    """Per request: the response that counts, its fetch time and how often it was fetched.
+
+    Copies change neither the distinct count nor the pick, so only the key,
+    id and fetch time are read and no copy removal runs first.
+    """
+    r = responses.select(*REQUEST_KEY, "response_id", "fetched_at")
     return r.groupBy(*REQUEST_KEY).agg(
         F.max_by(F.struct("response_id", "fetched_at"), F.struct("fetched_at", "response_id")).alias("w"),
         F.count_distinct("response_id").alias("fetches")).select(
