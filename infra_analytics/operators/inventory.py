@@ -43,18 +43,18 @@ def variable_lists(variables: DataFrame, fields: list[str] | None = None) -> Dat
     default; ``[]`` for counts and keys only, so values are never read).
     Variables are aggregated before any join, so a workspace without variables
     never gets a phantom null element; the order is (page_no, pos, var_id).
+    Copies of a variable are equal entries, so they are dropped inside each
+    workspace's list rather than by a separate shuffle on ``var_id``.
     """
     fields = VARIABLE_FIELDS if fields is None else fields
-    needed = ["org", "workspace_id", "page_no", "pos", "key", "sensitive", *fields]
     entry = F.struct(F.col("page_no"), F.col("pos"), F.col("var_id"), F.col("key").alias("_key"),
+                     F.coalesce(F.col("sensitive"), F.lit(False)).alias("_sensitive"),
                      *[F.col(c) for c in fields])
-    grouped = (distinct_variables(variables, needed)
-               .groupBy("org", "workspace_id")
-               .agg(F.array_sort(F.collect_list(entry)).alias("_vars"),
-                    F.count(F.lit(1)).alias("variable_count"),
-                    F.count_if(F.coalesce(F.col("sensitive"), F.lit(False))).alias("sensitive_count")))
+    grouped = (variables.groupBy("org", "workspace_id")
+               .agg(F.array_sort(F.array_distinct(F.collect_list(entry))).alias("_vars")))
     cols = ["org", "workspace_id", F.transform("_vars", lambda v: v["_key"]).alias("keys"),
-            "variable_count", "sensitive_count"]
+            F.size("_vars").cast("bigint").alias("variable_count"),
+            F.size(F.filter("_vars", lambda v: v["_sensitive"])).cast("bigint").alias("sensitive_count")]
     if fields:
         cols.append(F.transform("_vars", lambda v: F.struct(*[v[c].alias(c) for c in fields]))
                     .alias("variables"))
