@@ -8,7 +8,7 @@ project; checks are reported as columns rather than raised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from infra_analytics.functions.columns import (
@@ -26,12 +26,15 @@ DEFAULT_THRESHOLD = "1.6.0"
 DEFAULT_CAP = "1.5.7"
 
 
+def target_name(name: Column) -> Column:
+    """A project's name in the target: the default project renamed, others kept."""
+    return F.when(name == DEFAULT_PROJECT_NAME, F.lit(DEFAULT_PROJECT_TARGET)).otherwise(name)
+
+
 def target_projects(projects: DataFrame) -> DataFrame:
     """Current projects with ``target_name``: the default project renamed, others kept."""
     cur = current_projects(projects)
-    target = (F.when(F.col("name") == DEFAULT_PROJECT_NAME, F.lit(DEFAULT_PROJECT_TARGET))
-              .otherwise(F.col("name")))
-    return cur.select("org", "id", "name", target.alias("target_name"), "description")
+    return cur.select("org", "id", "name", target_name(F.col("name")).alias("target_name"), "description")
 
 
 def cap_versions(workspaces: DataFrame, threshold: str = DEFAULT_THRESHOLD,
@@ -101,18 +104,21 @@ def _project_status(ws: DataFrame, projects_current: DataFrame) -> DataFrame:
     by_name = projects_current.groupBy("org", "name").agg(F.count(F.lit(1)).alias("_n"))
     exact = by_name.select(F.col("org").alias("_e_org"), F.col("name").alias("_e_name"),
                            F.col("_n").alias("_n_exact"))
+    # Keyed on (org, name) like the exact lookup, so one organisation's
+    # workspaces spread over tasks by target name instead of meeting in one.
     legacy = by_name.filter(F.col("name") == DEFAULT_PROJECT_NAME).select(
-        F.col("org").alias("_d_org"), F.col("_n").alias("_n_default"))
+        F.col("org").alias("_d_org"), target_name(F.col("name")).alias("_d_name"),
+        F.col("_n").alias("_n_default"))
     joined = (ws.join(exact, (F.col("org") == F.col("_e_org"))
                       & (F.col("target_project") == F.col("_e_name")), "left")
               .join(legacy, (F.col("org") == F.col("_d_org"))
-                    & (F.col("target_project") == F.lit(DEFAULT_PROJECT_TARGET)), "left"))
+                    & (F.col("target_project") == F.col("_d_name")), "left"))
     n = F.when(F.col("_n_exact").isNotNull(), F.col("_n_exact")).otherwise(
         F.coalesce(F.col("_n_default"), F.lit(0)))
     status = (F.when(n == 1, F.lit("ok")).when(n == 0, F.lit("no_project"))
               .otherwise(F.lit("ambiguous_project")))
     return joined.withColumn("status", status).drop(
-        "_e_org", "_e_name", "_n_exact", "_d_org", "_n_default")
+        "_e_org", "_e_name", "_n_exact", "_d_org", "_d_name", "_n_default")
 
 
 def target_workspaces(workspaces: DataFrame, projects: DataFrame,

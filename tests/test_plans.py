@@ -52,3 +52,9 @@ def test_distinct_value_sketch_does_not_shuffle_by_variable(spark, data_root):
         .queryExecution().executedPlan().toString()
     assert "hashpartitioning(var_id" not in plan
     assert "description" not in plan
+
+
+def test_default_project_lookup_is_keyed_on_org_and_name(spark, data_root):
+    plan = reports.target_workspaces(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "(target_project" not in plan.split("LeftOuter")[1].split("\n")[0]
