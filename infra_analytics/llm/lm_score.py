@@ -19,6 +19,7 @@ from infra_analytics.llm import exchange, text
 BACKOFF = 0.4
 TOTAL = np.uint64(0)
 COUNTED = "shard int, slice int, ngrams binary, counts binary"
+ANSWERED = "shard int, slice int, counts binary"
 SCORED = "doc_id long, n_words long, log_score double, mean_log_score double"
 
 
@@ -40,6 +41,18 @@ def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], np.diff(np.append(first, len(hashes)))
 
 
+def _asked(grams: list[tuple[np.ndarray, np.ndarray]], words: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, counts, shard) of a slice's distinct n-grams and its number of words, shard by shard.
+
+    A slice computes this twice, to ask and to read the answers, which so need not repeat the hashes.
+    """
+    hashes, counts = _distinct(np.concatenate([h for h, _ in grams]))
+    hashes, counts = np.append(hashes, TOTAL), np.append(counts, words).astype(np.uint32)
+    shard = exchange.shard_of(hashes, shards)
+    order = np.argsort(shard, kind="stable")
+    return hashes[order], counts[order], shard[order]
+
+
 def _own_counts(doc: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each occurrence, how often its document holds the same n-gram."""
     pair = (doc.astype(np.uint64) << np.uint64(32)) | ids.astype(np.uint64)
@@ -63,14 +76,11 @@ def score(docs: DataFrame, order: int = 2) -> DataFrame:
 
     def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         grams, doc = _ngrams(table, order)
-        hashes, counts = _distinct(np.concatenate([h for h, _ in grams]))
-        hashes, counts = np.append(hashes, TOTAL), np.append(counts, len(doc)).astype(np.uint32)
-        shard = exchange.shard_of(hashes, shards)
-        by_shard = np.argsort(shard, kind="stable")
-        first = exchange.run_starts(shard[by_shard])
+        hashes, counts, shard = _asked(grams, len(doc), shards)
+        first = exchange.run_starts(shard)
         size = np.diff(np.append(first, len(hashes)))
-        return pa.table({"shard": shard[by_shard][first].astype(np.int32), "slice": np.full(len(first), key[0].as_py(), np.int32),
-                         "ngrams": exchange.binary_cells(hashes[by_shard], size), "counts": exchange.binary_cells(counts[by_shard], size)})
+        return pa.table({"shard": shard[first].astype(np.int32), "slice": np.full(len(first), key[0].as_py(), np.int32),
+                         "ngrams": exchange.binary_cells(hashes, size), "counts": exchange.binary_cells(counts, size)})
 
     def add_up(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("ngrams")]
@@ -81,16 +91,16 @@ def score(docs: DataFrame, order: int = 2) -> DataFrame:
         whole = np.add.reduceat(counts[by_hash].astype(np.int64), first)
         answer = np.empty(len(hashes), np.int64)
         answer[by_hash] = np.repeat(whole, np.diff(np.append(first, len(hashes))))
-        return table.set_column(3, "counts", exchange.binary_cells(answer.astype(np.float32), np.array(sizes)))
+        return pa.table({"shard": table.column("shard"), "slice": table.column("slice"), "counts": exchange.binary_cells(answer.astype(np.float32), np.array(sizes))})
 
     def rate(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         grams, doc = _ngrams(table, order)
-        hashes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in answers.column("ngrams")] or [np.zeros(0, np.uint64)])
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in answers.column("counts")] or [np.zeros(0, np.float32)])
+        hashes, _, _ = _asked(grams, len(doc), shards)
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in answers.sort_by("shard").column("counts")])
         by_hash = np.argsort(hashes)
         hashes, counts = hashes[by_hash], counts[by_hash]
         words = np.bincount(doc, minlength=table.num_rows)
-        total = counts[np.searchsorted(hashes, TOTAL)] - words[doc] if len(hashes) else np.zeros(0)
+        total = counts[np.searchsorted(hashes, TOTAL)] - words[doc]
         logs = np.zeros(len(doc))
         history = np.maximum(total, 1)
         for n, (h, place) in enumerate(grams, 1):
@@ -107,7 +117,7 @@ def score(docs: DataFrame, order: int = 2) -> DataFrame:
         sums = np.bincount(doc, weights=logs, minlength=table.num_rows)
         return pa.table({"doc_id": table.column("doc_id"), "n_words": words.astype(np.int64), "log_score": sums, "mean_log_score": sums / np.maximum(words, 1)})
 
-    counted = dealt.groupBy("slice").applyInArrow(count, COUNTED).groupBy("shard").applyInArrow(add_up, COUNTED)
+    counted = dealt.groupBy("slice").applyInArrow(count, COUNTED).groupBy("shard").applyInArrow(add_up, ANSWERED)
     return dealt.groupBy("slice").cogroup(counted.groupBy("slice")).applyInArrow(rate, SCORED)
 
 
