@@ -38,11 +38,18 @@ def classify_vcs_host(repository: Column) -> Column:
     return F.coalesce(expr.otherwise(F.lit(UNKNOWN_VCS)), F.lit(UNKNOWN_VCS))
 
 
+def _number(digits: Column) -> Column:
+    plain = F.regexp_replace(digits, "^0+", "")
+    return F.struct(F.length(plain).alias("length"), plain.alias("digits"))
+
+
 def version_numbers(version: Column) -> Column:
-    """``array(major, minor, patch)`` as decimals, or null when not readable."""
+    """``array(major, minor, patch)``, or null when not readable.
+
+    A number is a struct of its length and digits without leading zeros, which orders numbers of any length.
+    """
     matched = F.regexp_extract(version, VERSION_PREFIX, 0)
-    nums = F.array(*[F.regexp_extract(version, VERSION_PREFIX, i).try_cast("decimal(38,0)")
-                     for i in (1, 2, 3)])
+    nums = F.array(*[_number(F.regexp_extract(version, VERSION_PREFIX, i)) for i in (1, 2, 3)])
     return F.when(F.coalesce(matched, F.lit("")) != "", nums)
 
 
@@ -50,7 +57,7 @@ def _literal_numbers(version: str) -> Column:
     parts = version.split(".")
     if len(parts) != 3 or not all(p.isdigit() for p in parts):
         raise ValueError(f"version must be major.minor.patch: {version!r}")
-    return F.array(*[F.lit(int(p)).cast("decimal(38,0)") for p in parts])
+    return F.array(*[_number(F.lit(p)) for p in parts])
 
 
 def version_status(version: Column, threshold: str = "1.6.0") -> Column:

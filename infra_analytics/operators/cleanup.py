@@ -87,15 +87,13 @@ def match_policies(policies: DataFrame, prefix: str = DEFAULT_POLICY_PREFIX, sco
 
 def role_side_edges(roles: DataFrame) -> DataFrame:
     """(account_id, role_name, policy_arn) from each role's attached policy list."""
-    r = roles.select("role_id", "account_id", "role_name", "attached_policy_arns").dropDuplicates(["role_id"])
-    return (r.select("account_id", "role_name", F.explode("attached_policy_arns").alias("policy_arn"))
+    return (roles.select("account_id", "role_name", F.explode("attached_policy_arns").alias("policy_arn"))
             .filter(F.col("policy_arn").isNotNull()).distinct())
 
 
 def policy_side_edges(policies: DataFrame, entity_type: str = "role") -> DataFrame:
     """(account_id, entity_name, policy_arn) from each policy's entity list."""
-    p = policies.select("account_id", "policy_arn", "entities").dropDuplicates(["policy_arn"])
-    e = p.select("account_id", "policy_arn", F.explode("entities").alias("e"))
+    e = policies.select("account_id", "policy_arn", F.explode("entities").alias("e"))
     return (e.filter(F.col("e.entity_type") == entity_type)
             .select("account_id", F.col("e.entity_name").alias("entity_name"), "policy_arn")
             .filter(F.col("entity_name").isNotNull()).distinct())

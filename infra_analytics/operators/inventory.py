@@ -43,15 +43,19 @@ def variable_lists(variables: DataFrame, fields: list[str] | None = None) -> Dat
     default; ``[]`` for counts and keys only, so values are never read).
     Variables are aggregated before any join, so a workspace without variables
     never gets a phantom null element; the order is (page_no, pos, var_id).
-    Copies of a variable are equal entries, so they are dropped inside each
-    workspace's list rather than by a separate shuffle on ``var_id``.
+    Copies of a variable are equal entries and neighbours once sorted, so they are
+    dropped inside each workspace's list, in time proportional to its length.
     """
     fields = VARIABLE_FIELDS if fields is None else fields
     entry = F.struct(F.col("page_no"), F.col("pos"), F.col("var_id"), F.col("key").alias("_key"),
                      F.coalesce(F.col("sensitive"), F.lit(False)).alias("_sensitive"),
                      *[F.col(c) for c in fields])
     grouped = (variables.groupBy("org", "workspace_id")
-               .agg(F.array_sort(F.array_distinct(F.collect_list(entry))).alias("_vars")))
+               .agg(F.array_sort(F.collect_list(entry)).alias("_sorted")))
+    grouped = grouped.select("org", "workspace_id", F.filter(
+        F.zip_with("_sorted", F.concat(F.array(F.get("_sorted", F.size("_sorted"))), "_sorted"),
+                   lambda v, before: F.when(~v.eqNullSafe(before), v)),
+        lambda v: v.isNotNull()).alias("_vars"))
     cols = ["org", "workspace_id", F.transform("_vars", lambda v: v["_key"]).alias("keys"),
             F.size("_vars").cast("bigint").alias("variable_count"),
             F.size(F.filter("_vars", lambda v: v["_sensitive"])).cast("bigint").alias("sensitive_count")]

@@ -13,22 +13,16 @@ from pyspark.sql import functions as F
 from infra_analytics.operators.snapshots import current_workspaces
 
 
-def approx_distinct_values(variables: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Estimated distinct non-null variable values per org.
+def approx_distinct_values(variables: DataFrame, log_entries: int = 13) -> DataFrame:
+    """Estimated distinct non-null variable values per org, in one pass.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every
-    org. Orgs whose estimate is under ``exact_below`` are small by definition,
-    and only their rows are counted exactly, so small counts carry no error
-    while a large org is never counted exactly.
+    A theta sketch keeps ``2 ** log_entries`` hashes: smaller counts are exact, larger ones have a
+    relative standard error of about 1 %.
     """
     # Distinct counts do not change with repeated rows, so copies are not removed first.
     v = variables.select("org", "value").filter(F.col("value").isNotNull())
-    est = v.groupBy("org").agg(F.approx_count_distinct("value", rsd).alias("estimate"))
-    small = est.filter(F.col("estimate") < exact_below).select("org")
-    exact = (v.join(small, "org", "left_semi").groupBy("org")
-             .agg(F.count_distinct("value").alias("exact")))
-    return (est.join(exact, "org", "left")
-            .select("org", F.coalesce("exact", "estimate").cast("bigint").alias("distinct_values")))
+    sketch = F.theta_sketch_agg("value", log_entries)
+    return v.groupBy("org").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("distinct_values"))
 
 
 def variables_per_workspace(workspaces: DataFrame, variables: DataFrame) -> DataFrame:

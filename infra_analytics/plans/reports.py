@@ -395,7 +395,7 @@ def redact_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_secret_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaves and masked leaves of each workspace's latest state."""
     t = _t(spark, tables_dir)
-    return S.state_secret_counts(S.latest_state_leaves(t.state_docs, t.tf_workspaces))
+    return S.state_secret_counts(t.state_docs, t.tf_workspaces)
 
 
 def state_resource_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,7 +506,7 @@ def page_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from infra_analytics.streaming import jobs as J
     _t(spark, tables_dir)
     out = _out(spark, "page_stream_ingest")
-    J.ingest_workspace_pages(spark, tables_dir, out, file_glob="api_responses.parquet")
+    J.ingest_workspace_pages(spark, f"{tables_dir}/api_responses.parquet*", out)
     return J.ingested_workspaces(spark, out)
 
 
@@ -515,7 +515,7 @@ def state_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from infra_analytics.streaming import jobs as J
     _t(spark, tables_dir)
     out = _out(spark, "state_change_stream")
-    J.track_state_versions(spark, tables_dir, out, file_glob="state_docs.parquet")
+    J.track_state_versions(spark, f"{tables_dir}/state_docs.parquet*", out)
     return J.newest_states(spark, out)
 
 
@@ -524,7 +524,7 @@ def outcome_stream_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     from infra_analytics.streaming import jobs as J
     _t(spark, tables_dir)
     out = _out(spark, "outcome_stream")
-    J.track_outcomes(spark, tables_dir, out, file_glob="cleanup_outcomes.parquet")
+    J.track_outcomes(spark, f"{tables_dir}/cleanup_outcomes.parquet*", out)
     return J.outcome_status(spark, out)
 
 
@@ -533,7 +533,7 @@ def daily_cleanup_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     from infra_analytics.streaming import jobs as J
     _t(spark, tables_dir)
     out = _out(spark, "outcome_stream")
-    J.track_outcomes(spark, tables_dir, out, file_glob="cleanup_outcomes.parquet")
+    J.track_outcomes(spark, f"{tables_dir}/cleanup_outcomes.parquet*", out)
     return J.daily_deletions(spark, out)
 
 

@@ -200,7 +200,8 @@ def scan_inline_policies(responses: DataFrame) -> DataFrame:
 
 def scan_roles(responses: DataFrame) -> DataFrame:
     """Roles of each account: any role with a saved attachment or inline-policy listing."""
-    w = winning_responses(responses, ["role_attachments", "role_inline"])
+    # Every fetch of a request names the same role, so the newest need not be picked.
+    w = responses.filter(F.col("kind").isin("role_attachments", "role_inline"))
     return (w.select(F.col("scope_id").alias("account_id"), F.col("parent").alias("role_name"))
             .filter(F.col("role_name").isNotNull()).distinct())
 

@@ -31,7 +31,7 @@ def _parse_workspace_pages(batch: DataFrame) -> DataFrame:
     items = F.transform(data, lambda it, i: F.struct(*A.workspace_item_columns(it), i.cast("int").alias("pos")))
     return batch.select(*A.REQUEST_KEY, "response_id", "fetched_at",
                         F.when(usable, items).alias("items"),
-                        v.isNull().alias("unparsable"))
+                        v.isNull().alias("unparsable"), F.when(v.isNull(), F.col("body")).alias("body"))
 
 
 def _buckets(spark: SparkSession, source: str, file_glob: str | None, buckets: int | None) -> int:
@@ -56,9 +56,9 @@ def ingest_workspace_pages(spark: SparkSession, source: str, out_dir: str,
         pages = _parse_workspace_pages(
             batch.filter(F.col("kind") == "workspaces").dropDuplicates(["response_id"])).persist()
         try:
-            store.upsert(pages, requests_path, A.REQUEST_KEY,
+            store.upsert(pages.drop("body"), requests_path, A.REQUEST_KEY,
                          [F.col("fetched_at").desc(), F.col("response_id").desc()], buckets=n_buckets)
-            store.append_batch(pages.filter("unparsable").select(*A.REQUEST_KEY, "response_id", "fetched_at"),
+            store.append_batch(pages.filter("unparsable").select(*A.REQUEST_KEY, "response_id", "fetched_at", "body"),
                                quarantine_path, batch_id)
         finally:
             pages.unpersist()

@@ -43,13 +43,11 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
 
 
 def input_bytes(spark: SparkSession, path: str, file_glob: str | None = None) -> int:
-    """Total size in bytes of the files under ``path`` (only names matching ``file_glob`` if given)."""
+    """Total size in bytes of the files under ``path``, a pattern (only names matching ``file_glob`` if given)."""
     fs, jpath = _fs_path(spark, path)
-    if not fs.exists(jpath):
-        return 0
-    if not file_glob:
-        return fs.getContentSummary(jpath).getLength()
-    matches = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(jpath, file_glob)) or []
+    if file_glob:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(jpath, file_glob)
+    matches = fs.globStatus(jpath) or []
     return sum(fs.getContentSummary(st.getPath()).getLength() for st in matches)
 
 
