@@ -27,12 +27,12 @@ ROUNDS = 50
 
 #: Rule: (value, bad from, good up to); between the two, and where the value is null, it abstains.
 RULES = {
-    "symbols_per_word": (F.try_divide("q.n_symbols", "q.n_words"), 0.1, 0.02),
-    "repeated_words": (F.try_divide("q.n_repeat_words", "q.n_words"), 0.3, 0.1),
-    "repeated_lines": (F.try_divide("q.n_dup_lines", "q.n_lines"), 0.3, 0.1),
-    "capitals": (F.try_divide("q.n_capitals", "q.word_chars"), 0.3, 0.15),
-    "exclamations": (F.try_divide("q.n_exclamations", "q.n_words"), 0.2, 0.05),
-    "few_words": (F.lit(50) - F.col("q.n_words"), 31, 0),
+    "symbols_per_word": ("try_divide(q.n_symbols, q.n_words)", 0.1, 0.02),
+    "repeated_words": ("try_divide(q.n_repeat_words, q.n_words)", 0.3, 0.1),
+    "repeated_lines": ("try_divide(q.n_dup_lines, q.n_lines)", 0.3, 0.1),
+    "capitals": ("try_divide(q.n_capitals, q.word_chars)", 0.3, 0.15),
+    "exclamations": ("try_divide(q.n_exclamations, q.n_words)", 0.2, 0.05),
+    "few_words": ("50 - q.n_words", 31, 0),
 }
 
 
@@ -91,7 +91,7 @@ def with_features(docs: DataFrame, text_col: str) -> DataFrame:
 
 def with_votes(features: DataFrame) -> DataFrame:
     """Adds v: for each rule -1 (bad), 1 (good) or 0 (abstains)."""
-    votes = [F.when(value >= bad, -1).when(value <= good, 1).otherwise(0).alias(name) for name, (value, bad, good) in RULES.items()]
+    votes = [F.when(F.expr(value) >= bad, -1).when(F.expr(value) <= good, 1).otherwise(0).alias(name) for name, (value, bad, good) in RULES.items()]
     return features.select("*", F.struct(*votes).alias("v"))
 
 
