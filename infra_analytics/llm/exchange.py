@@ -13,6 +13,8 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 
+from infra_analytics.llm import text
+
 PACKED = "shard int, settled boolean, doc_ids binary, sizes binary, items binary"
 PER_DOCUMENT = "doc_id long, items binary"
 
@@ -22,6 +24,11 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(33)) % np.uint64(shards)).astype(np.uint16 if shards <= 1 << 16 else np.uint32)
 
 
+def shard_of_documents(doc_ids: np.ndarray, shards: int) -> np.ndarray:
+    """A shard number for settled items: those of one document stay together and form one row."""
+    return shard_of(text.mix(doc_ids.astype(np.int64).view(np.uint64)), shards)
+
+
 def binary_cells(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Binary cells of ``sizes`` consecutive values each."""
     ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int64) * values.itemsize

@@ -82,7 +82,7 @@ def _send(docs: DataFrame, min_chars: int, min_docs: int, shards: int) -> DataFr
                     keys["more"] += np.where(often & last, np.repeat(rows, rows), 1).astype(np.uint64)
                     sent, known = ~often | last, often & (owner < np.repeat(owner[first + rows - 1] if len(keys) else owner, rows))
                     yield exchange.pack(exchange.shard_of(keys["key"][sent], shards), owner[sent], keys[sent])
-                    yield exchange.pack(exchange.shard_of(keys["key"][known], shards), owner[known], keys[known], settled=True)
+                    yield exchange.pack(exchange.shard_of_documents(owner[known], shards), owner[known], keys[known], settled=True)
 
     return docs.mapInArrow(run, exchange.PACKED)
 

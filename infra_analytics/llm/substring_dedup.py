@@ -58,7 +58,7 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
             for d, h in _windows(batch.column("text"), ids, size):
                 later, kept = _later_copies(d, h)
                 yield exchange.pack(exchange.shard_of(h[kept], shards), d[kept], h[kept])
-                yield exchange.pack(exchange.shard_of(h[later], shards), d[later], h[later], settled=True)
+                yield exchange.pack(exchange.shard_of_documents(d[later], shards), d[later], h[later], settled=True)
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         d, h, settled = exchange.unpack(batches, np.uint64)

@@ -71,14 +71,14 @@ def _shared_anchors(docs: DataFrame, size: int, shards: int) -> DataFrame:
             known = np.zeros(len(anchors), bool)
             known[2:] = anchors[2:] == anchors[:-2]
             yield exchange.pack(exchange.shard_of(anchors[~known], shards), owner[~known], anchors[~known])
-            yield exchange.pack(exchange.shard_of(anchors[known], shards), owner[known], anchors[known], settled=True)
+            yield exchange.pack(exchange.shard_of_documents(owner[known], shards), owner[known], anchors[known], settled=True)
 
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner, anchors, _ = exchange.unpack(batches, np.uint64)
+        owner, anchors, settled = exchange.unpack(batches, np.uint64)
         order = np.argsort(anchors)
         first = exchange.run_starts(anchors[order])
         often = np.diff(np.append(first, len(anchors)))
-        shared = order[np.repeat(often > 1, often)]
+        shared = order[np.repeat(often > 1, often) | settled[order]]
         yield from exchange.in_order([exchange.by_document(owner[shared], anchors[shared])])
 
     return docs.mapInArrow(send, exchange.PACKED).repartitionById(shards, F.col("shard")).mapInArrow(settle, exchange.PER_DOCUMENT)
