@@ -195,9 +195,10 @@ def version_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.version_distribution(_t(spark, tables_dir).tf_workspaces)
 
 
-def state_backends(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_backends(spark: SparkSession, tables_dir: str, bucket: str = "tf-migrated-state",
+                   region: str = "us-west-2", lock_table: str = "terraform-state-lock") -> DataFrame:
     """Remote state backend settings of each workspace after migration."""
-    return M.state_backends(_t(spark, tables_dir).tf_workspaces)
+    return M.state_backends(_t(spark, tables_dir).tf_workspaces, bucket, region, lock_table)
 
 
 def backend_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,10 +217,10 @@ def redaction_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.redaction_worklist(_t(spark, tables_dir).tf_workspaces)
 
 
-def target_workspaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def target_workspaces(spark: SparkSession, tables_dir: str, vcs_integration_id: str | None = None) -> DataFrame:
     """Migration target of each workspace: project by name, host, version, tags."""
     t = _t(spark, tables_dir)
-    return M.target_workspaces(t.tf_workspaces, t.tf_projects).drop("version_status")
+    return M.target_workspaces(t.tf_workspaces, t.tf_projects, vcs_integration_id).drop("version_status")
 
 
 def migration_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,10 +247,10 @@ def _plan(t: Tables) -> DataFrame:
     return C.plan_cleanup(t.cloud_regions, t.event_rules, t.iam_roles, t.iam_policies)
 
 
-def match_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+def match_rules(spark: SparkSession, tables_dir: str, prefix: str = C.DEFAULT_RULE_PREFIX) -> DataFrame:
     """Event rules to clean up: prefixed names in enabled regions."""
     t = _t(spark, tables_dir)
-    return C.match_rules(t.event_rules, t.cloud_regions)
+    return C.match_rules(t.event_rules, t.cloud_regions, prefix)
 
 
 def stray_region_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,27 +259,27 @@ def stray_region_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.stray_region_rules(t.event_rules, t.cloud_regions)
 
 
-def match_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def match_policies(spark: SparkSession, tables_dir: str, prefix: str = C.DEFAULT_POLICY_PREFIX) -> DataFrame:
     """Customer policies to clean up by scope, path and name prefix."""
-    return C.match_policies(_t(spark, tables_dir).iam_policies)
+    return C.match_policies(_t(spark, tables_dir).iam_policies, prefix)
 
 
-def rule_teardown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rule_teardown(spark: SparkSession, tables_dir: str, prefix: str = C.DEFAULT_RULE_PREFIX) -> DataFrame:
     """Target removal and deletion actions for each matched rule."""
     t = _t(spark, tables_dir)
-    return C.rule_teardown(C.match_rules(t.event_rules, t.cloud_regions), t.event_rules)
+    return C.rule_teardown(C.match_rules(t.event_rules, t.cloud_regions, prefix), t.event_rules)
 
 
-def role_teardown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def role_teardown(spark: SparkSession, tables_dir: str, role_name: str = C.DEFAULT_ROLE_NAME) -> DataFrame:
     """Detach, inline-policy deletion and deletion actions for the named role."""
     t = _t(spark, tables_dir)
-    return C.role_teardown(t.iam_roles, t.iam_policies)
+    return C.role_teardown(t.iam_roles, t.iam_policies, role_name)
 
 
-def policy_teardown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def policy_teardown(spark: SparkSession, tables_dir: str, prefix: str = C.DEFAULT_POLICY_PREFIX) -> DataFrame:
     """Role detaches, old-version deletion and deletion actions for matched policies."""
     t = _t(spark, tables_dir)
-    return C.policy_teardown(C.match_policies(t.iam_policies), t.iam_policies, t.iam_roles)
+    return C.policy_teardown(C.match_policies(t.iam_policies, prefix), t.iam_policies, t.iam_roles)
 
 
 def cleanup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,19 +424,22 @@ def inventory_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.inventory_scan_job(_t(spark, tables_dir).api_responses, _out(spark, "inventory_scan"))
 
 
-def migration_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def migration_plan_job(spark: SparkSession, tables_dir: str, vcs_integration_id: str | None = None) -> DataFrame:
     """Write the migration plan and per-org tally; return the plan."""
     from infra_analytics.plans import jobs
     t = _t(spark, tables_dir)
-    return jobs.migration_plan_job(t.tf_workspaces, t.tf_projects, t.ws_variables, _out(spark, "migration_plan"))
+    return jobs.migration_plan_job(t.tf_workspaces, t.tf_projects, t.ws_variables, _out(spark, "migration_plan"),
+                                   vcs_integration_id)
 
 
-def cleanup_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cleanup_plan_job(spark: SparkSession, tables_dir: str, rule_prefix: str = C.DEFAULT_RULE_PREFIX,
+                     role_name: str = C.DEFAULT_ROLE_NAME,
+                     policy_prefix: str = C.DEFAULT_POLICY_PREFIX) -> DataFrame:
     """Write the cleanup plan partitioned by account; return it."""
     from infra_analytics.plans import jobs
     t = _t(spark, tables_dir)
     return jobs.cleanup_plan_job(t.cloud_regions, t.event_rules, t.iam_roles, t.iam_policies,
-                                 _out(spark, "cleanup_plan"))
+                                 _out(spark, "cleanup_plan"), rule_prefix, role_name, policy_prefix)
 
 
 def variable_resolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -532,27 +536,15 @@ def daily_cleanup_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream cleanup outcomes and count rule deletions per account and UTC day."""
     from infra_analytics.streaming import jobs as J
     _t(spark, tables_dir)
-    out = _out(spark, "outcome_stream")
-    J.track_outcomes(spark, f"{tables_dir}/cleanup_outcomes.parquet*", out)
+    out = _out(spark, "daily_deletions")
+    J.track_daily_deletions(spark, f"{tables_dir}/cleanup_outcomes.parquet*", out)
     return J.daily_deletions(spark, out)
 
 
 def workspace_snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the snapshot table month by month, newest month first, into a current table.
-
-    Each month's snapshots are one batch; merging them out of order still leaves
-    every workspace at its latest snapshot.
-    """
-    from pyspark.sql import functions as F
-
-    from infra_analytics.sources.tables import table_path
+    """Stream the workspace snapshots and keep each workspace's newest one."""
     from infra_analytics.streaming import jobs as J
-    from infra_analytics.streaming import store
-    t = _t(spark, tables_dir)
-    path = _out(spark, "current_workspaces")
-    snaps = t.tf_workspaces.withColumn("_month", F.date_trunc("month", "updated_at"))
-    months = [r[0] for r in snaps.select("_month").distinct().orderBy(F.col("_month").desc()).collect()]
-    buckets = store.buckets_for(store.input_bytes(spark, table_path(tables_dir, "tf_workspaces")))
-    for month in months:
-        J.merge_workspace_snapshots(snaps.filter(F.col("_month") == F.lit(month)).drop("_month"), path, buckets)
-    return J.current_workspace_table(spark, path)
+    _t(spark, tables_dir)
+    out = _out(spark, "current_workspaces")
+    J.track_workspace_snapshots(spark, f"{tables_dir}/tf_workspaces.parquet*", out)
+    return J.current_workspace_table(spark, out)

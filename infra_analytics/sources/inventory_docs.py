@@ -97,3 +97,16 @@ def load_inventory(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     projects = records.filter(F.col("kind") == "project").select("org", "project.*")
     workspaces = records.filter(F.col("kind") == "workspace").select("org", "workspace.*")
     return projects, workspaces
+
+
+def load_scan_document(spark: SparkSession, path: str, org: str) -> tuple[DataFrame, DataFrame]:
+    """Read an organisation's scan saved as one JSON value, as (projects, workspaces).
+
+    The document is ``{"projects": [...], "workspaces": [...]}`` and doesn't name
+    its organisation. Stored labels are returned as written. A missing path or a
+    file that isn't such a document is an error.
+    """
+    both = T.StructType([T.StructField("projects", T.ArrayType(PROJECT_TYPE)),
+                         T.StructField("workspaces", T.ArrayType(WORKSPACE_TYPE))])
+    doc = spark.read.schema(both).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    return tuple(doc.select(F.explode(part).alias("x")).select(F.lit(org).alias("org"), "x.*") for part in both.names)

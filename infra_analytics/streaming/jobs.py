@@ -1,8 +1,8 @@
 """Incremental jobs over saved responses, state versions, cleanup outcomes and snapshots.
 
-Each job consumes a file stream with ``foreachBatch`` and folds every
-micro-batch into keyed tables (:mod:`infra_analytics.streaming.store`); the
-answer is read from those tables. Batches may arrive in any order and any
+Each job consumes a file stream with ``foreachBatch`` and appends what it keeps
+of every micro-batch to a table (:mod:`infra_analytics.streaming.store`); the
+answer is read from that table. Batches may arrive in any order and any
 grouping, and a replayed batch changes nothing, so the answer equals the batch
 computation over the same rows.
 """
@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infra_analytics.operators.snapshots import latest_by
+from infra_analytics.operators.snapshots import current_workspaces, latest_by
 from infra_analytics.sources import api_pages as A
 from infra_analytics.sources.tables import SCHEMAS
 from infra_analytics.streaming import store
@@ -34,32 +34,20 @@ def _parse_workspace_pages(batch: DataFrame) -> DataFrame:
                         v.isNull().alias("unparsable"), F.when(v.isNull(), F.col("body")).alias("body"))
 
 
-def _buckets(spark: SparkSession, source: str, file_glob: str | None, buckets: int | None) -> int:
-    """The requested bucket count, else one sized to the bytes of the source files present now."""
-    return buckets or store.buckets_for(store.input_bytes(spark, source, file_glob))
-
-
 def ingest_workspace_pages(spark: SparkSession, source: str, out_dir: str,
                            file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                           recursive: bool = False, buckets: int | None = None) -> None:
-    """Fold saved workspace pages into the ``requests`` table, newest fetch per request.
+                           recursive: bool = False) -> None:
+    """Add saved workspace pages to the ``requests`` table.
 
-    Unparsable bodies are also written to ``quarantine``. Progress lives in
+    Unparsable bodies also go to ``quarantine``. Progress lives in
     ``out_dir/_progress``, so a later run resumes with files added since.
-    ``buckets`` sizes a new table (default: from the source folder's size).
     """
-    requests_path = os.path.join(out_dir, "requests")
-    n_buckets = _buckets(spark, source, file_glob, buckets)
-    quarantine_path = os.path.join(out_dir, "quarantine")
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        pages = _parse_workspace_pages(
-            batch.filter(F.col("kind") == "workspaces").dropDuplicates(["response_id"])).persist()
+        pages = _parse_workspace_pages(batch.filter(F.col("kind") == "workspaces")).persist()
         try:
-            store.upsert(pages.drop("body"), requests_path, A.REQUEST_KEY,
-                         [F.col("fetched_at").desc(), F.col("response_id").desc()], buckets=n_buckets)
-            store.append_batch(pages.filter("unparsable").select(*A.REQUEST_KEY, "response_id", "fetched_at", "body"),
-                               quarantine_path, batch_id)
+            store.append_batch(pages.drop("body"), os.path.join(out_dir, "requests"), batch_id)
+            bad = pages.filter("unparsable").select(*A.REQUEST_KEY, "response_id", "fetched_at", "body")
+            store.append_batch(bad.distinct(), os.path.join(out_dir, "quarantine"), batch_id)
         finally:
             pages.unpersist()
 
@@ -68,8 +56,9 @@ def ingest_workspace_pages(spark: SparkSession, source: str, out_dir: str,
 
 
 def ingested_workspaces(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Workspace items of the winning pages: one row per (org, id), latest page and position."""
-    requests = store.read_store(spark, os.path.join(out_dir, "requests"))
+    """Workspace items of each request's newest page: one row per (org, id), latest page and position."""
+    requests = latest_by(store.read_batches(spark, os.path.join(out_dir, "requests")), A.REQUEST_KEY,
+                         [F.col("fetched_at").desc(), F.col("response_id").desc()])
     items = requests.select(F.col("scope_id").alias("org"), "page_no", "fetched_at",
                             F.explode("items").alias("it")).select("org", "page_no", "fetched_at", "it.*")
     items = items.filter(F.col("id").isNotNull() & F.col("name").isNotNull())
@@ -81,15 +70,11 @@ def ingested_workspaces(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- state versions
 
 def track_state_versions(spark: SparkSession, source: str, out_dir: str,
-                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                         buckets: int | None = None) -> None:
-    """Fold saved state versions (without bodies) into the ``versions`` table, one row per id."""
-    path = os.path.join(out_dir, "versions")
-    n_buckets = _buckets(spark, source, file_glob, buckets)
-
+                         file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Add saved state versions, without their bodies, to the ``versions`` table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("state_version_id", "org", "workspace_id", "serial", "lineage", "captured_at")
-        store.upsert(rows, path, ["state_version_id"], [F.col("captured_at").desc()], buckets=n_buckets)
+        store.append_batch(rows, os.path.join(out_dir, "versions"), batch_id)
 
     stream = file_stream(spark, source, SCHEMAS["state_docs"], file_glob, max_files_per_trigger)
     run_available(stream, sink, os.path.join(out_dir, "_progress"))
@@ -97,7 +82,8 @@ def track_state_versions(spark: SparkSession, source: str, out_dir: str,
 
 def newest_states(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per workspace: the version with the greatest serial (then capture time, then id) and version count."""
-    v = store.read_store(spark, os.path.join(out_dir, "versions"))
+    v = latest_by(store.read_batches(spark, os.path.join(out_dir, "versions")), ["state_version_id"],
+                  [F.col("captured_at").desc()])
     return v.groupBy("org", "workspace_id").agg(
         F.max_by(F.struct("state_version_id", "serial", "lineage", "captured_at"),
                  F.struct("serial", "captured_at", "state_version_id")).alias("w"),
@@ -107,102 +93,75 @@ def newest_states(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleanup outcomes
 
-OUTCOME_KEY = ["account_id", "step", "region", "resource", "succeeded", "finished_at"]
-
-
-def _scalar(spark: SparkSession, path: str, column: str):
-    """The single value kept in a one-row keyed table, or None before it is written."""
-    table = store.read_store(spark, path)
-    return None if table is None else table.select(column).first()[0]
+OUTCOME = ["account_id", "step", "region", "resource", "succeeded", "finished_at"]
 
 
 def track_outcomes(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None, lateness_days: int = 2,
-                   buckets: int | None = None) -> None:
-    """Fold outcome records into ``outcomes`` (each distinct record once) and daily deletions.
-
-    Successful rule deletions go to ``deletions`` keyed by (account, UTC day,
-    region, rule). A day closes once the latest finish time seen is more than
-    ``lateness_days`` past its end; rows older than that horizon are not
-    counted, so a closed day never changes. Each micro-batch emits to
-    ``closed_days`` only the days closed since the last emission (recorded in
-    ``emitted``), so its cost follows the batch and the newly closed days, not
-    the whole history. A replayed batch re-emits the same days with the same
-    counts.
-    """
-    outcomes_path = os.path.join(out_dir, "outcomes")
-    deletions_path = os.path.join(out_dir, "deletions")
-    mark_path = os.path.join(out_dir, "watermark")
-    emitted_path = os.path.join(out_dir, "emitted")
-    closed_path = os.path.join(out_dir, "closed_days")
-    late = F.expr(f"INTERVAL {lateness_days} DAYS")
-    n_buckets = _buckets(spark, source, file_glob, buckets)
-
+                   max_files_per_trigger: int | None = None) -> None:
+    """Add cleanup outcome records to the ``outcomes`` table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*OUTCOME_KEY)
-        store.upsert(rows, outcomes_path, OUTCOME_KEY, buckets=n_buckets)
-        latest_before = _scalar(spark, mark_path, "latest")
-        day = F.to_date(F.to_utc_timestamp("finished_at", F.current_timezone()))
-        done = rows.filter((F.col("step") == 2) & F.col("succeeded"))
-        if latest_before is not None:
-            done = done.filter(F.col("finished_at") >= F.lit(latest_before) - late)
-        store.upsert(done.select("account_id", day.alias("day"), "region", "resource").distinct(),
-                     deletions_path, ["account_id", "day", "region", "resource"], buckets=n_buckets)
-        latest = rows.agg(F.max("finished_at").alias("latest")).withColumn("k", F.lit(0))
-        store.upsert(latest.filter(F.col("latest").isNotNull()), mark_path, ["k"], [F.col("latest").desc()],
-                     buckets=1)
-        latest_now = _scalar(spark, mark_path, "latest")
-        if latest_now is None or store.read_store(spark, deletions_path) is None:
-            return
-        closes = spark.range(1).select(F.to_date(F.to_utc_timestamp(
-            F.lit(latest_now) - late, F.current_timezone()))).first()[0]
-        emitted = _scalar(spark, emitted_path, "through")
-        if emitted is not None and closes <= emitted:
-            return
-        newly = F.col("day") < F.lit(closes)
-        if emitted is not None:
-            newly = newly & (F.col("day") >= F.lit(emitted))
-        counts = (store.read_store(spark, deletions_path).filter(newly)
-                  .groupBy("account_id", "day").agg(F.count(F.lit(1)).alias("deletions")))
-        store.upsert(counts, closed_path, ["account_id", "day"], [F.col("deletions").desc()], buckets=n_buckets)
-        mark_emitted = spark.range(1).select(F.lit(0).alias("k"), F.lit(closes).alias("through"))
-        store.upsert(mark_emitted, emitted_path, ["k"], [F.col("through").desc()], buckets=1)
+        store.append_batch(batch.select(*OUTCOME), os.path.join(out_dir, "outcomes"), batch_id)
 
     stream = file_stream(spark, source, SCHEMAS["cleanup_outcomes"], file_glob, max_files_per_trigger)
     run_available(stream, sink, os.path.join(out_dir, "_progress"))
 
 
-def closed_days(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Days emitted as closed: (account_id, day, deletions), final once written."""
-    return store.read_store(spark, os.path.join(out_dir, "closed_days"))
-
-
 def outcome_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per action (region null as its own value): attempts, any success, last finish time."""
-    o = store.read_store(spark, os.path.join(out_dir, "outcomes"))
+    o = store.read_batches(spark, os.path.join(out_dir, "outcomes")).distinct()
     return o.groupBy("account_id", "step", "region", "resource").agg(
         F.count(F.lit(1)).alias("attempts"), F.bool_or("succeeded").alias("succeeded"),
         F.max("finished_at").alias("last_finished_at"))
 
 
+def track_daily_deletions(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Publish, with every micro-batch, the rule deletions of each account and UTC day it touches.
+
+    The distinct deletions of each batch are kept in ``deletions``, sorted by
+    day so that a batch reads back only the days between its first and last.
+    A row counts for its own day however late it arrives: the day's corrected
+    count is added to ``published``.
+    """
+    deletions_path = os.path.join(out_dir, "deletions")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        day = F.to_date(F.to_utc_timestamp("finished_at", F.current_timezone())).alias("day")
+        done = batch.filter((F.col("step") == 2) & F.col("succeeded"))
+        store.append_batch(done.select("account_id", day, "region", "resource").distinct()
+                           .repartitionByRange("day", "resource").sortWithinPartitions("day"), deletions_path, batch_id)
+        new = spark.read.parquet(os.path.join(deletions_path, f"batch_id={batch_id}"))
+        first, last = new.agg(F.min("day"), F.max("day")).first()
+        touched = new.select(F.col("account_id").alias("_account"), F.col("day").alias("_day")).distinct()
+        known = store.read_batches(spark, deletions_path).filter(F.col("day").between(F.lit(first), F.lit(last)) | F.col("day").isNull())
+        changed = known.join(touched, F.col("account_id").eqNullSafe(F.col("_account")) & F.col("day").eqNullSafe(F.col("_day")), "left_semi")
+        counts = changed.distinct().groupBy("account_id", "day").agg(F.count(F.lit(1)).alias("deletions"))
+        store.append_batch(counts, os.path.join(out_dir, "published"), batch_id)
+
+    stream = file_stream(spark, source, SCHEMAS["cleanup_outcomes"], file_glob, max_files_per_trigger)
+    run_available(stream, sink, os.path.join(out_dir, "_progress"))
+
+
 def daily_deletions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Distinct rules deleted per account and UTC day."""
-    d = store.read_store(spark, os.path.join(out_dir, "deletions"))
-    return d.groupBy("account_id", "day").agg(F.count(F.lit(1)).alias("deletions"))
+    """Distinct rules deleted per account and UTC day: the last published count, which only grows."""
+    published = store.read_batches(spark, os.path.join(out_dir, "published"))
+    return published.groupBy("account_id", "day").agg(F.max("deletions").alias("deletions"))
 
 
 # ---------------------------------------------------------------- workspace snapshots
 
-def merge_workspace_snapshots(batch: DataFrame, table_path: str, buckets: int = store.DEFAULT_BUCKETS) -> None:
-    """Upsert snapshot rows into the current-workspaces table: the later ``updated_at`` wins.
+def track_workspace_snapshots(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
+                              max_files_per_trigger: int | None = None) -> None:
+    """Add workspace snapshots to the ``snapshots`` table."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store.append_batch(batch, os.path.join(out_dir, "snapshots"), batch_id)
 
-    ``buckets`` sizes the table when this batch creates it.
-    """
-    store.upsert(batch, table_path, ["org", "id"], [F.col("updated_at").desc()], buckets=buckets)
+    stream = file_stream(spark, source, SCHEMAS["tf_workspaces"], file_glob, max_files_per_trigger)
+    run_available(stream, sink, os.path.join(out_dir, "_progress"))
 
 
-def current_workspace_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged table, one row per (org, id), in the snapshot table's column order."""
+def current_workspace_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each workspace's snapshot with the latest ``updated_at``, in the snapshot table's column order."""
     cols = [f.name for f in SCHEMAS["tf_workspaces"].fields]
     order = ["org", "id"] + [c for c in cols if c not in ("org", "id")]
-    return store.read_store(spark, table_path).select(*order)
+    return current_workspaces(store.read_batches(spark, os.path.join(out_dir, "snapshots"))).select(*order)

@@ -1,129 +1,23 @@
-"""A keyed Parquet table updated in place by micro-batches.
+"""Tables that grow by one folder per micro-batch.
 
-Rows are spread over ``buckets`` hash partitions of their key. An update reads
-only the buckets its rows fall into, keeps the preferred row per key (the one
-first under ``order``), checkpoints the result and overwrites just those
-buckets. Re-applying the same batch after a failure leaves the table as it
-was, so a sink that replays a micro-batch writes each row once.
+A batch's rows are written under ``batch_id=N`` and never changed by later
+batches; readers pick the preferred row of each key. A batch replayed after a
+failure replaces only its own folder, so each row counts once and a job that
+dies while writing loses nothing stored before.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from infra_analytics.operators.snapshots import latest_by
-from infra_analytics.session import checkpoint_root
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-# Prefix of the empty folder inside the table that records its bucket count
-# (``_buckets_N``); Spark's readers skip names that start with "_" and hold no "=".
-BUCKETS_FILE = "_buckets"
-# Sizing rule for new tables: about this many input bytes per bucket, within these bounds.
-BYTES_PER_BUCKET = 128 * 1024 * 1024
-MIN_BUCKETS, MAX_BUCKETS = 8, 4096
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_path(spark, path)
-    return fs.exists(jpath)
-
-
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    """True once the table at ``path`` holds at least one bucket folder."""
-    return any(name.startswith(f"{BUCKET}=") for name in _children(spark, path))
-
-
-def input_bytes(spark: SparkSession, path: str, file_glob: str | None = None) -> int:
-    """Total size in bytes of the files under ``path``, a pattern (only names matching ``file_glob`` if given)."""
-    fs, jpath = _fs_path(spark, path)
-    if file_glob:
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(jpath, file_glob)
-    matches = fs.globStatus(jpath) or []
-    return sum(fs.getContentSummary(st.getPath()).getLength() for st in matches)
-
-
-def buckets_for(n_bytes: int) -> int:
-    """Bucket count for a new table fed from ``n_bytes`` of input."""
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-n_bytes // BYTES_PER_BUCKET)))
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(jpath)]
-
-
-def table_buckets(spark: SparkSession, path: str, requested: int) -> int:
-    """The bucket count recorded with an existing table, else ``requested``.
-
-    The count fixes which bucket each key lives in, so it never changes after
-    the table's first write, whatever later callers ask for. It is recorded as
-    an empty ``_buckets_N`` folder, read with one listing of the table folder.
-    """
-    for name in _children(spark, path):
-        if name.startswith(f"{BUCKETS_FILE}_"):
-            return int(name.rsplit("_", 1)[1])
-    return requested
-
-
-def _record_buckets(spark: SparkSession, path: str, buckets: int) -> None:
-    if not any(name.startswith(f"{BUCKETS_FILE}_") for name in _children(spark, path)):
-        fs, jpath = _fs_path(spark, path)
-        fs.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(jpath, f"{BUCKETS_FILE}_{buckets}"))
-
-
-def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table's rows without the bucket column, or None before the first update."""
-    if not _has_rows(spark, path):
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).drop(BUCKET)
-
-
-def upsert(updates: DataFrame, path: str, keys: list[str], order: list[Column] | None = None,
-           buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` into the table at ``path`` keeping one preferred row per key.
-
-    ``buckets`` applies only when the table is created; an existing table keeps
-    the count it was created with.
-    """
-    spark = updates.sparkSession
-    checkpoint_root(spark)
-    order = order or [F.lit(0)]
-    buckets = table_buckets(spark, path, buckets)
-    incoming = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
-    try:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        rows = incoming
-        if _has_rows(spark, path):
-            current = spark.read.schema(incoming.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
-            rows = current.unionByName(incoming)
-        merged = latest_by(rows, [BUCKET, *keys], order).checkpoint()
-    finally:
-        incoming.unpersist()
-    _record_buckets(spark, path, buckets)
-    # Range partitioning on (bucket, key) spreads a large bucket over several tasks
-    # while keeping each task's files inside few bucket folders. A one-bucket
-    # table (a small piece of state) is written as it is.
-    if buckets > 1:
-        merged = merged.repartitionByRange(BUCKET, *keys)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows under its own folder of the table at ``path``."""
+    rows.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows under its own batch folder; a replay replaces it."""
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all batches; an error before the first one."""
+    return spark.read.parquet(path).drop("batch_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from infra_analytics.operators.classifier import fit_secret_classifier, score_variables
 from infra_analytics.plans import reports
 from infra_analytics.session import scratch_path
-from infra_analytics.sources.inventory_docs import export_inventory, load_inventory
+from infra_analytics.sources.inventory_docs import export_inventory, load_inventory, load_scan_document
 from infra_analytics.sources.tables import Tables
 from tests import brute
 
@@ -151,3 +151,21 @@ def test_inventory_round_trip(spark, data_root, dataset):
 def test_missing_inventory_path_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         load_inventory(spark, scratch_path(spark, "absent"))
+
+
+def test_scan_document_in_one_json_value_loads(spark, tmp_path):
+    file = tmp_path / "scan.json"
+    file.write_text("""{
+      "projects": [{"id": "p1", "name": "net", "description": null}],
+      "workspaces": [
+        {"id": "w1", "name": "vpc", "project_id": "p1", "project_name": "kept as written", "tag_names": ["a"],
+         "variables": [{"key": "size", "value": "3", "sensitive": false, "hcl": false}]},
+        {"id": "w2", "name": "dns", "project_id": null, "tag_names": [], "variables": []}
+      ]}""")
+    projects, workspaces = load_scan_document(spark, str(file), "acme")
+    assert [tuple(r) for r in projects.collect()] == [("acme", "p1", "net", None)]
+    one, two = workspaces.orderBy("id").collect()
+    assert (one.org, one.project_name, one.variables[0].key, two.variables) == ("acme", "kept as written", "size", [])
+    file.write_text("{ cut off")
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        load_scan_document(spark, str(file), "acme")[0].collect()

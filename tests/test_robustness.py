@@ -56,3 +56,11 @@ def test_copies_of_variables_count_once(spark):
     table = spark.createDataFrame(rows, "org string, workspace_id string, page_no int, pos int, var_id string, key string, value string, description string, category string, sensitive boolean, hcl boolean")
     [row] = variable_lists(table).collect()
     assert (row.variable_count, row.sensitive_count, sorted(row["keys"])) == (4, 1, ["k", "k0", "k1", "k2"])
+
+
+def test_queries_take_their_parameters(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    assert reports.cleanup_plan_job(spark, tables, rule_prefix="no such rule", role_name="none", policy_prefix="none").count() == 0
+    assert reports.state_backends(spark, tables, bucket="mine").select("bucket").distinct().collect() == [("mine",)]
+    with pytest.raises(ValueError):
+        reports.cleanup_plan_job(spark, tables, rule_prefix="")

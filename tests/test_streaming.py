@@ -14,34 +14,17 @@ from infra_analytics.streaming import jobs as J
 from tests.compare import diff
 
 
-def _split_into_files(spark, tables_dir, name, parts, seed, time_column=None):
-    """Write the table's rows, shuffled, as ``parts`` files to a fresh folder.
-
-    With ``time_column`` the files follow each other in time (rows shuffled
-    within a file), so no row is later than the lateness the stream accepts.
-    """
+def _split_into_files(spark, tables_dir, name, parts, seed):
+    """Write the table's rows, shuffled, as ``parts`` files to a fresh folder."""
     table = pq.read_table(table_path(tables_dir, name))
     idx = list(range(table.num_rows))
     random.Random(seed).shuffle(idx)
-    if time_column:
-        times = table.column(time_column).to_pylist()
-        idx.sort(key=lambda i: times[i])
-        size = -(-len(idx) // parts)
-        chunks = [idx[k * size:(k + 1) * size] for k in range(parts)]
-        for c in chunks:
-            random.Random(seed).shuffle(c)
-        idx = [i for c in chunks for i in c]
-        parts_of = [chunks[k] for k in range(parts)]
-    else:
-        parts_of = [idx[i::parts] for i in range(parts)]
-    folder = scratch_path(spark, "stream_source")
-    if folder.startswith("file:"):
-        folder = folder[len("file:"):]
+    folder = scratch_path(spark, "stream_source").removeprefix("file:")
     os.makedirs(folder)
     for i in range(parts):
-        chunk = table.take(pa.array(parts_of[i], type=pa.int64()))
-        pq.write_table(chunk, os.path.join(folder, f"part-{i:03d}.parquet"))
-        os.utime(os.path.join(folder, f"part-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
+        file = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table.take(pa.array(idx[i::parts], type=pa.int64())), file)
+        os.utime(file, (1_000_000 + i, 1_000_000 + i))
     return folder
 
 
@@ -55,19 +38,36 @@ def test_outcome_streams_match_batch(spark, data_root, dataset):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_daily_progress_matches_batch_within_lateness(spark, data_root, dataset):
+def test_daily_progress_corrects_published_days(spark, data_root, dataset):
     tables = os.path.join(data_root, dataset)
-    source = _split_into_files(spark, tables, "cleanup_outcomes", 5, seed=5, time_column="finished_at")
+    source = _split_into_files(spark, tables, "cleanup_outcomes", 5, seed=5)
     out = scratch_path(spark, "daily")
-    J.track_outcomes(spark, source, out, max_files_per_trigger=1)
+    J.track_daily_deletions(spark, source, out, max_files_per_trigger=1)
     assert diff(J.daily_deletions(spark, out), tables, ORACLE_SQL["daily_cleanup_progress"]) == ""
-    # Replaying every batch from fresh progress changes nothing.
-    J.track_outcomes(spark, source, os.path.join(out), max_files_per_trigger=2)
+    # The first batch alone had already published days that later ones corrected.
+    first = spark.read.parquet(os.path.join(out, "published", "batch_id=0"))
+    assert 0 < first.agg({"deletions": "sum"}).first()[0] < J.daily_deletions(spark, out).agg({"deletions": "sum"}).first()[0]
+
+
+@pytest.mark.parametrize("fails_at", [1, 4])
+def test_a_job_that_dies_inside_a_batch_resumes(spark, data_root, monkeypatch, fails_at):
+    from infra_analytics.streaming import store
+    tables = os.path.join(data_root, "odd")
+    source = _split_into_files(spark, tables, "cleanup_outcomes", 3, seed=9)
+    out = scratch_path(spark, "dying")
+    append, calls = store.append_batch, []
+
+    def failing(rows, path, batch_id):
+        append(rows, path, batch_id)
+        calls.append(path)
+        if len(calls) == fails_at:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(store, "append_batch", failing)
+    with pytest.raises(Exception, match="stopped for the test"):
+        J.track_daily_deletions(spark, source, out, max_files_per_trigger=1)
+    J.track_daily_deletions(spark, source, out, max_files_per_trigger=1)
     assert diff(J.daily_deletions(spark, out), tables, ORACLE_SQL["daily_cleanup_progress"]) == ""
-    # Days emitted as closed are exactly the days before the final horizon, with final counts.
-    horizon = f"""(SELECT CAST(max(finished_at) - INTERVAL 2 DAY AS DATE) FROM cleanup_outcomes)"""
-    closed_sql = f"SELECT * FROM ({ORACLE_SQL['daily_cleanup_progress']}) WHERE day < {horizon}"
-    assert diff(J.closed_days(spark, out), tables, closed_sql) == ""
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
@@ -97,33 +97,22 @@ def test_page_stream_matches_batch_scan(spark, data_root, dataset):
     assert got == sorted(map(tuple, batch.collect()))
 
 
-def test_snapshot_merge_is_order_and_replay_independent(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from infra_analytics.sources.tables import read_table
-    tables = os.path.join(data_root, "odd")
-    snaps = read_table(spark, tables, "tf_workspaces")
-    path = scratch_path(spark, "merge")
-    bucket = F.abs(F.xxhash64("id", "updated_at")) % 3
-    for b in [2, 0, 1, 0]:
-        J.merge_workspace_snapshots(snaps.filter(bucket == b), path)
-    assert diff(J.current_workspace_table(spark, path), tables, ORACLE_SQL["workspace_snapshot_merge"]) == ""
-
+def test_unparsable_pages_are_kept_with_their_body(spark, tmp_path):
+    from infra_analytics.sources.tables import SCHEMAS
+    rows = [{"response_id": i, "kind": "workspaces", "scope_id": "o", "page_no": i, "body": body}
+            for i, body in enumerate(['{"data": []}', "{cut off", "{cut off"])]
+    spark.createDataFrame(rows, SCHEMAS["api_responses"]).write.parquet(str(tmp_path / "in"))
+    J.ingest_workspace_pages(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    kept = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("response_id", "body").collect()
+    assert sorted(map(tuple, kept)) == [(1, "{cut off"), (2, "{cut off")]
 
-def test_store_keeps_its_bucket_count(spark):
-    from pyspark.sql import functions as F
 
-    from infra_analytics.streaming import store
-    path = scratch_path(spark, "keyed")
-    first = spark.range(200).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
-    store.upsert(first, path, ["k"], [F.col("v").desc()], buckets=8)
-    # A later caller asking for another count must not move keys to other buckets.
-    later = spark.range(200, 260).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
-    store.upsert(later, path, ["k"], [F.col("v").desc()], buckets=64)
-    assert store.table_buckets(spark, path, 64) == 8
-    rows = {r["k"]: r["v"] for r in store.read_store(spark, path).collect()}
-    assert len(store.read_store(spark, path).collect()) == 50
-    assert rows == {k: max(v for v in range(260) if v % 50 == k) for k in range(50)}
-    assert store.buckets_for(0) == store.MIN_BUCKETS
-    assert store.buckets_for(10 * store.BYTES_PER_BUCKET + 1) == 11
-    assert store.buckets_for(10 ** 18) == store.MAX_BUCKETS
+def test_snapshot_merge_is_order_and_replay_independent(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    source = _split_into_files(spark, tables, "tf_workspaces", 3, seed=1)
+    out = scratch_path(spark, "merge")
+    for _ in range(2):
+        J.track_workspace_snapshots(spark, source, out, max_files_per_trigger=1)
+        assert diff(J.current_workspace_table(spark, out), tables, ORACLE_SQL["workspace_snapshot_merge"]) == ""
+        # Every snapshot arrives again in one more file.
+        pq.write_table(pq.read_table(table_path(tables, "tf_workspaces")), os.path.join(source, "again.parquet"))
