@@ -137,12 +137,13 @@ def pack(pieces: DataFrame, length: int) -> DataFrame:
             taken[i] += pattern[i] * times
         sequence += times
     table = pieces.sparkSession.createDataFrame(slots, "size int, low long, high long, sequence long, share long")
-    own = Window.partitionBy("size", "part").orderBy("doc_id", "start")
+    # Only equal rows tie, so a task that runs again gives each piece the same rank.
+    own = Window.partitionBy("size", "part").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")
     ranked = sized.withColumn("own", F.row_number().over(own) - 1).join(first, ["size", "part"]).withColumn("rank", F.col("own") + F.col("before"))
     # The slot table has a few rows for each pattern and size class, whatever the corpus.
     placed = ranked.join(F.broadcast(table), (ranked["size"] == table["size"]) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
     placed = placed.withColumn("sequence_id", F.col("sequence") + F.floor((F.col("rank") - F.col("low")) / F.col("share")))
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "ids_crc32", "doc_tokens").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select(*pieces.columns, "sequence_id", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("offset"))
 
 
