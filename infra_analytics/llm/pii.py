@@ -3,7 +3,9 @@
 Seeds are e-mail addresses, IPv4 addresses, payment card numbers and telephone numbers in their strict
 forms. Every other token that looks like an identifier is a candidate. The word before an identifier
 and its shape form a lexical pattern. Patterns and instances make a bipartite graph that is scored in
-turns: a pattern is worth the mean score of its instances, an instance the best of its patterns.
+turns: a pattern is worth the mean score of its instances, an instance the mean of its other patterns,
+so that no pattern proves itself. What a kind's own check refutes, such as a number that fails the card
+checksum, scores zero for that kind.
 Candidates behind patterns of high worth and enough distinct seeds are reported with the seeds.
 """
 
@@ -76,11 +78,26 @@ def _shape(hit: Column) -> Column:
     return F.concat_ws(":", signs, F.length(F.regexp_replace(hit, "[^0-9]", "")).cast("string"))
 
 
+def _refuted(instance: Column, kind: Column) -> Column:
+    """Whether a token holds the kind's strict pattern but fails its check."""
+    def fails(k: str) -> Column:
+        hit = F.regexp_extract(instance, KINDS[k], 0)
+        return (hit != "") & ~VALID[k](F.struct(hit.alias("hit")))
+
+    return F.coalesce(*(F.when(kind == k, fails(k)) for k in KINDS))
+
+
+def _worth(score: DataFrame, least_seeds: int) -> DataFrame:
+    """Patterns with enough distinct seeds of a kind, and the mean score of their instances."""
+    worth = score.groupBy("pattern", "kind").agg(F.avg("score").alias("worth"), F.count_if("seeded").alias("n_seeds"))
+    return worth.filter(F.col("n_seeds") >= least_seeds)
+
+
 def discover(seeds: DataFrame, rounds: int = 3, least_worth: float = 0.8, least_seeds: int = 5) -> DataFrame:
     """(doc_id, kind, start, end) of identifiers that no strict pattern matches.
 
-    An instance is a token's text; seeds score 1 throughout, other instances start at 0. A pattern
-    counts only with ``least_seeds`` distinct seeds of its kind.
+    An instance is a token's text; seeds score 1 throughout, refuted instances 0, and others start at 0.
+    A pattern counts only with ``least_seeds`` distinct seeds of its kind.
     """
     def named(kind: str) -> Column:
         return F.transform(kind, lambda x: F.named_struct(F.lit("kind"), F.lit(kind), F.lit("start"), x.start, F.lit("end"), x.end))
@@ -92,16 +109,19 @@ def discover(seeds: DataFrame, rounds: int = 3, least_worth: float = 0.8, least_
                           F.get(over, F.lit(0))["kind"].alias("seed")).checkpoint()
     kinds = F.explode(F.array(*(F.lit(k) for k in KINDS))).alias("kind")
     graph = tokens.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")).select("*", kinds)
-    graph = graph.select("pattern", "instance", "kind", (F.coalesce(F.col("seed") == F.col("kind"), F.lit(False))).alias("seeded"))
-    score = graph.withColumn("score", F.col("seeded").cast("double"))
+    seeded = F.coalesce(F.col("seed") == F.col("kind"), F.lit(False)).alias("seeded")
+    graph = graph.select("pattern", "instance", "kind", seeded, _refuted(F.col("instance"), F.col("kind")).alias("refuted"))
+    score = graph.withColumn("score", F.col("seeded").cast("double")).checkpoint()
     for _ in range(rounds):
-        worth = score.groupBy("pattern", "kind").agg(F.avg("score").alias("worth"), F.count_if("seeded").alias("n_seeds")).filter(F.col("n_seeds") >= least_seeds)
-        best = graph.join(worth, ["pattern", "kind"]).groupBy("instance", "kind").agg(F.max("worth").alias("best"))
-        score = graph.join(best, ["instance", "kind"], "left").withColumn("score", F.when(F.col("seeded"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best").checkpoint()
-    strong = (score.groupBy("pattern", "kind").agg(F.avg("score").alias("worth"), F.count_if("seeded").alias("n_seeds"))
-              .filter((F.col("worth") >= least_worth) & (F.col("n_seeds") >= least_seeds))
+        rated = score.drop("score").join(_worth(score, least_seeds), ["pattern", "kind"], "left")
+        total = rated.groupBy("instance", "kind").agg(F.sum("worth").alias("total"), F.count("worth").alias("n"))
+        others = F.try_divide(F.col("total") - F.coalesce("worth", F.lit(0.0)), F.col("n") - F.col("worth").isNotNull().cast("int"))
+        value = F.when(F.col("seeded"), 1.0).when(F.col("refuted"), 0.0).otherwise(F.coalesce(others, F.lit(0.0)))
+        score = rated.join(total, ["instance", "kind"]).select("pattern", "instance", "kind", "seeded", "refuted", value.alias("score")).checkpoint()
+    strong = (_worth(score, least_seeds).filter(F.col("worth") >= least_worth)
               .groupBy("pattern").agg(F.max_by("kind", F.struct("worth", "kind")).alias("kind")))
-    return tokens.filter(F.col("seed").isNull()).join(strong, "pattern").select("doc_id", "kind", "start", "end")
+    found = tokens.filter(F.col("seed").isNull()).join(strong, "pattern").filter(~_refuted(F.col("instance"), F.col("kind")))
+    return found.select("doc_id", "kind", "start", "end")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -204,6 +204,20 @@ def test_personal_data(make_docs):
     assert got == {0: none | {"email": [(5, 22), (22, 30)], "ip": [(45, 53)]}, 1: none | {"card": [(2, 21)], "phone": [(23, 40)]}, 2: none, 3: none, 4: none, 5: none}
 
 
+def test_contexts_reveal_identifiers_but_no_refuted_ones(make_docs):
+    # All numbers are made up for the test.
+    def number(i, wrong):
+        body = f"400000000000{i:03d}"
+        digits = [int(c) for c in body[::-1]]
+        total = sum(sum(divmod(2 * d, 10)) for d in digits[::2]) + sum(digits[1::2])
+        return body + str((-total + wrong) % 10)
+
+    texts = [f"paid with {number(i, 0)} tel +1 (20{i}) 555-0100 end" for i in range(9)]
+    texts += [f"paid with {number(9, 1)} today", "tel +1 (299) 555-0100 170.106.47.218 end"]
+    got = {r.doc_id: sorted((x.kind, x.start, x.end) for x in r.found or []) for r in pii.find_personal_data(make_docs(texts)).collect()}
+    assert got == {i: [] for i in range(10)} | {10: [("phone", 7, 12)]}
+
+
 def test_empty_tables(spark, make_docs):
     docs = make_docs(["x"]).filter("false")
     benchmark = docs.selectExpr("doc_id item_id", "text")
