@@ -21,7 +21,8 @@ def approx_distinct_values(variables: DataFrame, log_entries: int = 13) -> DataF
     """
     # Distinct counts do not change with repeated rows, so copies are not removed first.
     v = variables.select("org", "value").filter(F.col("value").isNotNull())
-    sketch = F.theta_sketch_agg("value", log_entries)
+    # Sketches skip empty strings; with a sign before it, an empty value counts like any other.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), "value"), log_entries)
     return v.groupBy("org").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("distinct_values"))
 
 
