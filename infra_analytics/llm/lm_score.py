@@ -122,5 +122,5 @@ def score(docs: DataFrame, order: int = 2) -> DataFrame:
 
 
 def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's score under the bigrams of all others."""
-    return score(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Every document's score under the trigrams of all others."""
+    return score(spark.read.parquet(f"{tables_dir}/documents.parquet"), order=3)

@@ -170,6 +170,12 @@ def test_lm_scores(make_docs, odd_texts):
         assert r.n_words == len(t) and math.isclose(r.log_score, total, rel_tol=1e-4, abs_tol=1e-6)
 
 
+def test_corpus_scores_use_two_words_of_history(spark, make_docs, tmp_path):
+    make_docs(["a b c", "a b c", "x b d", "x b d", "a b d"]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: math.exp(r.log_score) for r in lm_score.corpus_scores(spark, str(tmp_path)).collect()}
+    assert got == pytest.approx({0: 1 / 12, 1: 1 / 12, 2: 1 / 12, 3: 1 / 12, 4: 2 / 12 * 0.4 * 2 / 4})
+
+
 def test_language_on_held_out_documents(spark, data_root):
     rows = language_id.language_predictions(spark, f"{data_root}/sf0.01").filter("held_out").join(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id").collect()
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.95 * len(rows) > 0
