@@ -119,7 +119,20 @@ def _blocks(passages: list[tuple[int, bytes]]) -> Iterator[list[int]]:
 
 
 def repeated_starts(passages: list[tuple[int, bytes]], size: int) -> list[np.ndarray]:
-    """For each of the distinct (anchor, passage), in order of anchors, where repeated strings begin."""
+    """For each of the distinct (anchor, passage), in order of anchors, where repeated strings begin.
+
+    Passages too long for one suffix array are cut into pieces that overlap by ``size`` - 1 bytes, so
+    that every string of ``size`` bytes begins in one piece.
+    """
+    step = MAX_BLOCK - size
+    cuts = [range(0, len(p) - size + 1, step) for _, p in passages]
+    pieces = [(anchor, p[i:i + step + size - 1]) for (anchor, p), cut in zip(passages, cuts, strict=True) for i in cut]
+    found = iter(_repeated_in_pieces(pieces, size))
+    return [np.concatenate([next(found) for _ in cut]) for cut in cuts]
+
+
+def _repeated_in_pieces(passages: list[tuple[int, bytes]], size: int) -> list[np.ndarray]:
+    """The same for passages that each fit a suffix array; equal ones may occur."""
     found = [np.zeros(len(p) - size + 1, bool) for _, p in passages]
     earlier: list[tuple[int, np.ndarray, np.ndarray, list[int], np.ndarray]] = []
     for block in _blocks(passages):

@@ -64,6 +64,19 @@ def test_passages_of_one_anchor_in_several_blocks(monkeypatch):
     assert whole[0].sum() == 51 and not whole[-1].any()
 
 
+def test_passages_longer_than_a_block(monkeypatch):
+    random = np.random.default_rng(6)
+    shared, *others = (random.integers(97, 123, n, dtype=np.uint8).tobytes() for n in (450, 2000, 900))
+    passages = [(1, b"one repeated line\n" * 200), (2, others[0] + shared + others[1] + shared)]
+    whole = suffix_dedup.repeated_starts(passages, 400)
+    sizes = []
+    monkeypatch.setattr(suffix_dedup, "MAX_BLOCK", 1100)
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda data, depth: sizes.append(len(data)) or suffix_array.suffix_array(data, depth))
+    for a, b in zip(whole, suffix_dedup.repeated_starts(passages, 400), strict=True):
+        assert a.tolist() == b.tolist()
+    assert max(sizes) <= 1100 and whole[0].all() and whole[1].sum() == 2 * 51
+
+
 @pytest.mark.parametrize("letters", [1, 2, 5])
 def test_suffix_array(letters):
     data = np.random.default_rng(letters).integers(97, 97 + letters, 500, dtype=np.uint8)
