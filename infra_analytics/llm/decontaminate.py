@@ -4,7 +4,7 @@ Texts are compared as words without case and ASCII punctuation. A window of as m
 has, anywhere in a document, gets a SimHash over its five-word shingles. Item fingerprints are indexed
 by blocks: two fingerprints within RADIUS bits differ in at most RADIUS // BLOCKS bits of some block, so
 looking up those changes of each block finds them all. The weighted Jaccard similarity of the shingles
-then decides. Only windows around a shingle that an item also has are fingerprinted: any other window
+then decides. A document shorter than the item is one window. Only windows around a shingle that an item also has are fingerprinted: any other window
 has similarity zero.
 """
 
@@ -93,21 +93,22 @@ def _matches(hashes: np.ndarray, hits: np.ndarray, size: int, index: ItemIndex,
     for hit in hits.tolist():
         for i in index.having[int(hashes[hit])]:
             n = index.items[i][2].total()
-            windows.setdefault(n, set()).update(range(max(0, hit - n + 1), min(hit, len(hashes) - n) + 1))
-    # A text cut short at either end still fills most of a window.
+            windows.setdefault(n, set()).update(range(max(0, hit - n + 1), max(0, min(hit, len(hashes) - n)) + 1))
+    # An item cut short at either end still fills most of a window, or of a whole short document.
     best: dict[int, tuple[float, int, int]] = {}
     for n, starts in windows.items():
-        if not starts:
+        width = min(n, len(hashes))
+        if width / n < least:  # no window can be more similar than that
             continue
         places = np.array(sorted(starts))
         low = places[0]
-        prints = _simhashes(hashes[low:places[-1] + n], places - low, n)
+        prints = _simhashes(hashes[low:places[-1] + width], places - low, width)
         for start, fingerprint in zip(places.tolist(), prints, strict=True):
             for i in index.near(fingerprint):
                 if index.items[i][2].total() == n and min(SHINGLE, index.items[i][1]) == size:
-                    alike = _similarity(index.items[i][2], Counter(hashes[start:start + n].tolist()))
+                    alike = _similarity(index.items[i][2], Counter(hashes[start:start + width].tolist()))
                     if alike >= least and alike > best.get(i, (0.0,))[0]:
-                        best[i] = (alike, start, n)
+                        best[i] = (alike, start, width)
     for i, found in best.items():
         yield i, *found
 

@@ -149,6 +149,13 @@ def test_decontamination(spark, make_docs):
     assert {(r.doc_id, r.item_id, r.first_word) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(0, 7, 3), (1, 7, 0)}
 
 
+def test_documents_shorter_than_an_item(spark, make_docs):
+    words = [f"item{i}" for i in range(38)]
+    docs = make_docs([" ".join(words[:36]), " ".join(words[2:]), " ".join(words[:20])])
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    assert {(r.doc_id, r.first_word, r.n_words, round(r.similarity, 2)) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(0, 0, 36, 0.94), (1, 0, 36, 0.94)}
+
+
 def test_packing_is_an_exact_cut(make_docs, odd_texts):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
