@@ -29,9 +29,10 @@ def learn_dictionaries(docs: DataFrame, label_col: str = "lang", text_col: str =
 
     ``sample_docs`` documents a language at most, chosen by a hash of their text, give the first
     ``sample_chars`` characters each: a dictionary stays near a hundred kilobytes for any corpus.
+    Documents that begin alike count once, so copies can't fill the sample.
     """
     known = docs.select(F.col(label_col).cast("string").alias("label"), F.substring(text_col, 1, sample_chars).alias("text"))
-    known = known.filter(F.col("label").isNotNull() & (F.length("text") > 0))
+    known = known.filter(F.col("label").isNotNull() & (F.length("text") > 0)).distinct()
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
     chosen: dict[str, list[str]] = {}
     for label, body in known.withColumn("rank", rank).filter(F.col("rank") <= sample_docs).orderBy("label", "rank").select("label", "text").collect():

@@ -201,6 +201,11 @@ def test_language_on_held_out_documents(spark, data_root):
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.95 * len(rows) > 0
 
 
+def test_copies_fill_no_more_than_one_place_of_a_dictionary(make_docs):
+    docs = make_docs([f"made-up text {i % 5}" for i in range(40)])
+    assert len(set(language_id.learn_dictionaries(docs, sample_docs=3)["xx"].split(b"\n"))) == 3
+
+
 def test_language_of_odd_texts(make_docs, odd_texts):
     got = {r.doc_id: r.lang_pred for r in language_id.predict(make_docs(odd_texts), {"a": b"word other line", "b": b"zzz"}).collect()}
     assert len(got) == len(odd_texts) and {d for d, x in got.items() if x == "und"} == {0, 1, 2, 12}
