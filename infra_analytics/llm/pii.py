@@ -2,7 +2,9 @@
 
 Seeds are e-mail addresses, IPv4 addresses, payment card numbers and telephone numbers in their strict
 forms. Every other token that looks like an identifier is a candidate. The word before an identifier
-and its shape form a lexical pattern. Patterns and instances make a bipartite graph that is scored in
+is a lexical pattern, and so are the word after it, and the word before it with its exact shape. The
+first two lead to identifiers in forms that no seed has; a coarse look only rules out what can't be one.
+Patterns and instances make a bipartite graph that is scored in
 turns: a pattern is worth the mean score of its instances, an instance the mean of its other patterns,
 so that no pattern proves itself. What a kind's own check refutes, such as a number that fails the card
 checksum, scores zero for that kind.
@@ -27,20 +29,22 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATE = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9@]*+[0-9@])[^\x20\x09-\x0D]++"
+NEXT_WORD = r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]*+)"
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-SPAN = "array<struct<start:int,end:int,hit:string,before:string>>"
+SPAN = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Every match with its place in code points and the word before it."""
+    """Every match with its place in code points and the words before and after it."""
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    pairs = F.zip_with(pairs, F.slice(gaps, 2, F.size(hits)), lambda x, rest: F.struct(x.gap.alias("gap"), x.hit.alias("hit"), F.regexp_extract(rest, NEXT_WORD, 1).alias("next")))
 
     def add(state: Column, x: Column) -> Column:
         start = state.at + F.length(x.gap)
         end = start + F.length(x.hit)
         word = F.lower(F.substring_index(F.rtrim(F.translate(x.gap, "\t\n\x0b\f\r", "     ")), " ", -1))
-        span = F.struct(start.alias("start"), end.alias("end"), x.hit.alias("hit"), word.alias("before"))
+        span = F.struct(start.alias("start"), end.alias("end"), x.hit.alias("hit"), word.alias("before"), F.lower(x.next).alias("after"))
         return F.struct(end.alias("at"), F.concat(state.out, F.array(span)).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
@@ -59,6 +63,14 @@ VALID = {
     "phone": lambda x: F.length(_digits(x.hit)).between(9, 15),
 }
 
+#: What a token must look like at least to be of a kind because of the words around it.
+PLAUSIBLE = {
+    "email": lambda hit: hit.rlike("[^@]@[^@]"),
+    "ip": lambda hit: hit.rlike("^[^0-9A-Za-z:]*[0-9A-Fa-f]*:[0-9A-Fa-f]*:[0-9A-Fa-f:.]*[^0-9A-Za-z]*$"),
+    "card": lambda hit: VALID["card"](F.struct(hit.alias("hit"))),
+    "phone": lambda hit: ~hit.rlike("[A-Za-z@]") & F.length(_digits(hit)).between(7, 15),
+}
+
 
 def find_seeds(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, email, ip, card, phone, tokens): spans of each kind, and of all tokens with a digit or @."""
@@ -78,11 +90,16 @@ def _shape(hit: Column) -> Column:
     return F.concat_ws(":", signs, F.length(F.regexp_replace(hit, "[^0-9]", "")).cast("string"))
 
 
-def _refuted(instance: Column, kind: Column) -> Column:
-    """Whether a token holds the kind's strict pattern but fails its check."""
+def _refuted(instance: Column, kind: Column, side: Column) -> Column:
+    """Whether a token holds the kind's strict pattern but fails its check, or can't be of the kind.
+
+    Beside a word alone, a card number is judged by all its digits, whatever stands between them.
+    """
     def fails(k: str) -> Column:
         hit = F.regexp_extract(instance, KINDS[k], 0)
-        return (hit != "") & ~VALID[k](F.struct(hit.alias("hit")))
+        strict = (hit != "") & ~VALID[k](F.struct(hit.alias("hit")))
+        coarse = ~PLAUSIBLE[k](instance)
+        return F.when(side == "shape", strict).otherwise(coarse if k == "card" else coarse | strict)
 
     return F.coalesce(*(F.when(kind == k, fails(k)) for k in KINDS))
 
@@ -100,17 +117,23 @@ def discover(seeds: DataFrame, rounds: int = 3, least_worth: float = 0.8, least_
     A pattern counts only with ``least_seeds`` distinct seeds of its kind.
     """
     def named(kind: str) -> Column:
-        return F.transform(kind, lambda x: F.named_struct(F.lit("kind"), F.lit(kind), F.lit("start"), x.start, F.lit("end"), x.end))
+        return F.transform(kind, lambda x: F.named_struct(F.lit("kind"), F.lit(kind), F.lit("start"), x.start, F.lit("end"), x.end, F.lit("hit"), x.hit))
+
+    def pattern(side: str, word: str, shape: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), F.col(word).alias("word"), shape.alias("shape"))
 
     known = F.array(*map(named, KINDS))
     spans = seeds.filter(F.size("tokens") > 0).select("doc_id", F.flatten(known).alias("known"), F.explode("tokens").alias("t"))
     over = F.filter("known", lambda x: (x.start < F.col("t.end")) & (x.end > F.col("t.start")))
-    tokens = spans.select("doc_id", "t.start", "t.end", F.col("t.hit").alias("instance"), F.struct(F.col("t.before").alias("word"), _shape(F.col("t.hit")).alias("shape")).alias("pattern"),
-                          F.get(over, F.lit(0))["kind"].alias("seed")).checkpoint()
+    patterns = F.array(pattern("shape", "t.before", _shape(F.col("t.hit"))), pattern("before", "t.before", F.lit("")), pattern("after", "t.after", F.lit("")))
+    around = spans.select("doc_id", "t", F.get(over, F.lit(0)).alias("seed"), F.explode(F.filter(patterns, lambda p: (p.side == "shape") | (p.word != ""))).alias("pattern"))
+    # A seed of several tokens is one instance for the words around it.
+    instance = F.when(F.col("pattern.side") == "shape", F.col("t.hit")).otherwise(F.coalesce("seed.hit", "t.hit"))
+    tokens = around.select("doc_id", "t.start", "t.end", instance.alias("instance"), "pattern", F.col("seed.kind").alias("seed")).checkpoint()
     kinds = F.explode(F.array(*(F.lit(k) for k in KINDS))).alias("kind")
     graph = tokens.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")).select("*", kinds)
     seeded = F.coalesce(F.col("seed") == F.col("kind"), F.lit(False)).alias("seeded")
-    graph = graph.select("pattern", "instance", "kind", seeded, _refuted(F.col("instance"), F.col("kind")).alias("refuted"))
+    graph = graph.select("pattern", "instance", "kind", seeded, _refuted(F.col("instance"), F.col("kind"), F.col("pattern.side")).alias("refuted"))
     score = graph.withColumn("score", F.col("seeded").cast("double")).checkpoint()
     for _ in range(rounds):
         rated = score.drop("score").join(_worth(score, least_seeds), ["pattern", "kind"], "left")
@@ -119,9 +142,9 @@ def discover(seeds: DataFrame, rounds: int = 3, least_worth: float = 0.8, least_
         value = F.when(F.col("seeded"), 1.0).when(F.col("refuted"), 0.0).otherwise(F.coalesce(others, F.lit(0.0)))
         score = rated.join(total, ["instance", "kind"]).select("pattern", "instance", "kind", "seeded", "refuted", value.alias("score")).checkpoint()
     strong = (_worth(score, least_seeds).filter(F.col("worth") >= least_worth)
-              .groupBy("pattern").agg(F.max_by("kind", F.struct("worth", "kind")).alias("kind")))
-    found = tokens.filter(F.col("seed").isNull()).join(strong, "pattern").filter(~_refuted(F.col("instance"), F.col("kind")))
-    return found.select("doc_id", "kind", "start", "end")
+              .groupBy("pattern").agg(F.max(F.struct("worth", "kind")).alias("best")).select("pattern", "best.*"))
+    found = tokens.filter(F.col("seed").isNull()).join(strong, "pattern").filter(~_refuted(F.col("instance"), F.col("kind"), F.col("pattern.side")))
+    return found.groupBy("doc_id", "start", "end").agg(F.max_by("kind", F.struct("worth", "kind")).alias("kind")).select("doc_id", "kind", "start", "end")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -249,6 +249,14 @@ def test_contexts_reveal_identifiers_but_no_refuted_ones(make_docs):
     assert got == {i: [] for i in range(10)} | {10: [("phone", 7, 12)]}
 
 
+def test_contexts_reveal_other_forms(make_docs):
+    # All addresses and numbers are made up for the test.
+    texts = [f"mail user{i}@example.org today, tel +49 30 12345{i:02d} now" for i in range(12)]
+    texts += ["mail jo@host soon", "tel 030-1234567 again", "tel 12 times"]
+    got = {r.doc_id: [tuple(x) for x in r.found] for r in pii.find_personal_data(make_docs(texts)).collect() if r.found}
+    assert got == {12: [("email", 5, 12)], 13: [("phone", 4, 15)]}
+
+
 def test_empty_tables(spark, make_docs):
     docs = make_docs(["x"]).filter("false")
     benchmark = docs.selectExpr("doc_id item_id", "text")
