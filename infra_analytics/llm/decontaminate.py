@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from infra_analytics.llm import text
 
 SHINGLE = 5
-RADIUS = 15
+RADIUS = 19
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 ITEMS_AT_ONCE = 20_000

@@ -156,6 +156,16 @@ def test_documents_shorter_than_an_item(spark, make_docs):
     assert {(r.doc_id, r.first_word, r.n_words, round(r.similarity, 2)) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(0, 0, 36, 0.94), (1, 0, 36, 0.94)}
 
 
+def test_fingerprints_find_nearly_all_similar_windows():
+    # Windows of 54 shingles that share 48 with an item: similarity 0.8.
+    pairs = np.random.default_rng(1).integers(0, 2**64, (2, 5000, 54), dtype=np.uint64)
+    pairs[1, :, :48] = pairs[0, :, :48]
+    item, window = (decontaminate._simhashes(x.ravel(), np.arange(5000) * 54, 54) for x in pairs)
+    assert (np.bitwise_count(item ^ window) <= decontaminate.RADIUS).mean() > 0.998
+    index = decontaminate.ItemIndex([(1, "one two three four five six seven")])
+    assert index.near(index.prints[0] ^ np.uint64(0x000F_001F_001F_001F)) == {0}
+
+
 def test_packing_is_an_exact_cut(make_docs, odd_texts):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
