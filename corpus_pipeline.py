@@ -15,6 +15,13 @@ from infra_analytics.llm import decontaminate, line_dedup, packing, quality_rule
 from infra_analytics.session import scratch_path
 
 
+def with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(key, row): every document with a key of its own, stored so that each read gives the same keys."""
+    path = scratch_path(spark, "corpus", "keyed")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
     return quality_rules.judge(docs).filter("kept").select("row.*")
@@ -28,17 +35,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least doc_id of each near-duplicate group; rows without one all stay."""
-    groups = simhash_dedup.near_duplicate_groups(docs)
-    chosen = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    unnamed = docs.filter(F.col("doc_id").isNull())
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(unnamed)
+    """The document with the least doc_id of each near-duplicate group; rows without one come last."""
+    keyed = with_keys(spark, docs)
+    groups = simhash_dedup.near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    named = groups.select(F.col("doc_id").alias("key"), "component_id").join(keyed.select("key", "row.doc_id"), "key")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("key"))
+    chosen = named.groupBy("component_id").agg(F.min_by("key", order).alias("key")).select("key")
+    return keyed.join(chosen, "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(spark, docs)
+    leaks = decontaminate.find_leaks(keyed.select(F.col("key").alias("doc_id"), "row.text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -277,6 +277,16 @@ def test_empty_tables(spark, make_docs):
         assert out.collect() == []
 
 
+def test_pipeline_stages_tell_rows_apart_without_ids(spark, make_docs, tmp_path):
+    a, b, c, item = (" ".join(f"{x}{i}" for i in range(60)) for x in ("a", "b", "c", "item"))
+    docs = make_docs([(1, a), (1, b), (None, a), (None, c), (None, c), (2, item), (2, "x " + a)]).select("doc_id", "text", "n_chars")
+    one_each = corpus_pipeline.keep_one_of_each_group(spark, docs.filter("doc_id is null or doc_id = 1"), str(tmp_path))
+    assert sorted((r.text, r.doc_id) for r in one_each.collect()) == [(a, 1), (b, 1), (c, None)]
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs.unionByName(make_docs([(None, item)]).select(docs.columns)), str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted([a, b, a, c, c, "x " + a]) and clean.columns == docs.columns
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     out = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
