@@ -93,3 +93,8 @@ def secret_like(name: Column, patterns: list[str] | None = None) -> Column:
 def state_key(workspace_name: Column) -> Column:
     """Remote state object key of a workspace: ``workspaces/<name>/terraform.tfstate``."""
     return F.concat(F.lit("workspaces/"), workspace_name, F.lit("/terraform.tfstate"))
+
+
+def is_json_object(body: Column) -> Column:
+    """True when a text is a JSON object; false for any other JSON, a broken text and null."""
+    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(body).isNotNull(), F.lit(False))

@@ -51,11 +51,16 @@ def score_variables(model: PipelineModel, variables: DataFrame) -> DataFrame:
 
 
 def sensitive_key_classifier(variables: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Score every unflagged variable: (var_id, org, workspace_id, key, score, likely_secret)."""
+    """Score every unflagged variable: (var_id, org, workspace_id, key, score, likely_secret).
+
+    Each half of the variables is scored by a model fitted on the other half, so no variable's own
+    flag speaks for it.
+    """
     # Only the columns the model and the output use; wide values are never read.
     v = distinct_variables(variables, ["org", "workspace_id", "key", "description", "sensitive"])
-    model = fit_secret_classifier(v)
+    half = F.pmod(F.xxhash64("var_id"), F.lit(2))
     unflagged = v.filter(~F.coalesce(F.col("sensitive"), F.lit(False)))
-    scored = score_variables(model, unflagged)
+    first, second = (score_variables(fit_secret_classifier(v.filter(half != part)), unflagged.filter(half == part)) for part in (0, 1))
+    scored = first.unionByName(second)
     return scored.select("var_id", "org", "workspace_id", "key", "score",
                          (F.col("score") >= threshold).alias("likely_secret"))

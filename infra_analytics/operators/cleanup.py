@@ -8,6 +8,8 @@ global sort is needed. Nothing is deleted: the plan is a table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +85,27 @@ def match_policies(policies: DataFrame, prefix: str = DEFAULT_POLICY_PREFIX, sco
     return p.dropDuplicates(["policy_arn"]).select("account_id", "policy_arn", "policy_name", "path")
 
 
+def prefix_preview(rules: DataFrame, regions: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+    """What each rule prefix would delete per account, before one of them is chosen.
+
+    Rules match as in :func:`match_rules`. All prefixes are tried on a rule in one pass; a rule counts
+    under each that it matches. ``beyond_default`` counts rules that the usual prefix would leave alone.
+    """
+    if not prefixes:
+        raise ValueError("at least one rule prefix is needed")
+    wanted = F.array(*[F.lit(_require(p, "rule prefix")) for p in dict.fromkeys(prefixes)])
+    matching = F.filter(wanted, lambda p: F.col("rule_name").startswith(p))
+    keys = ["account_id", "region", "rule_name"]
+    matched = (rules.select(*keys, "state", "target_ids", matching.alias("prefixes")).filter(F.size("prefixes") > 0)
+               .join(regions.select("account_id", "region").distinct(), ["account_id", "region"], "left_semi").dropDuplicates(keys))
+    targets = F.size(F.array_distinct(F.filter(F.coalesce("target_ids", _empty()), lambda t: t.isNotNull())))
+    return (matched.select("account_id", "rule_name", "state", targets.alias("targets"), F.explode("prefixes").alias("prefix"))
+            .groupBy("prefix", "account_id").agg(
+                F.count(F.lit(1)).alias("rules"), F.count_if(F.col("state") == "ENABLED").alias("enabled"),
+                F.sum("targets").alias("targets"),
+                F.count_if(~F.col("rule_name").startswith(DEFAULT_RULE_PREFIX)).alias("beyond_default")))
+
+
 # ---------------------------------------------------------------- attachment edges
 
 def role_side_edges(roles: DataFrame) -> DataFrame:
@@ -291,9 +314,10 @@ def account_cleanup_ranking(plan: DataFrame) -> DataFrame:
 def rule_target_fanout_top(matched_rules: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
     """Per account, the ``k`` matched rules with the most distinct targets."""
     keys = ["account_id", "region", "rule_name"]
-    n = (rules.select(*keys, F.explode_outer("target_ids").alias("t"))
+    m = matched_rules.select(*keys)
+    n = (rules.select(*keys, "target_ids").join(m, keys, "left_semi").select(*keys, F.explode("target_ids").alias("t"))
          .groupBy(*keys).agg(F.count_distinct("t").alias("n_targets")))
-    m = matched_rules.select(*keys).join(n, keys, "left").withColumn(
+    m = m.join(n, keys, "left").withColumn(
         "n_targets", F.coalesce("n_targets", F.lit(0).cast("bigint")))
     w = Window.partitionBy("account_id").orderBy(F.col("n_targets").desc(), "rule_name", "region")
     return (m.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

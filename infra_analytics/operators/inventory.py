@@ -65,6 +65,16 @@ def variable_lists(variables: DataFrame, fields: list[str] | None = None) -> Dat
     return grouped.select(*cols)
 
 
+def with_variable_counts(workspaces: DataFrame, variables: DataFrame) -> DataFrame:
+    """Add ``variable_count`` and ``sensitive_count``, 0 for a workspace without variables."""
+    counts = distinct_variables(variables, ["org", "workspace_id", "sensitive"]).groupBy(F.col("org").alias("_v_org"), "workspace_id").agg(
+        F.count(F.lit(1)).alias("variable_count"), F.count_if("sensitive").alias("sensitive_count"))
+    zero = F.lit(0).cast("bigint")
+    return (workspaces.join(counts, (F.col("org") == F.col("_v_org")) & (F.col("id") == F.col("workspace_id")), "left")
+            .withColumn("variable_count", F.coalesce("variable_count", zero))
+            .withColumn("sensitive_count", F.coalesce("sensitive_count", zero)).drop("_v_org", "workspace_id"))
+
+
 def _with_variable_lists(workspaces: DataFrame, variables: DataFrame,
                          fields: list[str] | None = None) -> DataFrame:
     lists = variable_lists(variables, fields).withColumnRenamed("org", "_v_org")
@@ -199,8 +209,9 @@ def shared_plain_values(variables: DataFrame, min_workspaces: int = 2) -> DataFr
     A value copied across workspaces and organisations is often a credential
     pasted in plain text. Values are compared exactly; empty and blank values
     and variables marked sensitive are skipped (null ``sensitive`` counts as
-    not marked). Values are never returned: each is identified by its SHA-256,
-    which is also the grouping key, so long values do not widen the shuffle.
+    not marked). Neither values nor their hashes are returned, since short values
+    could be guessed from a hash: a group is named by its least ``var_id``. The SHA-256
+    only groups the rows, so long values do not widen the shuffle.
     The distinct counts aggregate partially per (value, workspace) before the
     value-keyed exchange, so a value used everywhere does not load one task.
     """
@@ -208,10 +219,9 @@ def shared_plain_values(variables: DataFrame, min_workspaces: int = 2) -> DataFr
             & (F.trim(F.col("value")) != ""))
     plain = distinct_variables(variables.select("var_id", "org", "workspace_id", "key", "sensitive", "value")
                                .filter(keep))
-    keyed = plain.select(F.sha2(F.col("value"), 256).alias("value_sha256"), "org",
-                         F.concat_ws("/", "org", "workspace_id").alias("_ws"), "key")
+    keyed = plain.select(F.sha2(F.col("value"), 256).alias("value_sha256"), "org", "workspace_id", "key", "var_id")
     out = keyed.groupBy("value_sha256").agg(
-        F.count_distinct("_ws").alias("workspaces"), F.count_distinct("org").alias("orgs"),
+        F.min("var_id").alias("first_var_id"), F.count_distinct("org", "workspace_id").alias("workspaces"), F.count_distinct("org").alias("orgs"),
         F.count_distinct("key").alias("keys"), F.count(F.lit(1)).alias("variables"),
         F.min("key").alias("first_key"))
-    return out.filter(F.col("workspaces") >= min_workspaces)
+    return out.filter(F.col("workspaces") >= min_workspaces).drop("value_sha256")

@@ -15,7 +15,7 @@ from infra_analytics.functions.columns import (
     cap_version, classify_vcs_host, state_key, version_status,
 )
 from infra_analytics.operators.inventory import (
-    DEFAULT_PROJECT_TARGET, _with_variable_lists, attach_projects, secret_like_unflagged,
+    DEFAULT_PROJECT_TARGET, attach_projects, secret_like_unflagged, with_variable_counts,
 )
 from infra_analytics.operators.snapshots import (
     current_projects, current_workspaces, distinct_variables,
@@ -150,7 +150,7 @@ def migration_plan(workspaces: DataFrame, projects: DataFrame, variables: DataFr
                    vcs_integration_id: str | None = None) -> DataFrame:
     """Per-workspace migration plan with variable counts; variable values never appear."""
     plan = target_workspaces(workspaces, projects, vcs_integration_id)
-    plan = _with_variable_lists(plan, variables, fields=[])
+    plan = with_variable_counts(plan, variables)
     return plan.select(
         "org", F.col("id").alias("workspace_id"), "name", "target_project", "status", "vcs_type",
         "repository", "default_branch", "working_directory", "target_version", "version_status",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,11 @@ from infra_analytics.operators import migration as M
 from infra_analytics.operators import states as S
 from infra_analytics.operators import variables as V
 from infra_analytics.operators.inventory import DEFAULT_PROJECT_TARGET
+from infra_analytics.operators.rule_checks import verify_deletions
 from infra_analytics.operators.snapshots import latest_by
 from infra_analytics.sources import api_pages as A
+from infra_analytics.sources.files import write_each
+from infra_analytics.sources.refetch import refetch_worklist
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -44,15 +48,16 @@ def inventory_scan_job(responses: DataFrame, out_dir: str) -> DataFrame:
     variable page was rejected is kept.
     """
     kinds = ["projects", "workspaces", "variables"]
-    pages = A.winning_responses(responses, kinds)
-    pages = _write(pages, os.path.join(out_dir, "_winning_pages"))
+    # Kept only until the tables are written: raw bodies hold variable values.
+    pages = A.picked_responses(responses, kinds).persist(StorageLevel.DISK_ONLY)
     projects = _write(A.scan_projects(pages), os.path.join(out_dir, "projects"))
     workspaces = _write(A.scan_workspaces(pages), os.path.join(out_dir, "workspaces"))
-    variables = (A.scan_variables(pages)
+    variables = (A.scan_variables(pages, accepted_only=True)
                  .repartition("org", "workspace_id")
                  .sortWithinPartitions("org", "workspace_id", "page_no", "pos"))
     variables = _write(variables, os.path.join(out_dir, "variables"))
     _write(A.scan_rejects(pages), os.path.join(out_dir, "rejects"))
+    pages.unpersist()
 
     cur_ws = latest_by(workspaces, ["org", "id"], [F.col("page_no").desc(), F.col("pos").desc()])
     cur_prj = latest_by(projects, ["org", "id"], [F.col("page_no").desc(), F.col("pos").desc()]) \
@@ -105,18 +110,56 @@ def variable_resolution_job(files: DataFrame, bindings: DataFrame, out_dir: str,
 
 def state_redaction_job(states: DataFrame, workspaces: DataFrame, out_dir: str,
                         patterns: list[str] | None = None) -> DataFrame:
-    """Write masked leaves of each current workspace's latest state and a report of unparsable ones.
+    """Write masked leaves of each current workspace's latest state and a report of unreadable ones.
 
-    Only the mask ``***`` is written for values under secret-like names.
+    Only the mask ``***`` is written for values under secret-like names. The report tells bodies that
+    aren't JSON (``invalid_json``) from valid ones beyond Spark's size limit for a parsed document (``too_large``).
     """
     leaves = S.latest_state_leaves(states, workspaces, patterns).select(
         "org", "workspace_id", "state_version_id", "path", "value", "redacted")
     written = _write(leaves, os.path.join(out_dir, "leaves"))
-    _write(written.filter(F.col("path").isNull()).select("org", "workspace_id", "state_version_id"),
-           os.path.join(out_dir, "unparsable"))
+    # A document that is one plain value has a leaf without a path; only an unreadable one has no value.
+    unreadable = written.filter(F.col("path").isNull() & F.col("value").isNull()).select("org", "workspace_id", "state_version_id")
+    bodies = states.select("state_version_id", S.unreadable_reason(F.col("body")).alias("reason")).dropDuplicates(["state_version_id"])
+    _write(unreadable.join(bodies, "state_version_id"), os.path.join(out_dir, "unparsable"))
     return written
 
 
+def state_handover_job(states: DataFrame, workspaces: DataFrame, out_dir: str) -> DataFrame:
+    """Move each workspace's latest state to its key in the new backend; return what became of each.
+
+    States are written unmasked and byte for byte below ``out_dir/states`` and read back. ``moved``
+    means that the backend now holds exactly the source's bytes; ``not_written`` that the file could
+    not be written, or that a different state lies there already, which is left alone. One failure
+    stops no other workspace. The tally of moved and failed workspaces goes to ``tally``.
+    """
+    plan = S.handover_plan(states, workspaces).withColumn("digest", F.sha2("body", 256))
+    stored = write_each(plan, os.path.join(out_dir, "states"), "state_key", "body")
+    status = (F.when(F.col("status") != "ready", F.col("status"))
+              .when(F.sha2("body", 256) == F.col("digest"), "moved").otherwise("not_written"))
+    report = _write(stored.withColumn("status", status).select(
+        "org", "workspace_id", "state_version_id", "serial", "state_key",
+        F.when(F.col("status") == "moved", S.instance_count(F.try_parse_json(F.col("body").cast("string")))).alias("instances"),
+        "status"), os.path.join(out_dir, "report"))
+    _write(report.groupBy("org").agg(F.count_if(F.col("status") == "moved").alias("moved"),
+                                     F.count_if(F.col("status") != "moved").alias("failed")), os.path.join(out_dir, "tally"))
+    return report
+
+
+def cleanup_verification_job(outcomes: DataFrame, scans: DataFrame, out_dir: str,
+                             rule_prefix: str = C.DEFAULT_RULE_PREFIX) -> DataFrame:
+    """Check recorded rule deletions against later scans; write what a further cleanup must take to ``worklist``."""
+    checked = _write(verify_deletions(outcomes, scans, rule_prefix), os.path.join(out_dir, "checked"))
+    _write(checked.filter(F.col("status").isin("leftover", "returned")).select("account_id", "region", "rule_name", "status"),
+           os.path.join(out_dir, "worklist"))
+    return checked
+
+
+def refetch_worklist_job(responses: DataFrame, out_dir: str) -> DataFrame:
+    """Write and return the requests still to be made before a saved scan is complete."""
+    return _write(refetch_worklist(responses), os.path.join(out_dir, "worklist"))
+
+
 def run_inventory_scan(spark: SparkSession, responses_path: str, out_dir: str) -> DataFrame:
     """Convenience wrapper reading saved responses from a Parquet path."""
     from infra_analytics.sources.tables import SCHEMAS

@@ -8,11 +8,14 @@ for analysts; the heavier multi-table jobs that also write tables live in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from infra_analytics.operators import cleanup as C
 from infra_analytics.operators import inventory as I
 from infra_analytics.operators import migration as M
+from infra_analytics.operators import rule_checks as RC
 from infra_analytics.operators import states as S
 from infra_analytics.operators import variables as V
 from infra_analytics.session import apply_session_conf
@@ -333,6 +336,18 @@ def retry_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.retry_rates(_t(spark, tables_dir).cleanup_outcomes)
 
 
+def cleanup_prefix_preview(spark: SparkSession, tables_dir: str,
+                           prefixes: Sequence[str] = (C.DEFAULT_RULE_PREFIX, "nimbra-")) -> DataFrame:
+    """What each rule prefix would delete per account."""
+    t = _t(spark, tables_dir)
+    return C.prefix_preview(t.event_rules, t.cloud_regions, prefixes)
+
+
+def orphan_rule_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved targets of rules that the latest complete listing no longer holds."""
+    return RC.orphan_rule_targets(_t(spark, tables_dir).rule_scans)
+
+
 # ---------------------------------------------------------------- module variables
 
 def scan_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,6 +420,11 @@ def state_resource_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.state_resource_inventory(t.state_docs, t.tf_workspaces)
 
 
+def state_resource_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources that each state version added, removed or changed, without their values."""
+    return S.state_resource_changes(_t(spark, tables_dir).state_docs)
+
+
 def migration_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-workspace migration plan (target project, host, capped version, variable counts)."""
     t = _t(spark, tables_dir)
@@ -456,6 +476,26 @@ def state_redaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.state_redaction_job(t.state_docs, t.tf_workspaces, _out(spark, "state_redaction"))
 
 
+def state_handover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each workspace's latest state under its key in the new backend; return what became of each."""
+    from infra_analytics.plans import jobs
+    t = _t(spark, tables_dir)
+    return jobs.state_handover_job(t.state_docs, t.tf_workspaces, _out(spark, "state_handover"))
+
+
+def cleanup_verification_job(spark: SparkSession, tables_dir: str, rule_prefix: str = C.DEFAULT_RULE_PREFIX) -> DataFrame:
+    """Check recorded rule deletions against later scans and write the next worklist."""
+    from infra_analytics.plans import jobs
+    t = _t(spark, tables_dir)
+    return jobs.cleanup_verification_job(t.cleanup_outcomes, t.rule_scans, _out(spark, "cleanup_verification"), rule_prefix)
+
+
+def refetch_worklist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests still to be made before the saved scans are complete."""
+    from infra_analytics.plans import jobs
+    return jobs.refetch_worklist_job(_t(spark, tables_dir).api_responses, _out(spark, "refetch"))
+
+
 # ---------------------------------------------------------------- inventory documents
 
 def inventory_export(spark: SparkSession, tables_dir: str) -> DataFrame:

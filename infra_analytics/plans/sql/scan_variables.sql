@@ -6,4 +6,4 @@ SELECT scope_id AS org, parent AS workspace_id, page_no, CAST(pos AS INTEGER) AS
        json_extract_string(e, '$.attributes.description') AS description, json_extract_string(e, '$.attributes.category') AS category,
        CASE WHEN json_extract(e, '$.attributes.sensitive') IS NULL THEN false ELSE CAST(json_extract_string(e, '$.attributes.sensitive') AS BOOLEAN) END AS sensitive,
        CASE WHEN json_extract(e, '$.attributes.hcl') IS NULL THEN false ELSE CAST(json_extract_string(e, '$.attributes.hcl') AS BOOLEAN) END AS hcl
-FROM it WHERE json_extract_string(e, '$.id') IS NOT NULL
+FROM it

@@ -17,6 +17,9 @@ from infra_analytics.operators.snapshots import latest_by
 REQUEST_KEY = ["scope_id", "kind", "region", "parent", "page_no"]
 LISTING_KEY = ["scope_id", "kind", "region", "parent"]
 
+# Column that marks responses already picked.
+PICKED = "_picked"
+
 # Workspace engine version assumed when a listing omits it.
 DEFAULT_ENGINE_VERSION = "1.5.0"
 
@@ -29,12 +32,20 @@ def winning_responses(responses: DataFrame, kinds: list[str] | None = None) -> D
 
     Filtering on ``kind`` happens before the shuffle and reaches the Parquet scan.
     Copies of one response tie on every ordering column, so keeping one row per
-    request already drops them; bodies cross only this one shuffle.
+    request already drops them; bodies cross only this one shuffle. Pages from
+    :func:`picked_responses` have been through this and are only filtered.
     """
     r = responses if kinds is None else responses.filter(F.col("kind").isin(*kinds))
+    if PICKED in r.columns:
+        return r
     return latest_by(r, REQUEST_KEY, [F.col("fetched_at").desc(), F.col("response_id").desc()])
 
 
+def picked_responses(responses: DataFrame, kinds: list[str]) -> DataFrame:
+    """The winning responses, marked so that several scans can read them without picking again."""
+    return winning_responses(responses, kinds).withColumn(PICKED, F.lit(True))
+
+
 def _parsed(responses: DataFrame, kinds: list[str]) -> DataFrame:
     return winning_responses(responses, kinds).withColumn("_v", F.try_parse_json("body"))
 
@@ -105,15 +116,16 @@ def scan_workspaces(responses: DataFrame, with_fetch_time: bool = False) -> Data
     return it.select(*cols).filter(F.col("id").isNotNull() & F.col("name").isNotNull())
 
 
-def scan_variables(responses: DataFrame) -> DataFrame:
+def scan_variables(responses: DataFrame, accepted_only: bool = False) -> DataFrame:
     """Variable items of every saved page of each workspace, in listing order.
 
     ``sensitive`` and ``hcl`` are false when absent and null when explicitly null.
     Error pages and unparsable pages give no rows; the workspace's other pages count.
+    ``accepted_only`` leaves out items without an id, which :func:`scan_rejects` reports.
     """
     it = _data_items(responses, "variables")
     i = F.col("item")
-    return (it.filter(_get(i, "$.id").isNotNull())
+    return (it.filter(_get(i, "$.id").isNotNull() | F.lit(not accepted_only))
             .select(F.col("scope_id").alias("org"), F.col("parent").alias("workspace_id"), "page_no",
                     F.col("pos").cast("int").alias("pos"),
                     _get(i, "$.attributes.key").alias("key"),

@@ -11,12 +11,14 @@ what was exported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from infra_analytics.operators.inventory import attach_projects, attach_variables, classify_vcs
 from infra_analytics.operators.snapshots import current_projects, current_workspaces
+from infra_analytics.sources.files import read_each
 
 _S = T.StringType()
 VARIABLE_TYPE = T.ArrayType(T.StructType([
@@ -99,14 +101,35 @@ def load_inventory(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     return projects, workspaces
 
 
-def load_scan_document(spark: SparkSession, path: str, org: str) -> tuple[DataFrame, DataFrame]:
-    """Read an organisation's scan saved as one JSON value, as (projects, workspaces).
+def load_scan_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(projects, workspaces) of scans saved as one JSON object each; ``documents`` holds (org, path).
 
-    The document is ``{"projects": [...], "workspaces": [...]}`` and doesn't name
-    its organisation. Stored labels are returned as written. A missing path or a
-    file that isn't such a document is an error.
+    A document is ``{"projects": [...], "workspaces": [...]}`` and doesn't name its organisation. Stored
+    labels are returned as written, never recomputed; absent fields are null and an absent member has no
+    rows. A missing file, a text that is no JSON object and an id that occurs twice among a document's
+    workspaces are errors. A document is read in one piece, so it must be smaller than 2 GB; larger
+    organisations are exported as lines (:func:`export_inventory`).
     """
-    both = T.StructType([T.StructField("projects", T.ArrayType(PROJECT_TYPE)),
-                         T.StructField("workspaces", T.ArrayType(WORKSPACE_TYPE))])
-    doc = spark.read.schema(both).option("multiLine", True).option("mode", "FAILFAST").json(path)
-    return tuple(doc.select(F.explode(part).alias("x")).select(F.lit(org).alias("org"), "x.*") for part in both.names)
+    both = T.StructType([T.StructField("projects", T.ArrayType(PROJECT_TYPE)), T.StructField("workspaces", T.ArrayType(WORKSPACE_TYPE))])
+    text = F.decode("content", "UTF-8")
+    read = read_each(documents.select("org", "path"), "path").select(
+        "org", "path", F.when(text.rlike(r"^\s*\{"), F.from_json(text, both, {"mode": "FAILFAST"})).alias("document"), text.rlike(r"\}\s*\z").alias("closed"))
+    foreign = F.col("document").isNull() | ~F.col("closed")
+
+    def fail(what: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{what}: "), F.col("path")))
+
+    ids = F.filter(F.transform("document.workspaces", lambda w: w["id"]), lambda i: i.isNotNull())
+    workspaces = (F.when(foreign, fail("not an inventory document"))
+                  .when(F.size(F.array_distinct(ids)) < F.size(ids), fail("a workspace id occurs twice"))
+                  .otherwise(F.col("document.workspaces")))
+    projects = F.when(foreign, fail("not an inventory document")).otherwise(F.col("document.projects"))
+    return tuple(read.select("org", F.explode(part).alias("x")).select("org", "x.*") for part in (projects, workspaces))
+
+
+def load_scan_document(spark: SparkSession, path: str, org: str) -> tuple[DataFrame, DataFrame]:
+    """(projects, workspaces) of one organisation's scan document; see :func:`load_scan_documents`."""
+    store, place = fs.FileSystem.from_uri(path)
+    if store.get_file_info(place).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"inventory document not found: {path}")
+    return load_scan_documents(spark.createDataFrame([(org, path)], "org string, path string"))

@@ -78,6 +78,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("page_no", T.IntegerType()), T.StructField("fetched_at", _TS),
         T.StructField("body", _S),
     ]),
+    "rule_scans": T.StructType([
+        T.StructField("page_id", T.LongType()), T.StructField("account_id", _S),
+        T.StructField("region", _S), T.StructField("scan_no", T.IntegerType()),
+        T.StructField("kind", _S), T.StructField("rule_name", _S), T.StructField("token", _S),
+        T.StructField("fetched_at", _TS), T.StructField("body", _S),
+    ]),
 }
 
 

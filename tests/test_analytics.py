@@ -169,3 +169,12 @@ def test_scan_document_in_one_json_value_loads(spark, tmp_path):
     file.write_text("{ cut off")
     with pytest.raises(Exception, match="MALFORMED|Malformed"):
         load_scan_document(spark, str(file), "acme")[0].collect()
+    file.write_text('{"workspaces": [{"id": "w1"}, {"id": "w2"}, {"id": "w1"}]}')
+    with pytest.raises(Exception, match="occurs twice"):
+        load_scan_document(spark, str(file), "acme")[1].collect()
+    for text in ("", "[]", "{} {"):
+        file.write_text(text)
+        with pytest.raises(Exception, match="not an inventory document"):
+            load_scan_document(spark, str(file), "acme")[0].collect()
+    with pytest.raises(FileNotFoundError):
+        load_scan_document(spark, str(tmp_path / "absent.json"), "acme")
