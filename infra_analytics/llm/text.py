@@ -91,9 +91,9 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, family: in
     return out
 
 
-def find_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(begin, end, document) of every word; ``at`` holds the documents' bounds in ``data``."""
-    inside = ~SPACE[data]
+def find_words(data: np.ndarray, at: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(begin, end, document) of every word; ``at`` holds the documents' bounds in ``data``, ``gaps`` the bytes between words."""
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
