@@ -4,12 +4,13 @@ Texts are compared as words without case and ASCII punctuation. A window of as m
 has, anywhere in a document, gets a SimHash over its five-word shingles. Item fingerprints are indexed
 by blocks: two fingerprints within RADIUS bits differ in at most RADIUS // BLOCKS bits of some block, so
 looking up those changes of each block finds them all. The weighted Jaccard similarity of the shingles
-then decides. A document shorter than the item is one window. Only windows around a shingle that an item also has are fingerprinted: any other window
-has similarity zero.
+then decides. A document shorter than the item is one window. Only windows with enough shingles that some
+item holds are fingerprinted: no other window can be similar enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import combinations
@@ -26,6 +27,7 @@ RADIUS = 19
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 ITEMS_AT_ONCE = 20_000
+STRETCH = 4096
 FILTER_BITS = 22
 RESULT = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -64,51 +66,60 @@ class ItemIndex:
                 self.items.append((item_id, n, Counter(hashes.tolist()), _simhashes(hashes, np.zeros(1, int), len(hashes))[0]))
         self.sizes = sorted({min(SHINGLE, n) for _, n, _, _ in self.items})
         self.known = {size: np.unique(np.array([h for _, n, c, _ in self.items if min(SHINGLE, n) == size for h in c], np.uint64)) for size in self.sizes}
-        self.having: dict[int, list[int]] = {}
-        for i, (_, _, shingles, _) in enumerate(self.items):
-            for h in shingles:
-                self.having.setdefault(h, []).append(i)
+        self.totals = np.array([c.total() for _, _, c, _ in self.items], np.int64)
+        self.widths = np.array([min(SHINGLE, n) for _, n, _, _ in self.items], np.int64)
+        self.lengths = {size: np.unique(self.totals[self.widths == size]).tolist() for size in self.sizes}
         prints = np.array([p for _, _, _, p in self.items], np.uint64)
         self.blocks = [(np.argsort(_block(prints, i)), np.sort(_block(prints, i))) for i in range(BLOCKS)]
         self.prints = prints
 
-    def near(self, fingerprint: np.uint64) -> set[int]:
+    def near(self, fingerprint: np.uint64) -> np.ndarray:
         """Items within RADIUS bits."""
-        found = set()
+        found = []
         for i, (order, values) in enumerate(self.blocks):
             wanted = _block(fingerprint, i) ^ _CHANGES
-            a, b = np.searchsorted(values, wanted), np.searchsorted(values, wanted, "right")
-            for lo, hi in zip(a[a < b], b[a < b], strict=True):
-                found.update(order[lo:hi].tolist())
-        return {i for i in found if int(self.prints[i] ^ fingerprint).bit_count() <= RADIUS}
+            first, size = np.searchsorted(values, wanted), np.searchsorted(values, wanted, "right")
+            size -= first
+            found.append(order[np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)])
+        items = np.unique(np.concatenate(found))
+        return items[np.bitwise_count(self.prints[items] ^ fingerprint) <= RADIUS]
 
 
 def _similarity(a: Counter, b: Counter) -> float:
     return (a & b).total() / (a | b).total()
 
 
+def _windows(hashes: np.ndarray, held: np.ndarray, n: int, least: float) -> Iterator[tuple[int, int, np.uint64]]:
+    """(start, width, fingerprint) of the windows that can be as similar as ``least`` to an item of ``n`` shingles.
+
+    Such a window has enough shingles that items hold at all; ``held`` counts those before each place.
+    An item cut short at either end still fills most of a window, or of a whole short document.
+    """
+    width = min(n, len(hashes))
+    needed = math.ceil(least * (n + width) / (1 + least) - 1e-9)
+    if held[-1] < needed or width < needed:
+        return
+    places = np.flatnonzero(held[width:] - held[:len(held) - width] >= needed)
+    while len(places):
+        near, low = places[places < places[0] + STRETCH], int(places[0])
+        prints = _simhashes(hashes[low:near[-1] + width], near - low, width)
+        yield from zip(near.tolist(), [width] * len(near), prints, strict=True)
+        places = places[len(near):]
+
+
 def _matches(hashes: np.ndarray, hits: np.ndarray, size: int, index: ItemIndex, least: float) -> Iterator[tuple[int, float, int, int]]:
     """(item, similarity, start, shingles) of the best window of one document for each item."""
-    windows: dict[int, set[int]] = {}
-    for hit in hits.tolist():
-        for i in index.having[int(hashes[hit])]:
-            n = index.items[i][2].total()
-            windows.setdefault(n, set()).update(range(max(0, hit - n + 1), max(0, min(hit, len(hashes) - n)) + 1))
-    # An item cut short at either end still fills most of a window, or of a whole short document.
+    known = np.zeros(len(hashes) + 1, np.int64)
+    known[hits + 1] = 1
+    held = np.cumsum(known)
     best: dict[int, tuple[float, int, int]] = {}
-    for n, starts in windows.items():
-        width = min(n, len(hashes))
-        if width / n < least:  # no window can be more similar than that
-            continue
-        places = np.array(sorted(starts))
-        low = places[0]
-        prints = _simhashes(hashes[low:places[-1] + width], places - low, width)
-        for start, fingerprint in zip(places.tolist(), prints, strict=True):
-            for i in index.near(fingerprint):
-                if index.items[i][2].total() == n and min(SHINGLE, index.items[i][1]) == size:
-                    alike = _similarity(index.items[i][2], Counter(hashes[start:start + width].tolist()))
-                    if alike >= least and alike > best.get(i, (0.0,))[0]:
-                        best[i] = (alike, start, width)
+    for n in index.lengths[size]:
+        for start, width, fingerprint in _windows(hashes, held, n, least):
+            items = index.near(fingerprint)
+            for i in items[(index.totals[items] == n) & (index.widths[items] == size)].tolist():
+                alike = _similarity(index.items[i][2], Counter(hashes[start:start + width].tolist()))
+                if alike >= least and alike > best.get(i, (0.0,))[0]:
+                    best[i] = (alike, start, width)
     for i, found in best.items():
         yield i, *found
 
@@ -143,7 +154,8 @@ def _search(docs: DataFrame, index: ItemIndex, least: float) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, n_words): the best window of a document for each item.
 
-    Items go to every task in blocks of ITEMS_AT_ONCE, so a benchmark of any size is searched whole.
+    Items go to every task in blocks of ITEMS_AT_ONCE, so a benchmark of any size is searched whole. The
+    driver holds the indexes of all blocks, some kilobytes an item: benchmarks of up to a million items fit.
     Items shorter than five words are one shingle; null and blank items match nothing, and neither do
     null texts. Rows that repeat a doc_id or an item_id are compared each.
     """
