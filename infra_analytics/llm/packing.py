@@ -9,6 +9,7 @@ has ``sequence_length / UNIT`` entries for any corpus.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -31,10 +32,10 @@ MAX_PATTERNS = 5000
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, length: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, added: dict[str, int], length: int, with_ids: bool = False) -> DataFrame:
     """Each document's tokens, ended by END_ID, as pieces of ``length`` tokens and a rest."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BpeTokenizer(ranks)
+        tokenizer = BpeTokenizer(ranks, added)
         for batch in batches:
             rows = []
             for doc_id, body in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
@@ -155,8 +156,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = 2048, with
     """
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     checkpoint_root(docs.sparkSession)
-    return pack(token_pieces(docs, ranks, length, with_ids).checkpoint(), length)
+    pieces = token_pieces(docs, ranks, added, length, with_ids).withColumn("piece", F.monotonically_increasing_id()).checkpoint()
+    packed = pack(pieces.drop("ids"), length)
+    # Token ids stay where they are while places are found, and move once.
+    return (packed.join(pieces.select("piece", "ids"), "piece") if with_ids else packed).drop("piece")
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
