@@ -8,10 +8,10 @@ is nearly as small, the prediction is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,19 +21,25 @@ from infra_analytics.llm import text
 UNKNOWN = "und"
 CHUNK = 1024
 LEVEL = 3
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def learn_dictionaries(docs: DataFrame, label_col: str = "lang", text_col: str = "text", sample_docs: int = 200, sample_chars: int = 600) -> dict[str, bytes]:
     """For each label, raw text from a bounded sample of its documents.
 
-    ``sample_docs`` documents a language at most, chosen by a hash of their text, give the first
-    ``sample_chars`` characters each: a dictionary stays near a hundred kilobytes for any corpus.
-    Documents that begin alike count once, so copies can't fill the sample.
+    ``sample_docs`` documents a language at most, chosen by a hash of their text, give a passage of up to
+    ``sample_chars`` characters each, from anywhere in the text: a dictionary stays near a hundred
+    kilobytes for any corpus. Equal passages count once, so copies can't fill the sample.
     """
-    known = docs.select(F.col(label_col).cast("string").alias("label"), F.substring(text_col, 1, sample_chars).alias("text"))
-    known = known.filter(F.col("label").isNotNull() & (F.length("text") > 0)).distinct()
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
+    whole = F.col(text_col)
+    room = F.greatest(F.length(whole) - sample_chars, F.lit(0))
+    begin = (F.pmod(F.xxhash64(whole), (room + 1).cast("long")) + 1).cast("int")
+    known = docs.select(F.col(label_col).cast("string").alias("label"), F.substring(whole, begin, F.lit(sample_chars)).alias("text"))
+    known = known.filter(F.col("label").isNotNull() & (F.length("text") > 0)).distinct().withColumn("draw", F.xxhash64("text"))
+    # Each part of a language sends on only what may still be chosen, so no task ranks a whole language.
+    part = Window.partitionBy("label", F.pmod("draw", F.lit(text.shuffle_width(docs)))).orderBy("draw", "text")
+    known = known.withColumn("rank", F.row_number().over(part)).filter(F.col("rank") <= sample_docs)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
     chosen: dict[str, list[str]] = {}
     for label, body in known.withColumn("rank", rank).filter(F.col("rank") <= sample_docs).orderBy("label", "rank").select("label", "text").collect():
         chosen.setdefault(label, []).append(body)
@@ -45,7 +51,8 @@ def predict(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float
 
     score is the share of bytes saved against the runner-up, 0 to 1; below ``least_margin`` the row is
     marked as rejected and keeps its best guess. Ties go to the first language by name. A null text, one
-    without letters, or no dictionary gives ``und`` with score 0. One language alone scores 1.
+    without letters, or no dictionary gives ``und`` with score 0. One language alone scores 1. Very long
+    texts are compressed whole, chunk by chunk. Repeated rows get a row each, all with the same prediction.
     """
     names = sorted(dictionaries)
 
