@@ -10,19 +10,22 @@ being good. Features, votes and posteriors are column expressions; only the patt
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from infra_analytics.session import scratch_path
+
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 GOOD_FROM = 0.5
-#: The share of a rule's bad votes that fall on bad documents.
-TRUSTED = 0.9
+#: The share of a rule's bad votes expected to fall on good documents, and how much that expectation weighs against its votes.
+MISTAKEN, EXPECTED = 0.1, 3
 ROUNDS = 50
 
 #: Rule: (value, bad from, good up to); between the two, and where the value is null, it abstains.
@@ -59,13 +62,13 @@ def _pairs(a: Column, step: int) -> Column:
     return F.zip_with(a, F.slice(a, step + 1, F.size(a)), lambda x, y: F.xxhash64(x, y))
 
 
-def with_features(docs: DataFrame, text_col: str) -> DataFrame:
-    """(row, q): each input row whole as a struct, and its text's counts.
+def with_features(docs: DataFrame, text_col: str, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """(row, q): the columns to keep of each input row as a struct, and its text's counts.
 
     Windows are compared by hash. Sorting puts equal ones side by side; their places, in order, cover
     WINDOW words each, or as many as there are up to the next place.
     """
-    step = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    step = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     step = step.select("*", F.array_remove(F.split("text", BLANK), "").alias("words"),
                        F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     step = step.select("row", F.transform("words", lambda w: F.xxhash64(w)).alias("h1"), F.struct(
@@ -100,9 +103,10 @@ def estimate(patterns: list[tuple[dict[str, int], int]]) -> Votes:
 
     Bad documents differ: most draw a bad vote from one or two rules and good ones from the rest. So
     there is one class of good documents and one of bad documents for each rule, which begins with
-    those it votes against. The classes' sizes and what each rule votes in each bad class are estimated.
-    Good documents draw one in ten of a rule's bad votes: with that left open too, the estimate would
-    take whole kinds of bad documents for good ones that a rule is wrong about.
+    those it votes against. The classes' sizes and what each rule votes in each class are estimated. How
+    many of a rule's bad votes fall on good documents is estimated against a prior of one in ten, which
+    weighs EXPECTED times its votes: without one, the estimate would take whole kinds of bad documents
+    for good ones that a rule is wrong about.
     """
     total = sum(n for _, n in patterns) + len(RULES) + 1
     bad_votes = {rule: sum(n for v, n in patterns if v[rule] < 0) for rule in RULES}
@@ -118,7 +122,9 @@ def estimate(patterns: list[tuple[dict[str, int], int]]) -> Votes:
         for k in kinds:
             for rule in RULES:
                 if k == "good":
-                    votes = {-1: 0.1 + (1 - TRUSTED) * bad_votes[rule], 1: total - (1 - TRUSTED) * bad_votes[rule]}
+                    mistaken = sum(b[k] * n for b, (v, n) in zip(belief, patterns, strict=True) if v[rule] < 0)
+                    mistaken = (mistaken + EXPECTED * MISTAKEN * bad_votes[rule]) / (1 + EXPECTED)
+                    votes = {-1: 0.1 + mistaken, 1: total - mistaken}
                 else:
                     votes = {-1: 0.1 + (k == rule), 1: 0.5}
                     for b, (v, n) in zip(belief, patterns, strict=True):
@@ -135,15 +141,21 @@ def estimate(patterns: list[tuple[dict[str, int], int]]) -> Votes:
     return model
 
 
-def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(row, q, base_failed, quality, kept) for every input row.
+def judge(docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("*",)) -> DataFrame:
+    """(row, q, base_failed, quality, kept) for every input row; ``row`` holds the columns to keep.
+
+    Counting is most of the work, so the counts are stored once, with the rows, and the estimate and the
+    verdicts read them from there.
 
     base_failed: under 20 words, or over 30 % of the words in repeated 8-word windows. quality is the
     posterior probability of a good document; ``kept`` needs at least an even one and no base failure.
     A null or empty text has no words and fails. Equal texts get equal verdicts. An empty table gives
-    no rows. Columns of the input can't clash with these, as they stay inside ``row``.
+    no rows. Very long texts are counted whole. Columns of the input can't clash with these, as they stay
+    inside ``row``.
     """
-    voted = with_votes(with_features(docs, text_col))
+    path = scratch_path(docs.sparkSession, "quality")
+    with_features(docs, text_col, keep).write.parquet(path)
+    voted = with_votes(docs.sparkSession.read.parquet(path))
     model = estimate([(r.v.asDict(), r["count"]) for r in voted.groupBy("v").count().orderBy("v").collect()])
     failed = (F.col("q.n_words") < MIN_WORDS) | (100 * F.col("q.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("q.n_words"))
     scored = voted.select("row", "q", failed.alias("base_failed"), model.quality().alias("quality"))
@@ -152,6 +164,6 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, base rule and verdict for every document."""
-    judged = judge(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
+    judged = judge(spark.read.parquet(f"{tables_dir}/documents.parquet"), keep=["doc_id"])
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("row.doc_id", *(f"q.{c}" for c in counts), "base_failed", "kept", "quality")
