@@ -13,6 +13,7 @@ Candidates behind patterns of high worth and enough distinct seeds are reported
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,9 +32,20 @@ KINDS = {
 CANDIDATE = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9@]*+[0-9@])[^\x20\x09-\x0D]++"
 NEXT_WORD = r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]*+)"
 OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+CHUNK = 128
 SPAN = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of CHUNK neighbours, so that what is done to each pair of them stays small."""
+    return _bound(items, lambda x: F.transform(F.sequence(F.lit(0), F.floor((F.size(x) - 1) / CHUNK).cast("int")), lambda i: F.slice(x, i * CHUNK + 1, CHUNK)))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Every match with its place in code points and the words before and after it."""
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -47,8 +59,14 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), x.hit.alias("hit"), word.alias("before"), F.lower(x.next).alias("after"))
         return F.struct(end.alias("at"), F.concat(state.out, F.array(span)).alias("out"))
 
+    def place(chunks: Column) -> Column:
+        """Spans with places from the start of the text, from chunks with places from their own start."""
+        ends = F.aggregate(chunks, F.array(F.lit(0)), lambda ends, c: F.concat(ends, F.array(F.element_at(ends, -1) + c.at)))
+        return F.flatten(F.zip_with(chunks, F.slice(ends, 1, F.size(chunks)), lambda c, before: F.transform(
+            c.out, lambda x: x.withField("start", x.start + before).withField("end", x.end + before))))
+
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
-    return F.aggregate(pairs, start, add, lambda state: state.out)
+    return _bound(F.transform(_chunks(pairs), lambda chunk: F.aggregate(chunk, start, add)), place)
 
 
 def _digits(hit: Column) -> Column:
@@ -123,7 +141,10 @@ def discover(seeds: DataFrame, rounds: int = 3, least_worth: float = 0.8, least_
         return F.struct(F.lit(side).alias("side"), F.col(word).alias("word"), shape.alias("shape"))
 
     known = F.array(*map(named, KINDS))
-    spans = seeds.filter(F.size("tokens") > 0).select("doc_id", F.flatten(known).alias("known"), F.explode("tokens").alias("t"))
+    # Neighbouring tokens first take the seeds around all of them along, and then each its own.
+    parts = seeds.filter(F.size("tokens") > 0).select("doc_id", F.flatten(known).alias("known"), F.explode(_chunks(F.col("tokens"))).alias("part"))
+    around_part = F.filter("known", lambda x: (x.start < F.element_at("part", -1).end) & (x.end > F.element_at("part", 1).start))
+    spans = parts.select("doc_id", around_part.alias("known"), "part").select("doc_id", "known", F.explode("part").alias("t"))
     over = F.filter("known", lambda x: (x.start < F.col("t.end")) & (x.end > F.col("t.start")))
     patterns = F.array(pattern("shape", "t.before", _shape(F.col("t.hit"))), pattern("before", "t.before", F.lit("")), pattern("after", "t.after", F.lit("")))
     around = spans.select("doc_id", "t", F.get(over, F.lit(0)).alias("seed"), F.explode(F.filter(patterns, lambda p: (p.side == "shape") | (p.word != ""))).alias("pattern"))
@@ -150,7 +171,8 @@ def discover(seeds: DataFrame, rounds: int = 3, least_worth: float = 0.8, least_
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, email, ip, card, phone, found): seed spans of each kind and the discovered ones.
 
-    Places count code points from 0, ends exclusive. A null or empty text has no spans. Repeated
+    Places count code points from 0, ends exclusive. A null or empty text has no spans; a very long one is
+    read whole, in time that grows little faster than its number of identifiers. Repeated
     doc_ids keep a row each and share what was discovered; rows without a doc_id get seeds only.
     """
     checkpoint_root(docs.sparkSession)
