@@ -52,8 +52,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in which training sequence."""
-    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Each piece of each document with its token ids and its place in a training sequence."""
+    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], with_ids=True)
 
 
 STAGES = [
