@@ -12,6 +12,8 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from infra_analytics.llm import text
 
@@ -29,6 +31,14 @@ def shard_of_documents(doc_ids: np.ndarray, shards: int) -> np.ndarray:
     return shard_of(text.mix(doc_ids.astype(np.int64).view(np.uint64)), shards)
 
 
+def part_of(doc_ids: Column | np.ndarray, parts: int) -> Column | np.ndarray:
+    """A part of the corpus for each doc_id; the same one whether Spark or NumPy computes it."""
+    spread = doc_ids
+    for bits in (9, 21, 40):
+        spread = spread.bitwiseXOR(F.shiftright(doc_ids, bits)) if isinstance(doc_ids, Column) else spread ^ (doc_ids >> bits)
+    return F.pmod(spread, F.lit(parts)).cast("int") if isinstance(doc_ids, Column) else (spread % parts).astype(np.int32)
+
+
 def binary_cells(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Binary cells of ``sizes`` consecutive values each."""
     ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int64) * values.itemsize

@@ -26,14 +26,6 @@ PASSAGE = "shard int, anchor long, doc_id long, begin long, passage binary"
 QUERIES = 4096
 
 
-def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each ``width`` neighbours."""
-    done = 1
-    while done * 2 <= width:
-        values, done = np.minimum(values[:-done], values[done:]), done * 2
-    return np.minimum(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
-
-
 def find_anchors(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, first, last, again): runs of strings of ``size`` bytes, by where they begin, with their anchor.
 
@@ -45,7 +37,7 @@ def find_anchors(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, n
         return none.view(np.uint64), none, none, none.astype(bool)
     begin = np.arange(len(data) - ANCHOR + 1)
     hashes = text.mix(text.span_hashes(data, begin, begin + ANCHOR))
-    least = _least_in_windows(hashes, size - ANCHOR + 1)
+    least = text.least_in_windows(hashes, size - ANCHOR + 1)
     first = exchange.run_starts(least)
     low = np.sort(hashes[hashes <= least.max()])
     again = np.isin(least[first], low[1:][low[1:] == low[:-1]])

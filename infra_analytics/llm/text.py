@@ -120,3 +120,11 @@ def window_hashes(words: np.ndarray, doc: np.ndarray, size: int) -> tuple[np.nda
         h += words[i:n + i]
     whole = np.flatnonzero(doc[:n] == doc[size - 1:])
     return mix(h[whole]), whole
+
+
+def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbours."""
+    done = 1
+    while done * 2 <= width:
+        values, done = np.minimum(values[:-done], values[done:]), done * 2
+    return np.minimum(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
