@@ -33,47 +33,51 @@ LOWER[0x41:0x5B] += 0x20
 #: Counters of a summary for each counter that the guarantee needs. More of them leave fewer false survivors.
 ROOM = 4
 FILTER_BYTES = 1 << 25
+SLICE_BYTES = 4 << 20
 SENT = "shard int, mass long, grams binary, counts binary"
 COUNTED = "lang string, size int, phrase string, n long"
 
 
 class Slice:
-    """The n-grams of some documents: hashes by language, and the places of their words in clean text."""
+    """The words of some documents: hashes, pieces of text, and places in clean text.
 
-    def __init__(self, data: np.ndarray, at: np.ndarray, langs: np.ndarray, longest: int) -> None:
+    N-grams are made one length at a time, which keeps a slice's arrays small.
+    """
+
+    def __init__(self, data: np.ndarray, at: np.ndarray, langs: np.ndarray) -> None:
         data = LOWER[data]
-        begin, end, doc = text.find_words(data, at, GAPS)
-        hashes = text.mix(text.span_hashes(data, begin, end))
-        piece = np.cumsum(ENDS[data])[begin] + doc if len(begin) else doc
-        self.doc = doc
-        grams = [text.window_hashes(hashes, piece, n) for n in range(1, longest + 1)]
-        self.place = np.concatenate([place for _, place in grams])
-        self.size = np.repeat(np.arange(1, longest + 1), [len(place) for _, place in grams])
-        self.hashes = text.mix(np.concatenate([h for h, _ in grams]) ^ langs[doc[self.place]] ^ self.size.astype(np.uint64))
-        # Clean text holds every word with one space behind it, so a phrase is one run of bytes.
-        used = ~GAPS[data]
-        gap_behind = end[end < len(data)]
-        used[gap_behind] = True
-        self.clean = np.where(GAPS[data], np.uint8(0x20), data)[used]
-        moved = np.cumsum(used) - 1
-        self.begin, self.end = (moved[begin], moved[end - 1] + 1) if len(begin) else (begin, end)
-
-    def phrases(self, chosen: np.ndarray) -> pa.Array:
-        """The text of the chosen n-grams."""
-        first = self.place[chosen]
-        begin, end = self.begin[first], self.end[first + self.size[chosen] - 1]
+        self.begin, self.end, self.doc = text.find_words(data, at, GAPS)
+        self.words = text.mix(text.span_hashes(data, self.begin, self.end))
+        self.piece = np.cumsum(ENDS[data], dtype=np.int32)[self.begin] + self.doc
+        self._data, self._langs = data, langs
+
+    def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the n-grams of one length, which differ by language, and the places of their first words."""
+        hashes, place = text.window_hashes(self.words, self.piece, size)
+        return text.mix(hashes ^ self._langs[self.doc[place]] ^ np.uint64(size)), place
+
+    def phrases(self, first: np.ndarray, size: int) -> pa.Array:
+        """The text of the n-grams that begin with the given words, their words one space apart."""
+        if self._data is not None:
+            # Clean text holds every word with one space behind it, so a phrase is one run of bytes.
+            used = ~GAPS[self._data]
+            used[self.end[self.end < len(used)]] = True
+            moved = np.cumsum(used, dtype=np.int32)
+            self.end, self.begin = moved[self.end - 1].astype(np.int64), moved[self.begin].astype(np.int64) - 1
+            self._clean, self._data = np.where(GAPS[self._data], np.uint8(0x20), self._data)[used], None
+        begin, end = self.begin[first], self.end[first + size - 1]
         offsets = np.concatenate(([0], np.cumsum(end - begin)))
         source = np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], end - begin)
-        return pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(self.clean[source])]).cast(pa.string())
+        return pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(self._clean[source])]).cast(pa.string())
 
 
-def _slices(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[tuple[Slice, list[str]]]:
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Slice, list[str]]]:
     for batch in batches:
         names = batch.column("lang").to_pylist()
         langs = np.array([xxhash.xxh64_intdigest(name) for name in names], np.uint64)
         data, at = text.utf8_buffer(batch.column("text"))
-        for a, b in text.slices(at):
-            yield Slice(data[at[a]:at[b]], at[a:b + 1] - at[a], langs[a:b], longest), names[a:b]
+        for a, b in text.slices(at, SLICE_BYTES):
+            yield Slice(data[at[a]:at[b]], at[a:b + 1] - at[a], langs[a:b]), names[a:b]
 
 
 class Summary:
@@ -123,8 +127,8 @@ def _possible_ngrams(docs: DataFrame, least: int, longest: int, filter_bytes: in
     width = max(1, filter_bytes // shards)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _ in _slices(batches, longest):
-            hashes = np.sort(part.hashes)
+        for part, size in ((part, n) for part, _ in _slices(batches) for n in range(1, longest + 1)):
+            hashes = np.sort(part.ngrams(size)[0])
             first = exchange.run_starts(hashes)
             # Beyond the threshold the count doesn't matter here.
             counts = np.minimum(np.diff(np.append(first, len(hashes))), least)
@@ -133,10 +137,10 @@ def _possible_ngrams(docs: DataFrame, least: int, longest: int, filter_bytes: in
             order = np.argsort(shard, kind="stable")
             shard, items, counts = shard[order], _low(hashes)[order], counts[order].astype(np.uint32)
             head = exchange.run_starts(shard)
-            size = np.diff(np.append(head, len(shard)))
+            held = np.diff(np.append(head, len(shard)))
             mass = np.add.reduceat(counts.astype(np.int64), head) if len(head) else counts.astype(np.int64)
             for masses, grams, n in ((mass, pa.nulls(len(head), pa.binary()), pa.nulls(len(head), pa.binary())),
-                                     (np.zeros(len(head), np.int64), exchange.binary_cells(items, size), exchange.binary_cells(counts, size))):
+                                     (np.zeros(len(head), np.int64), exchange.binary_cells(items, held), exchange.binary_cells(counts, held))):
                 yield pa.record_batch([pa.array(shard[head].astype(np.int32)), pa.array(masses), grams, n], names=["shard", "mass", "grams", "counts"])
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,18 +173,21 @@ def count_ngrams(docs: DataFrame, least: int = 10, longest: int = 3, filter_byte
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards, width = found.value.shape
-        for part, names in _slices(batches, longest):
-            order = np.argsort(part.hashes, kind="stable")
-            first = exchange.run_starts(part.hashes[order])
-            hashes, chosen, n = part.hashes[order][first], order[first], np.diff(np.append(first, len(order)))
-            bit = _low(hashes) % np.uint32(8 * width)
-            marked = found.value[exchange.shard_of(hashes, shards), bit >> np.uint32(3)] >> (7 - (bit & np.uint32(7))).astype(np.uint8) & 1
-            chosen, n = chosen[marked > 0], n[marked > 0]
-            langs = pa.array(names, pa.string())
-            yield pa.record_batch([langs.take(pa.array(part.doc[part.place[chosen]])), pa.array(part.size[chosen], pa.int32()), part.phrases(chosen), pa.array(n, pa.int64())],
-                                  names=["lang", "size", "phrase", "n"])
-            words = np.bincount(part.doc, minlength=len(names))
+        for part, names in _slices(batches):
+            langs, words = pa.array(names, pa.string()), np.bincount(part.doc, minlength=len(names))
             yield pa.record_batch([langs, pa.array(np.zeros(len(names)), pa.int32()), pa.nulls(len(names), pa.string()), pa.array(words, pa.int64())], names=["lang", "size", "phrase", "n"])
+            for size in range(1, longest + 1):
+                hashes, place = part.ngrams(size)
+                order = np.argsort(hashes, kind="stable")
+                first = exchange.run_starts(hashes[order])
+                n, order = np.diff(np.append(first, len(order))), order[first]
+                hashes, place = hashes[order], place[order]
+                bit = _low(hashes) % np.uint32(8 * width)
+                marked = found.value[exchange.shard_of(hashes, shards), bit >> np.uint32(3)] >> (7 - (bit & np.uint32(7))).astype(np.uint8) & 1 > 0
+                place, n = place[marked], n[marked]
+                yield from exchange.in_order([pa.record_batch(
+                    [langs.take(pa.array(part.doc[place])), pa.array(np.full(len(n), size, np.int32)), part.phrases(place, size), pa.array(n, pa.int64())],
+                    names=["lang", "size", "phrase", "n"])])
 
     counted = docs.mapInArrow(count, COUNTED).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return counted.filter((F.col("size") == 0) | (F.col("n") >= least))
