@@ -135,7 +135,8 @@ def features(block: Block) -> tuple[tuple[str, int], ...]:
 def learn_weights(pages: DataFrame, sample_pages: int = 2000, html_col: str = "html") -> dict[tuple[str, int], int]:
     """The gain that each feature value speaks for, learnt from blocks whose elements name their purpose.
 
-    ``sample_pages`` bounds the pages read for this. Without any such block the weights are empty.
+    About ``sample_pages`` pages are read for this, those with the least hashes. Without any such block the
+    weights are empty.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[tuple[str, int, bool]] = Counter()
@@ -146,9 +147,9 @@ def learn_weights(pages: DataFrame, sample_pages: int = 2000, html_col: str = "h
         kinds = (pa.string(), pa.int32(), pa.bool_(), pa.int64())
         yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["feature", "value", "content", "n"])
 
-    html = pages.select(F.col(html_col).alias("html")).filter("html <> ''")
-    sample = html.orderBy(F.xxhash64("html")).limit(sample_pages)
-    rows = sample.mapInArrow(count, FEATURES).groupBy("feature", "value", "content").agg(F.sum("n").alias("n")).collect()
+    drawn = pages.select(F.xxhash64("page_id", "url").alias("drawn"), F.col(html_col).alias("html")).filter("html <> ''")
+    last = drawn.orderBy("drawn").limit(sample_pages).agg(F.max("drawn")).first()[0]
+    rows = drawn.filter(F.col("drawn") <= F.lit(last)).select("html").mapInArrow(count, FEATURES).groupBy("feature", "value", "content").agg(F.sum("n").alias("n")).collect()
     seen = {(r.feature, r.value, r.content): r.n for r in rows}
     whole = {side: sum(n for (f, _, c), n in seen.items() if f == "words" and c == side) for side in (True, False)}
     if not all(whole.values()):
