@@ -2,15 +2,20 @@
 
 Documents are dealt into slices. A slice sends each distinct n-gram of its texts once, with its count, to
 the shard of the n-gram's hash; shards add up the counts and answer every slice that asked. So a very
-common n-gram costs one item for each slice, never one for each occurrence. With the answers a slice
+common n-gram costs one item for each slice, never one for each occurrence. Another document can hold
+an n-gram only if it also holds both shorter ones inside it. So words and pairs go first, and of each
+greater length only the n-grams whose two parts some other document holds. With all answers a slice
 scores its documents: the count of an n-gram over that of its history, or else the score of the next
 shorter n-gram times BACKOFF. Counts leave out the scored document, which would vouch for itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +24,7 @@ from infra_analytics.llm import exchange, text
 BACKOFF = 0.4
 TOTAL = np.uint64(0)
 COUNTED = "shard int, slice int, ngrams binary, counts binary"
-ANSWERED = "shard int, slice int, counts binary"
+ANSWERED = "shard int, slice int, length int, counts binary"
 SCORED = "doc_id long, n_words long, log_score double, mean_log_score double"
 
 
@@ -41,16 +46,39 @@ def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], np.diff(np.append(first, len(hashes)))
 
 
-def _asked(grams: list[tuple[np.ndarray, np.ndarray]], words: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, counts, shard) of a slice's distinct n-grams and its number of words, shard by shard.
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The low 48 bits: within one shard, whose items don't grow with the corpus, they tell n-grams apart."""
+    return hashes & np.uint64((1 << 48) - 1)
+
+
+def _cells(numbers: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Cells of numbers, cut at ``first``: all lowest bytes, then the next ones. Small numbers so take little room once compressed."""
+    parts = np.split(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8), first[1:]) if len(first) else []
+    return pa.array([part.T.tobytes() for part in parts], pa.binary())
+
+
+def _numbers(cell: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(cell.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
-    A slice computes this twice, to ask and to read the answers, which so need not repeat the hashes.
+
+def _steps(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Ascending numbers as their differences, which are smaller; each of ``first`` begins anew."""
+    steps = np.diff(hashes, prepend=np.uint64(0))
+    steps[first] = hashes[first]
+    return steps
+
+
+def _asked(hashes: np.ndarray, words: int | None, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, counts, shard) of a slice's distinct n-grams, and of its number of words if given, shard by shard.
+
+    A slice computes this again to read the answers, which so need not repeat the hashes.
     """
-    hashes, counts = _distinct(np.concatenate([h for h, _ in grams]))
-    hashes, counts = np.append(hashes, TOTAL), np.append(counts, words).astype(np.uint32)
+    hashes, counts = _distinct(hashes)
+    if words is not None:
+        hashes, counts = np.append(hashes, TOTAL), np.append(counts, words)
     shard = exchange.shard_of(hashes, shards)
-    order = np.argsort(shard, kind="stable")
-    return hashes[order], counts[order], shard[order]
+    order = np.lexsort((_short(hashes), shard))
+    return hashes[order], counts[order].astype(np.int64), shard[order]
 
 
 def _own_counts(doc: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -64,61 +92,109 @@ def _own_counts(doc: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
+class _Counts:
+    """What a slice knows of its n-grams: how often other documents hold each, as far as it was answered.
+
+    ``others[n]`` has one count for each place where an n-gram of that length begins; ``total`` the words
+    of all other documents, and ``next`` what is to be asked now.
+    """
+
+    def __init__(self, documents: pa.Table, answers: pa.Table | None, order: int, shards: int) -> None:
+        self.grams, self.doc = _ngrams(documents, order)
+        self.others: list[np.ndarray] = []
+        hashes = np.concatenate([h for h, _ in self.grams[:2]])
+        self.next = _asked(hashes, len(self.doc), shards)
+        for length in range(2, order + 1):
+            own = answers.filter(pc.equal(answers.column("length"), length)).sort_by("shard") if answers else None
+            if not own:
+                break
+            asked, counts = self.next[0], self.next[1] + np.concatenate([_numbers(x) for x in own.column("counts")]).astype(np.float64)
+            by_hash = np.argsort(asked)
+            asked, counts = asked[by_hash], counts[by_hash]
+            if length == 2:
+                self.total = counts[np.searchsorted(asked, TOTAL)] - np.bincount(self.doc, minlength=documents.num_rows)[self.doc]
+                self._read(0, asked, counts, np.ones(len(self.doc), bool))
+                self._read(1, asked, counts, np.ones(len(self.grams[1][0]), bool))
+            else:
+                self._read(length - 1, asked, counts, self._possible(length - 1))
+            if length < order:
+                self.next = _asked(self.grams[length][0][self._possible(length)], None, shards)
+
+    def _possible(self, n: int) -> np.ndarray:
+        """Which n-grams of ``self.grams[n]`` have two parts that other documents hold."""
+        held = np.zeros(len(self.doc) + 1, bool)
+        held[self.grams[n - 1][1]] = self.others[n - 1] > 0
+        place = self.grams[n][1]
+        return held[place] & held[place + 1]
+
+    def _read(self, n: int, asked: np.ndarray, counts: np.ndarray, possible: np.ndarray) -> None:
+        hashes, place = self.grams[n]
+        at = np.searchsorted(asked, hashes[possible])
+        others = np.zeros(len(hashes))
+        others[possible] = counts[at] - _own_counts(self.doc[place[possible]], at)
+        self.others.append(others)
+
+
 def score(docs: DataFrame, order: int = 2) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) of every document.
 
     The first words of a text have shorter histories. A word that no other document holds counts as
     seen once. Texts without words, null ones included, score 0. Rows that repeat a doc_id are scored
-    each, and count as other documents for one another.
+    each, and count as other documents for one another. ``order`` is at least 2.
     """
     shards = text.shuffle_width(docs)
     dealt = text.documents_of(docs).withColumn("slice", F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(2 * shards)).cast("int"))
 
-    def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        grams, doc = _ngrams(table, order)
-        hashes, counts, shard = _asked(grams, len(doc), shards)
+    def ask(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+        hashes, counts, shard = _Counts(table, answers, order, shards).next
         first = exchange.run_starts(shard)
-        size = np.diff(np.append(first, len(hashes)))
         return pa.table({"shard": shard[first].astype(np.int32), "slice": np.full(len(first), key[0].as_py(), np.int32),
-                         "ngrams": exchange.binary_cells(hashes, size), "counts": exchange.binary_cells(counts, size)})
-
-    def add_up(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("ngrams")]
-        sizes = [len(x) for x in asked]
-        hashes, counts = np.concatenate(asked), np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("counts")])
-        by_hash = np.argsort(hashes)
-        first = exchange.run_starts(hashes[by_hash])
-        whole = np.add.reduceat(counts[by_hash].astype(np.int64), first)
-        answer = np.empty(len(hashes), np.int64)
-        answer[by_hash] = np.repeat(whole, np.diff(np.append(first, len(hashes))))
-        return pa.table({"shard": table.column("shard"), "slice": table.column("slice"), "counts": exchange.binary_cells(answer.astype(np.float32), np.array(sizes))})
+                         "ngrams": _cells(_steps(_short(hashes), first), first), "counts": _cells(counts, first)})
+
+    def ask_first(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return ask(key, table)
+
+    def answer(length: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+        def add_up(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+            asked = [np.cumsum(_numbers(x)) for x in table.column("ngrams")]
+            starts = np.cumsum([0, *map(len, asked[:-1])])
+            hashes, counts = np.concatenate(asked), np.concatenate([_numbers(x) for x in table.column("counts")])
+            by_hash = np.argsort(hashes)
+            first = exchange.run_starts(hashes[by_hash])
+            whole = np.add.reduceat(counts[by_hash], first)
+            answers = np.empty(len(hashes), np.int64)
+            answers[by_hash] = np.repeat(whole, np.diff(np.append(first, len(hashes))))
+            # What other slices hold: mostly nothing, which takes next to no room.
+            answers = answers - counts
+            return pa.table({"shard": table.column("shard"), "slice": table.column("slice"), "length": pa.array(np.full(len(asked), length, np.int32)),
+                             "counts": _cells(answers, starts)})
+        return add_up
 
     def rate(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, doc = _ngrams(table, order)
-        hashes, _, _ = _asked(grams, len(doc), shards)
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in answers.sort_by("shard").column("counts")])
-        by_hash = np.argsort(hashes)
-        hashes, counts = hashes[by_hash], counts[by_hash]
-        words = np.bincount(doc, minlength=table.num_rows)
-        total = counts[np.searchsorted(hashes, TOTAL)] - words[doc]
-        logs = np.zeros(len(doc))
-        history = np.maximum(total, 1)
-        for n, (h, place) in enumerate(grams, 1):
-            at = np.searchsorted(hashes, h)
-            others = counts[at] - _own_counts(doc[place], at)
+        known = _Counts(table, answers, order, shards)
+        doc, logs = known.doc, np.zeros(len(known.doc))
+        history = np.maximum(known.total, 1)
+        for n, ((_, place), others) in enumerate(zip(known.grams, known.others, strict=False), 1):
             last = place + n - 1
             if n == 1:
                 logs[last] = np.log(np.maximum(others, 1) / history)
             else:
-                seen = others > 0
-                logs[last] = np.where(seen, np.log(np.maximum(others, 1) / np.maximum(history[place], 1)), logs[last] + np.log(BACKOFF))
+                logs[last] = np.where(others > 0, np.log(np.maximum(others, 1) / np.maximum(history[place], 1)), logs[last] + np.log(BACKOFF))
             history = np.ones(len(doc))
             history[place] = others
+        for n in range(len(known.others) + 1, order + 1):  # nothing was left to ask
+            logs[known.grams[n - 1][1] + n - 1] += np.log(BACKOFF)
+        words = np.bincount(doc, minlength=table.num_rows)
         sums = np.bincount(doc, weights=logs, minlength=table.num_rows)
         return pa.table({"doc_id": table.column("doc_id"), "n_words": words.astype(np.int64), "log_score": sums, "mean_log_score": sums / np.maximum(words, 1)})
 
-    counted = dealt.groupBy("slice").applyInArrow(count, COUNTED).groupBy("shard").applyInArrow(add_up, ANSWERED)
-    return dealt.groupBy("slice").cogroup(counted.groupBy("slice")).applyInArrow(rate, SCORED)
+    asked = dealt.groupBy("slice").applyInArrow(ask_first, COUNTED)
+    # One plan for all lengths: texts are dealt to slices in one shuffle, which every step reads.
+    answers = asked.groupBy("shard").applyInArrow(answer(2), ANSWERED)
+    for length in range(3, order + 1):
+        asked = dealt.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(ask, COUNTED)
+        answers = answers.unionByName(asked.groupBy("shard").applyInArrow(answer(length), ANSWERED))
+    return dealt.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(rate, SCORED)
 
 
 def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
