@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -163,11 +164,12 @@ def test_fingerprints_find_nearly_all_similar_windows():
     item, window = (decontaminate._simhashes(x.ravel(), np.arange(5000) * 54, 54) for x in pairs)
     assert (np.bitwise_count(item ^ window) <= decontaminate.RADIUS).mean() > 0.998
     index = decontaminate.ItemIndex([(1, "one two three four five six seven")])
-    assert index.near(index.prints[0] ^ np.uint64(0x000F_001F_001F_001F)) == {0}
+    assert index.near(index.prints[0] ^ np.uint64(0x000F_001F_001F_001F)).tolist() == [0]
 
 
 def test_packing_is_an_exact_cut(make_docs, odd_texts):
     from tokenizers import Tokenizer
+    odd_texts = [*odd_texts, "<|endoftext|>", "a <|endoftext|><|endoftext|>\n b", "<|endoftext"]
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     rows = packing.pack_documents(make_docs(odd_texts), folder, with_ids=True).collect()
@@ -287,8 +289,125 @@ def test_pipeline_stages_tell_rows_apart_without_ids(spark, make_docs, tmp_path)
     assert sorted(r.text for r in clean.collect()) == sorted([a, b, a, c, c, "x " + a]) and clean.columns == docs.columns
 
 
-def test_pipeline_keeps_clean_documents(spark, data_root):
+def test_pipeline_keeps_clean_documents(spark, make_docs, data_root, tmp_path):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     out = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     kept = {r.doc_id for r in out.select("doc_id").distinct().collect()}
     assert 0.5 * docs.count() < len(kept) < docs.count()
+    assert out.filter("octet_length(ids) != 4 * length").count() == 0
+    make_docs([]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_repeated_passage_is_settled_in_few_shards(spark, make_docs):
+    docs = make_docs([(i, " ".join(f"w{j}" for j in range(400))) for i in range(30)]).select("doc_id", "text").repartition(30)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = {}
+    for shards in (64, 512):
+        spark.conf.set("spark.sql.shuffle.partitions", str(shards))
+        rows[shards] = substring_dedup.repeated_windows(docs, 13).count()
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert rows[512] < 30 * 388 / 4 and rows[512] < 2 * rows[64]
+
+
+def test_leaks_equal_a_search_of_all_windows(spark, make_docs):
+    random = np.random.default_rng(8)
+    vocabulary = np.array([f"v{i}" for i in range(60)])
+    items = [" ".join(random.choice(vocabulary, n)) for n in (12, 25, 40, 40, 4)]
+    texts = []
+    for item in items:
+        for changes in range(5):
+            own = item.split()
+            for i in random.integers(0, len(own), changes):
+                own[i] = "changed"
+            texts.append(" ".join([*random.choice(vocabulary, 9), *own, *random.choice(vocabulary, 5)]))
+
+    def shingles(own):
+        size = min(5, len(own))
+        return Counter(tuple(own[i:i + size]) for i in range(len(own) - size + 1))
+
+    want = {}
+    for d, t in enumerate(texts):
+        for i, item in enumerate(items):
+            a, n = shingles(item.split()), len(item.split())
+            alike = [((a & b).total() / (a | b).total()) for s in range(max(0, len(t.split()) - n) + 1) for b in [shingles(t.split()[s:s + n])]]
+            if max(alike) >= 0.8:
+                want[d, i] = round(max(alike), 9)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in decontaminate.find_leaks(make_docs(texts), benchmark).collect()} == want
+
+
+def test_items_with_a_common_opening_cost_little():
+    opening = " ".join(f"answer{i}" for i in range(10))
+    index = decontaminate.ItemIndex([(i, f"{opening} " + " ".join(f"q{i}w{j}" for j in range(15 + i % 40))) for i in range(8000)])
+    document = np.frombuffer(f"{opening} and then something else entirely follows here {'word ' * 80}".encode(), np.uint8)
+    hashes, _, _ = decontaminate._shingles(document, np.array([0, len(document)]), 5)
+    hits = np.flatnonzero(np.isin(hashes, index.known[5]))
+    start = time.process_time()
+    for _ in range(200):
+        assert len(hits) == 6 and not list(decontaminate._matches(hashes, hits, 5, index, 0.8))
+    assert time.process_time() - start < 2
+
+
+def test_long_texts_full_of_identifiers(make_docs):
+    # Made-up addresses and numbers.
+    one = "jo@host.example 10.0.0.1, 4111111111111111 "
+    found = pii.find_personal_data(make_docs([one * 10_000])).first()
+    for i, (kind, begin, end) in enumerate((("email", 0, 15), ("ip", 16, 24), ("card", 26, 42))):
+        places = [(x.start, x.end) for x in found[kind]]
+        assert places == [(begin + len(one) * k, end + len(one) * k) for k in range(10_000)]
+
+
+def test_letters_decide_whether_a_text_has_a_language(make_docs):
+    got = [r.lang_pred for r in language_id.predict(make_docs(["5\u00b2 \u00bd _", "\u00e9", "\u6f22"]), {"a": b"word"}).orderBy("doc_id").collect()]
+    assert got == ["und", "a", "a"]
+
+
+def test_registered_digests(spark, data_root):
+    """Each query with a digest, over all documents, against the texts it stands for."""
+    def sha(data):
+        return hashlib.sha256(data if isinstance(data, bytes) else data.encode()).hexdigest()
+
+    tables = f"{data_root}/sf0.01"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()}
+    raw = {d: t.encode() for d, t in texts.items()}
+    count = Counter(hash(b[i:i + 400]) for b in raw.values() for i in range(len(b) - 399))
+    for r in suffix_dedup.byte_digests(spark, tables).collect():
+        b = raw[r.doc_id]
+        steps = np.zeros(len(b) + 1, int)
+        for i in range(len(b) - 399):
+            if count[hash(b[i:i + 400])] > 1:
+                steps[i] += 1
+                steps[i + 400] -= 1
+        gone = np.cumsum(steps[:-1]) > 0
+        spans = int((np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
+        assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(b), int(gone.sum()), spans, sha(np.frombuffer(b, np.uint8)[~gone].tobytes()))
+
+    first = {}
+    for d in sorted(texts):
+        w = words(texts[d])
+        for i in range(len(w) - 12):
+            first.setdefault(tuple(w[i:i + 13]), d)
+    for r in substring_dedup.passage_digests(spark, tables).collect():
+        w = words(texts[r.doc_id])
+        gone = {j for i in range(len(w) - 12) if first[tuple(w[i:i + 13])] < r.doc_id for j in range(i, i + 13)}
+        assert (r.n_words, r.n_removed, r.kept_sha256) == (len(w), len(gone), sha(" ".join(x for j, x in enumerate(w) if j not in gone)))
+
+    holders = defaultdict(set)
+    for d, t in texts.items():
+        for line in t.split("\n"):
+            holders[lower(line.strip(" \t\n\x0b\f\r"))].add(d)
+    drop = {k: max(v) for k, v in holders.items() if len(k) >= 20 and len(v) >= 3}
+    for r in line_dedup.line_digests(spark, tables).collect():
+        lines = texts[r.doc_id].split("\n")
+        kept = [x for x in lines if drop.get(lower(x.strip(" \t\n\x0b\f\r")), r.doc_id) == r.doc_id]
+        assert (r.n_lines, r.n_dropped, r.kept_sha256) == (len(lines), len(lines) - len(kept), sha("\n".join(kept)))
+
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"}
+    for r in pii.personal_data_spans(spark, tables).collect():
+        assert r.n_email == len(re.findall(patterns["email"], texts[r.doc_id]))
+    groups = {r.doc_id: r for r in simhash_dedup.simhash_components(spark, tables).collect()}
+    assert groups.keys() == texts.keys() and all(re.fullmatch("[0-9a-f]{16}", r.fingerprint) and groups[r.component_id].component_id == r.component_id for r in groups.values())
+    assert decontaminate.benchmark_leaks(spark, tables).count() > 0
+    assert {r.doc_id for r in packing.packed_pieces(spark, tables).select("doc_id").collect()} == texts.keys()
