@@ -22,33 +22,29 @@ from pyspark.sql import functions as F
 from infra_analytics.llm import exchange, text
 
 BACKOFF = 0.4
-TOTAL = np.uint64(0)
+#: Text of one slice. Slices and shards follow the size of the corpus, however it is partitioned.
+SLICE_TEXT = 8 << 20
 COUNTED = "shard int, slice int, ngrams binary, counts binary"
 ANSWERED = "shard int, slice int, length int, counts binary"
 SCORED = "doc_id long, n_words long, log_score double, mean_log_score double"
 
 
-def _ngrams(table: pa.Table, order: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """For each n up to ``order`` the n-grams' hashes and places among all words; and the words' documents."""
-    data, at = text.utf8_buffer(table.column("text"))
-    parts = [text.word_hashes(data[at[a]:at[b]], at[a:b + 1] - at[a]) for a, b in text.slices(at)]
-    firsts = [a for a, _ in text.slices(at)]
-    words = np.concatenate([w for w, _ in parts]) if parts else np.zeros(0, np.uint64)
-    doc = np.concatenate([d + a for (_, d), a in zip(parts, firsts, strict=True)]) if parts else np.zeros(0, np.int64)
-    grams = [text.window_hashes(words, doc, n) for n in range(1, order + 1)]
-    return [(h ^ np.uint64(n), place) for n, (h, place) in enumerate(grams, 1)], doc
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """The places of all hashes in ascending order; equal hashes keep their order.
 
-
-def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes in order, and how often each occurs."""
-    hashes = np.sort(hashes)
-    first = exchange.run_starts(hashes)
-    return hashes[first], np.diff(np.append(first, len(hashes)))
+    Sorting numbers that hold a hash's high bits and its place is several times as fast as an indirect sort.
+    """
+    bits = np.uint64(len(hashes).bit_length())
+    packed = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    places = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    ordered = hashes[places]
+    # Hashes that differ in their low bits only can be out of order.
+    return places if (ordered[1:] >= ordered[:-1]).all() else np.argsort(hashes, kind="stable")
 
 
-def _short(hashes: np.ndarray) -> np.ndarray:
-    """The low 48 bits: within one shard, whose items don't grow with the corpus, they tell n-grams apart."""
-    return hashes & np.uint64((1 << 48) - 1)
+def _sizes(first: np.ndarray, n: int) -> np.ndarray:
+    """How long the runs are that begin at ``first`` among ``n`` items."""
+    return np.diff(np.append(first, n))
 
 
 def _cells(numbers: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -61,78 +57,76 @@ def _numbers(cell: pa.Scalar) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(cell.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _steps(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Ascending numbers as their differences, which are smaller; each of ``first`` begins anew."""
-    steps = np.diff(hashes, prepend=np.uint64(0))
-    steps[first] = hashes[first]
-    return steps
-
-
-def _asked(hashes: np.ndarray, words: int | None, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, counts, shard) of a slice's distinct n-grams, and of its number of words if given, shard by shard.
+class _Question:
+    """The n-grams that a slice asks for at once: each distinct one with its count, in ascending order.
 
-    A slice computes this again to read the answers, which so need not repeat the hashes.
+    The first item is no n-gram, but counts the slice's words. So every slice asks for something.
     """
-    hashes, counts = _distinct(hashes)
-    if words is not None:
-        hashes, counts = np.append(hashes, TOTAL), np.append(counts, words)
-    shard = exchange.shard_of(hashes, shards)
-    order = np.lexsort((_short(hashes), shard))
-    return hashes[order], counts[order].astype(np.int64), shard[order]
-
-
-def _own_counts(doc: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each occurrence, how often its document holds the same n-gram."""
-    pair = (doc.astype(np.uint64) << np.uint64(32)) | ids.astype(np.uint64)
-    order = np.argsort(pair)
-    first = exchange.run_starts(pair[order])
-    size = np.diff(np.append(first, len(pair)))
-    out = np.empty(len(pair), np.int64)
-    out[order] = np.repeat(size, size)
-    return out
-
-
-class _Counts:
-    """What a slice knows of its n-grams: how often other documents hold each, as far as it was answered.
-
-    ``others[n]`` has one count for each place where an n-gram of that length begins; ``total`` the words
-    of all other documents, and ``next`` what is to be asked now.
+
+    def __init__(self, hashes: np.ndarray, doc: np.ndarray, words: int) -> None:
+        self._order = _places(hashes)
+        ordered, self._doc = hashes[self._order], doc[self._order]
+        self._first = exchange.run_starts(ordered)
+        self._counts = _sizes(self._first, len(hashes))
+        self.hashes = np.concatenate(([np.uint64(0)], ordered[self._first]))
+        self.counts = np.concatenate(([words], self._counts))
+
+    def others(self, elsewhere: np.ndarray) -> np.ndarray:
+        """For each n-gram asked for, how often other documents hold it, given how often other slices do."""
+        begins = np.zeros(len(self._order), bool)
+        begins[self._first] = True
+        begins[1:] |= self._doc[1:] != self._doc[:-1]
+        own = _sizes(np.flatnonzero(begins), len(begins))
+        out = np.empty(len(self._order), np.int64)
+        out[self._order] = np.repeat(self._counts + elsewhere[1:], self._counts) - np.repeat(own, own)
+        return out
+
+
+class _Slice:
+    """The words of a slice, and how often other documents hold its n-grams, as far as it was answered.
+
+    ``others[n]`` has one count for each of ``places[n]``, where the n-grams of that length begin; ``total``
+    counts the words of all other documents, and ``next`` is what to ask now. A slice computes its questions
+    again to read the answers, which so need not repeat the hashes.
     """
 
-    def __init__(self, documents: pa.Table, answers: pa.Table | None, order: int, shards: int) -> None:
-        self.grams, self.doc = _ngrams(documents, order)
-        self.others: list[np.ndarray] = []
-        hashes = np.concatenate([h for h, _ in self.grams[:2]])
-        self.next = _asked(hashes, len(self.doc), shards)
+    def __init__(self, documents: pa.Table, answers: pa.Table | None, order: int, spare_bits: int) -> None:
+        data, at = text.utf8_buffer(documents.column("text"))
+        parts = [(a, *text.word_hashes(data[at[a]:at[b]], at[a:b + 1] - at[a])) for a, b in text.slices(at)]
+        words = np.concatenate([np.zeros(0, np.uint64), *(w for _, w, _ in parts)])
+        self.doc = np.concatenate([np.zeros(0, np.int64), *(d + a for a, _, d in parts)])
+
+        def ngrams(n: int) -> tuple[np.ndarray, np.ndarray]:
+            hashes, place = text.window_hashes(words, self.doc, n)
+            return hashes >> np.uint64(spare_bits), place
+
+        (single, every), (pairs, place) = ngrams(1), ngrams(2)
+        self.places, self.others = [every, place], []
+        self.next = _Question(np.concatenate((single, pairs)), np.concatenate((self.doc, self.doc[place])), len(words))
         for length in range(2, order + 1):
             own = answers.filter(pc.equal(answers.column("length"), length)).sort_by("shard") if answers else None
             if not own:
                 break
-            asked, counts = self.next[0], self.next[1] + np.concatenate([_numbers(x) for x in own.column("counts")]).astype(np.float64)
-            by_hash = np.argsort(asked)
-            asked, counts = asked[by_hash], counts[by_hash]
+            elsewhere = np.concatenate([_numbers(x) for x in own.column("counts")])
+            found = self.next.others(elsewhere)
             if length == 2:
-                self.total = counts[np.searchsorted(asked, TOTAL)] - np.bincount(self.doc, minlength=documents.num_rows)[self.doc]
-                self._read(0, asked, counts, np.ones(len(self.doc), bool))
-                self._read(1, asked, counts, np.ones(len(self.grams[1][0]), bool))
+                self.total = elsewhere[0] + len(words) - np.bincount(self.doc, minlength=documents.num_rows)[self.doc]
+                self.others = [found[:len(words)], found[len(words):]]
             else:
-                self._read(length - 1, asked, counts, self._possible(length - 1))
+                self.others.append(np.zeros(len(place), np.int64))
+                self.others[-1][possible] = found
             if length < order:
-                self.next = _asked(self.grams[length][0][self._possible(length)], None, shards)
+                held = np.zeros(len(words) + 1, bool)
+                held[place] = self.others[-1] > 0
+                hashes, place = ngrams(length + 1)
+                possible = held[place] & held[place + 1]
+                self.places.append(place)
+                self.next = _Question(hashes[possible], self.doc[place[possible]], len(words))
 
-    def _possible(self, n: int) -> np.ndarray:
-        """Which n-grams of ``self.grams[n]`` have two parts that other documents hold."""
-        held = np.zeros(len(self.doc) + 1, bool)
-        held[self.grams[n - 1][1]] = self.others[n - 1] > 0
-        place = self.grams[n][1]
-        return held[place] & held[place + 1]
 
-    def _read(self, n: int, asked: np.ndarray, counts: np.ndarray, possible: np.ndarray) -> None:
-        hashes, place = self.grams[n]
-        at = np.searchsorted(asked, hashes[possible])
-        others = np.zeros(len(hashes))
-        others[possible] = counts[at] - _own_counts(self.doc[place[possible]], at)
-        self.others.append(others)
+def _count_slices(docs: DataFrame) -> int:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(size // SLICE_TEXT + 1, docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def score(docs: DataFrame, order: int = 2) -> DataFrame:
@@ -142,39 +136,45 @@ def score(docs: DataFrame, order: int = 2) -> DataFrame:
     seen once. Texts without words, null ones included, score 0. Rows that repeat a doc_id are scored
     each, and count as other documents for one another. ``order`` is at least 2.
     """
-    shards = text.shuffle_width(docs)
-    dealt = text.documents_of(docs).withColumn("slice", F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(2 * shards)).cast("int"))
+    docs = text.documents_of(docs)
+    shards = _count_slices(docs)
+    dealt = docs.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(shards)).cast("int"))
+    # 48 bits tell the n-grams of one shard apart, whose number doesn't grow with the corpus.
+    spare_bits = max(0, 17 - shards.bit_length())
+    bounds = np.array([(i << 64 - spare_bits) // shards for i in range(1, shards)], np.uint64)
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table | None = None) -> pa.Table:
-        hashes, counts, shard = _Counts(table, answers, order, shards).next
-        first = exchange.run_starts(shard)
-        return pa.table({"shard": shard[first].astype(np.int32), "slice": np.full(len(first), key[0].as_py(), np.int32),
-                         "ngrams": _cells(_steps(_short(hashes), first), first), "counts": _cells(counts, first)})
+        question = _Slice(table, answers, order, spare_bits).next
+        first = np.unique(np.concatenate(([0], np.searchsorted(question.hashes, bounds))))
+        first = first[first < len(question.hashes)]
+        # Ascending hashes are sent as their differences, which are smaller.
+        steps = np.diff(question.hashes, prepend=np.uint64(0))
+        steps[first] = question.hashes[first]
+        return pa.table({"shard": np.searchsorted(bounds, question.hashes[first], "right").astype(np.int32), "slice": np.full(len(first), key[0].as_py(), np.int32),
+                         "ngrams": _cells(steps, first), "counts": _cells(question.counts, first)})
 
     def ask_first(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return ask(key, table)
 
     def answer(length: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
         def add_up(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-            asked = [np.cumsum(_numbers(x)) for x in table.column("ngrams")]
+            asked = [np.cumsum(_numbers(x).view(np.uint64)) for x in table.column("ngrams")]
             starts = np.cumsum([0, *map(len, asked[:-1])])
             hashes, counts = np.concatenate(asked), np.concatenate([_numbers(x) for x in table.column("counts")])
-            by_hash = np.argsort(hashes)
+            by_hash = _places(hashes)
             first = exchange.run_starts(hashes[by_hash])
-            whole = np.add.reduceat(counts[by_hash], first)
             answers = np.empty(len(hashes), np.int64)
-            answers[by_hash] = np.repeat(whole, np.diff(np.append(first, len(hashes))))
+            answers[by_hash] = np.repeat(np.add.reduceat(counts[by_hash], first), _sizes(first, len(hashes)))
             # What other slices hold: mostly nothing, which takes next to no room.
-            answers = answers - counts
             return pa.table({"shard": table.column("shard"), "slice": table.column("slice"), "length": pa.array(np.full(len(asked), length, np.int32)),
-                             "counts": _cells(answers, starts)})
+                             "counts": _cells(answers - counts, starts)})
         return add_up
 
     def rate(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
-        known = _Counts(table, answers, order, shards)
+        known = _Slice(table, answers, order, spare_bits)
         doc, logs = known.doc, np.zeros(len(known.doc))
         history = np.maximum(known.total, 1)
-        for n, ((_, place), others) in enumerate(zip(known.grams, known.others, strict=False), 1):
+        for n, (place, others) in enumerate(zip(known.places, known.others, strict=True), 1):
             last = place + n - 1
             if n == 1:
                 logs[last] = np.log(np.maximum(others, 1) / history)
@@ -182,8 +182,6 @@ def score(docs: DataFrame, order: int = 2) -> DataFrame:
                 logs[last] = np.where(others > 0, np.log(np.maximum(others, 1) / np.maximum(history[place], 1)), logs[last] + np.log(BACKOFF))
             history = np.ones(len(doc))
             history[place] = others
-        for n in range(len(known.others) + 1, order + 1):  # nothing was left to ask
-            logs[known.grams[n - 1][1] + n - 1] += np.log(BACKOFF)
         words = np.bincount(doc, minlength=table.num_rows)
         sums = np.bincount(doc, weights=logs, minlength=table.num_rows)
         return pa.table({"doc_id": table.column("doc_id"), "n_words": words.astype(np.int64), "log_score": sums, "mean_log_score": sums / np.maximum(words, 1)})
