@@ -23,7 +23,7 @@ from infra_analytics.llm import exchange, text
 
 BACKOFF = 0.4
 #: Text of one slice. Slices and shards follow the size of the corpus, however it is partitioned.
-SLICE_TEXT = 4 << 20
+SLICE_TEXT = 6 << 20
 COUNTED = "shard int, slice int, ngrams binary, counts binary"
 ANSWERED = "shard int, slice int, length int, counts binary"
 SCORED = "doc_id long, n_words long, log_score double, mean_log_score double"
