@@ -208,6 +208,28 @@ def policy_teardown(matched_policies: DataFrame, policies: DataFrame, roles: Dat
     return detach.unionByName(versions).unionByName(delete)
 
 
+def bystander_roles(matched_policies: DataFrame, policies: DataFrame, roles: DataFrame,
+                    role_name: str = DEFAULT_ROLE_NAME) -> DataFrame:
+    """Roles that outlive the cleanup but lose policies to it, with what each of them keeps.
+
+    Attachments count whichever side lists them, so a role may be known from a policy alone. The role
+    that the cleanup deletes is left out where it exists.
+    """
+    _require(role_name, "role name")
+    keys = ["account_id", "role_name"]
+    lost = matched_policies.select("account_id", "policy_arn").distinct().withColumn("lost", F.lit(True))
+    deleted = roles.filter(F.col("role_name") == role_name).select(*keys).distinct()
+    losing = (role_attachments(roles, policies).join(lost, ["account_id", "policy_arn"], "left").groupBy(*keys)
+              .agg(F.array_sort(F.collect_set(F.when(F.col("lost"), F.col("policy_arn")))).alias("lost_policies"),
+                   F.count_if(F.col("lost").isNull()).alias("kept_policies"))
+              .filter(F.size("lost_policies") > 0).join(deleted, keys, "left_anti"))
+    inline = (roles.select(*keys, F.explode("inline_policy_names").alias("name")).filter(F.col("name").isNotNull())
+              .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("inline_policies")))
+    counted = losing.join(inline, keys, "left").withColumn("inline_policies", F.coalesce("inline_policies", F.lit(0).cast("long")))
+    return counted.select(*keys, "lost_policies", "kept_policies", "inline_policies",
+                          (F.col("kept_policies") + F.col("inline_policies") == 0).alias("left_bare"))
+
+
 def cleanup_plan(rule_actions: DataFrame, role_actions: DataFrame, policy_actions: DataFrame) -> DataFrame:
     """The whole plan; a policy-side detach already planned from the role side is dropped."""
     role_detach = role_actions.filter(F.col("step") == 3).select(

@@ -18,6 +18,7 @@ from infra_analytics.operators import cleanup as C
 from infra_analytics.operators import migration as M
 from infra_analytics.operators import states as S
 from infra_analytics.operators import variables as V
+from infra_analytics.operators.carryover import variable_lines
 from infra_analytics.operators.inventory import DEFAULT_PROJECT_TARGET
 from infra_analytics.operators.rule_checks import verify_deletions
 from infra_analytics.operators.snapshots import latest_by
@@ -155,6 +156,21 @@ def cleanup_verification_job(outcomes: DataFrame, scans: DataFrame, out_dir: str
     return checked
 
 
+def variable_carryover_job(variables: DataFrame, workspaces: DataFrame, out_dir: str) -> DataFrame:
+    """Write each workspace's variable files and the list of variables to enter by hand; return every variable's part.
+
+    ``files`` has one text file for each org, workspace and category, its lines in listing order. A task
+    streams a file's lines from its sorted input, so no group is held in memory. ``manual`` holds no values.
+    """
+    place = ["org", "workspace_id", "category"]
+    lines = _write(variable_lines(variables, workspaces), os.path.join(out_dir, "variables"))
+    (lines.filter("status = 'carried'").repartition(*place).sortWithinPartitions(*place, "page_no", "pos", "var_id")
+     .select(*place, "line").write.mode("overwrite").partitionBy(*place).text(os.path.join(out_dir, "files")))
+    _write(lines.filter(~F.col("status").isin("carried", "replaced")).select("org", "workspace_id", "category", "key", "status"),
+           os.path.join(out_dir, "manual"))
+    return lines.drop("page_no", "pos")
+
+
 def refetch_worklist_job(responses: DataFrame, out_dir: str) -> DataFrame:
     """Write and return the requests still to be made before a saved scan is complete."""
     return _write(refetch_worklist(responses), os.path.join(out_dir, "worklist"))

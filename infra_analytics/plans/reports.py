@@ -490,6 +490,25 @@ def cleanup_verification_job(spark: SparkSession, tables_dir: str, rule_prefix:
     return jobs.cleanup_verification_job(t.cleanup_outcomes, t.rule_scans, _out(spark, "cleanup_verification"), rule_prefix)
 
 
+def variable_carryover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the variable files that workspaces need after migration; return every variable's line or why it has none."""
+    from infra_analytics.plans import jobs
+    t = _t(spark, tables_dir)
+    return jobs.variable_carryover_job(t.ws_variables, t.tf_workspaces, _out(spark, "variable_carryover"))
+
+
+def cleanup_bystander_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roles that stay but lose policies in the cleanup."""
+    t = _t(spark, tables_dir)
+    return C.bystander_roles(C.match_policies(t.iam_policies), t.iam_policies, t.iam_roles)
+
+
+def binding_type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variables whose winning value doesn't fit the type that their module declares."""
+    t = _t(spark, tables_dir)
+    return V.binding_type_conflicts(t.module_files, t.var_bindings)
+
+
 def refetch_worklist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests still to be made before the saved scans are complete."""
     from infra_analytics.plans import jobs
