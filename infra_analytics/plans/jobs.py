@@ -21,6 +21,7 @@ from infra_analytics.operators import variables as V
 from infra_analytics.operators.carryover import variable_lines
 from infra_analytics.operators.inventory import DEFAULT_PROJECT_TARGET
 from infra_analytics.operators.rule_checks import verify_deletions
+from infra_analytics.operators.saved_accounts import KINDS, plan_from_pages
 from infra_analytics.operators.snapshots import latest_by
 from infra_analytics.sources import api_pages as A
 from infra_analytics.sources.files import write_each
@@ -103,6 +104,17 @@ def cleanup_plan_job(regions: DataFrame, rules: DataFrame, roles: DataFrame, pol
     return written.select(*C.ACTION_COLUMNS)
 
 
+def account_cleanup_scan_job(responses: DataFrame, out_dir: str, rule_prefix: str = C.DEFAULT_RULE_PREFIX,
+                             role_name: str = C.DEFAULT_ROLE_NAME, policy_prefix: str = C.DEFAULT_POLICY_PREFIX) -> DataFrame:
+    """Write the cleanup plan that saved account pages allow, and to ``set_aside`` what they don't show completely."""
+    pages = A.picked_responses(responses, KINDS).persist(StorageLevel.DISK_ONLY)
+    plan, aside = plan_from_pages(pages, rule_prefix, role_name, policy_prefix)
+    written = _write(plan, os.path.join(out_dir, "plan"))
+    _write(aside, os.path.join(out_dir, "set_aside"))
+    pages.unpersist()
+    return written
+
+
 def variable_resolution_job(files: DataFrame, bindings: DataFrame, out_dir: str,
                             precedence: list[str] | None = None) -> DataFrame:
     """Write one resolved-variables JSON object (or ``{}`` and the reason) per module."""

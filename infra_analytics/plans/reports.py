@@ -462,6 +462,12 @@ def cleanup_plan_job(spark: SparkSession, tables_dir: str, rule_prefix: str = C.
                                  _out(spark, "cleanup_plan"), rule_prefix, role_name, policy_prefix)
 
 
+def account_cleanup_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan the cleanup straight from saved account pages, leaving alone what they don't show completely."""
+    from infra_analytics.plans import jobs
+    return jobs.account_cleanup_scan_job(_t(spark, tables_dir).api_responses, _out(spark, "account_cleanup_scan"))
+
+
 def variable_resolution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one resolved-variables JSON object per module; return it."""
     from infra_analytics.plans import jobs
