@@ -17,8 +17,18 @@ NEEDED = {"rule": ["targets"], "policy": ["policy_entities", "policy_versions"],
 KINDS = ["regions", "rules", "policies", *(kind for kinds in NEEDED.values() for kind in kinds)]
 
 
-def _set_aside(pages: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
-    """(account_id, region, type, resource, listing, reason) for each needed listing that is missing or unreadable."""
+def _matched(pages: DataFrame, rule_prefix: str, role_name: str, policy_prefix: str) -> dict[str, DataFrame]:
+    return {"rule": C.match_rules(A.scan_rules(pages), A.scan_regions(pages), rule_prefix),
+            "policy": C.match_policies(A.scan_policies(pages), policy_prefix).select("account_id", "policy_arn"),
+            "role": A.scan_roles(pages).filter(F.col("role_name") == role_name)}
+
+
+def not_fully_read(pages: DataFrame, rule_prefix: str = C.DEFAULT_RULE_PREFIX, role_name: str = C.DEFAULT_ROLE_NAME,
+                   policy_prefix: str = C.DEFAULT_POLICY_PREFIX) -> DataFrame:
+    """(account_id, region, type, resource, listing, reason) for each needed listing that is missing or unreadable.
+
+    ``pages`` are the responses that count. Broken pages, those that aren't objects and errors are unreadable.
+    """
     readable = is_json_object(F.col("body")) & F.try_variant_get(F.try_parse_json("body"), "$.errors", "variant").isNull()
     kinds = [kind for needed in NEEDED.values() for kind in needed]
     # Only listings of targets belong to a region.
@@ -26,29 +36,22 @@ def _set_aside(pages: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
                 .groupBy(F.col("scope_id"), F.when(F.col("kind") == "targets", F.col("region")).alias("in_region"), "kind", "parent")
                 .agg(F.bool_and(readable).alias("readable")))
     wanted = reduce(DataFrame.unionByName, [
-        rows.select("account_id", "region", F.lit(type_).alias("type"), "resource", F.explode(F.array(*map(F.lit, NEEDED[type_]))).alias("listing"))
-        for type_, rows in found.items()])
+        rows.select("account_id", (F.col("region") if type_ == "rule" else F.lit(None).cast("string")).alias("region"), F.lit(type_).alias("type"),
+                    F.col(rows.columns[-1]).alias("resource"), F.explode(F.array(*map(F.lit, NEEDED[type_]))).alias("listing"))
+        for type_, rows in _matched(pages, rule_prefix, role_name, policy_prefix).items()])
     same = ((F.col("account_id") == F.col("scope_id")) & F.col("region").eqNullSafe(F.col("in_region"))
             & (F.col("listing") == F.col("kind")) & (F.col("resource") == F.col("parent")))
     return (wanted.join(listings, same, "left").filter(~F.coalesce("readable", F.lit(False)))
             .select(*wanted.columns, F.when(F.col("readable").isNull(), "missing").otherwise("unreadable").alias("reason")))
 
 
-def plan_from_pages(pages: DataFrame, rule_prefix: str = C.DEFAULT_RULE_PREFIX, role_name: str = C.DEFAULT_ROLE_NAME,
-                    policy_prefix: str = C.DEFAULT_POLICY_PREFIX) -> tuple[DataFrame, DataFrame]:
-    """(plan, set_aside): cleanup actions, and the rules, policies and roles that give none, with the reason.
+def plan_from_pages(pages: DataFrame, aside: DataFrame, rule_prefix: str = C.DEFAULT_RULE_PREFIX, role_name: str = C.DEFAULT_ROLE_NAME,
+                    policy_prefix: str = C.DEFAULT_POLICY_PREFIX) -> DataFrame:
+    """The cleanup plan of saved pages, without the rules, policies and roles set ``aside``: their dependents aren't known.
 
-    ``pages`` are the responses that count. A rule, policy or role whose own listings are missing, broken or
-    errors is left alone, since its dependents aren't known. All others go on.
+    Store what :func:`not_fully_read` returns before passing it on, since each part of the plan reads it.
     """
-    rules = C.match_rules(A.scan_rules(pages), A.scan_regions(pages), rule_prefix)
-    policies = C.match_policies(A.scan_policies(pages), policy_prefix).select("account_id", "policy_arn")
-    roles = A.scan_roles(pages).filter(F.col("role_name") == role_name)
-    no_region = F.lit(None).cast("string").alias("region")
-    aside = _set_aside(pages, {
-        "rule": rules.select("account_id", "region", F.col("rule_name").alias("resource")),
-        "policy": policies.select("account_id", no_region, F.col("policy_arn").alias("resource")),
-        "role": roles.select("account_id", no_region, F.col("role_name").alias("resource"))})
+    rules, policies, roles = _matched(pages, rule_prefix, role_name, policy_prefix).values()
 
     def ready(rows: DataFrame, type_: str, name: str) -> DataFrame:
         keys = ["account_id", "region", name] if type_ == "rule" else ["account_id", name]
@@ -73,4 +76,4 @@ def plan_from_pages(pages: DataFrame, rule_prefix: str = C.DEFAULT_RULE_PREFIX,
     entities = listed(edges.join(whole, policy, "left_semi"), entity, "entities", policy)
     versions = listed(A.scan_policy_versions(pages).join(whole, policy, "left_semi"), F.struct("version_id", "is_default"), "versions", policy)
     policy_actions = C.policy_teardown(whole, whole.join(entities, policy, "left").join(versions, policy, "left"), whole_roles)
-    return C.cleanup_plan(rule_actions, role_actions, policy_actions), aside
+    return C.cleanup_plan(rule_actions, role_actions, policy_actions)

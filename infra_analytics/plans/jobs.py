@@ -21,7 +21,7 @@ from infra_analytics.operators import variables as V
 from infra_analytics.operators.carryover import variable_lines
 from infra_analytics.operators.inventory import DEFAULT_PROJECT_TARGET
 from infra_analytics.operators.rule_checks import verify_deletions
-from infra_analytics.operators.saved_accounts import KINDS, plan_from_pages
+from infra_analytics.operators.saved_accounts import KINDS, not_fully_read, plan_from_pages
 from infra_analytics.operators.snapshots import latest_by
 from infra_analytics.sources import api_pages as A
 from infra_analytics.sources.files import write_each
@@ -108,9 +108,8 @@ def account_cleanup_scan_job(responses: DataFrame, out_dir: str, rule_prefix: st
                              role_name: str = C.DEFAULT_ROLE_NAME, policy_prefix: str = C.DEFAULT_POLICY_PREFIX) -> DataFrame:
     """Write the cleanup plan that saved account pages allow, and to ``set_aside`` what they don't show completely."""
     pages = A.picked_responses(responses, KINDS).persist(StorageLevel.DISK_ONLY)
-    plan, aside = plan_from_pages(pages, rule_prefix, role_name, policy_prefix)
-    written = _write(plan, os.path.join(out_dir, "plan"))
-    _write(aside, os.path.join(out_dir, "set_aside"))
+    aside = _write(not_fully_read(pages, rule_prefix, role_name, policy_prefix), os.path.join(out_dir, "set_aside"))
+    written = _write(plan_from_pages(pages, aside, rule_prefix, role_name, policy_prefix), os.path.join(out_dir, "plan"))
     pages.unpersist()
     return written
 
