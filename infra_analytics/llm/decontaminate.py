@@ -1,11 +1,10 @@
 """Documents that contain benchmark items.
 
 Texts are compared as words without case and ASCII punctuation. A window of as many words as an item
-has, anywhere in a document, gets a SimHash over its five-word shingles. Item fingerprints are indexed
-by blocks: two fingerprints within RADIUS bits differ in at most RADIUS // BLOCKS bits of some block, so
-looking up those changes of each block finds them all. The weighted Jaccard similarity of the shingles
-then decides. A document shorter than the item is one window. Only windows with enough shingles that some
-item holds are fingerprinted: no other window can be similar enough.
+has, anywhere in a document, gets a SimHash over its five-word shingles. It is compared with the
+fingerprints of all items of that length, which lie side by side. For those within RADIUS bits the
+weighted Jaccard similarity of the shingles decides. A document shorter than the item is one window. Only
+windows with enough shingles that some item holds are fingerprinted: no other window can be similar enough.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +22,6 @@ from infra_analytics.llm import text
 
 SHINGLE = 5
 RADIUS = 19
-BLOCKS = 4
-BLOCK_BITS = 64 // BLOCKS
 ITEMS_AT_ONCE = 20_000
 STRETCH = 4096
 FILTER_BITS = 22
@@ -33,7 +29,6 @@ RESULT = "doc_id long, item_id long, similarity double, first_word long, n_words
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[[c for c in range(33, 127) if not chr(c).isalnum()]] = 32
-_CHANGES = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)], np.uint64)
 
 
 def _shingles(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,40 +44,30 @@ def _simhashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return np.packbits((sums[starts + size] - sums[starts]) * 2 > size, axis=1).view(">u8").ravel().astype(np.uint64)
 
 
-def _block(prints: np.ndarray, i: int) -> np.ndarray:
-    return prints >> np.uint64(i * BLOCK_BITS) & np.uint64((1 << BLOCK_BITS) - 1)
-
-
 class ItemIndex:
-    """Benchmark items with their shingles and fingerprint blocks; small enough for every task."""
+    """Benchmark items with their shingles and fingerprints, equally long ones together; small enough for every task."""
 
     def __init__(self, items: list[tuple[int, str | None]]) -> None:
-        self.items = []
+        found = []
         for item_id, body in items:
             raw = np.frombuffer((body or "").encode(), np.uint8)
             n = len(text.find_words(_PLAIN[raw], np.array([0, len(raw)]))[0])
             if n:
                 hashes, _, _ = _shingles(raw, np.array([0, len(raw)]), min(SHINGLE, n))
-                self.items.append((item_id, n, Counter(hashes.tolist()), _simhashes(hashes, np.zeros(1, int), len(hashes))[0]))
-        self.sizes = sorted({min(SHINGLE, n) for _, n, _, _ in self.items})
-        self.known = {size: np.unique(np.array([h for _, n, c, _ in self.items if min(SHINGLE, n) == size for h in c], np.uint64)) for size in self.sizes}
-        self.totals = np.array([c.total() for _, _, c, _ in self.items], np.int64)
-        self.widths = np.array([min(SHINGLE, n) for _, n, _, _ in self.items], np.int64)
-        self.lengths = {size: np.unique(self.totals[self.widths == size]).tolist() for size in self.sizes}
-        prints = np.array([p for _, _, _, p in self.items], np.uint64)
-        self.blocks = [(np.argsort(_block(prints, i)), np.sort(_block(prints, i))) for i in range(BLOCKS)]
-        self.prints = prints
-
-    def near(self, fingerprint: np.uint64) -> np.ndarray:
-        """Items within RADIUS bits."""
-        found = []
-        for i, (order, values) in enumerate(self.blocks):
-            wanted = _block(fingerprint, i) ^ _CHANGES
-            first, size = np.searchsorted(values, wanted), np.searchsorted(values, wanted, "right")
-            size -= first
-            found.append(order[np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)])
-        items = np.unique(np.concatenate(found))
-        return items[np.bitwise_count(self.prints[items] ^ fingerprint) <= RADIUS]
+                found.append((min(SHINGLE, n), len(hashes), item_id, Counter(hashes.tolist()), _simhashes(hashes, np.zeros(1, int), len(hashes))[0]))
+        found.sort(key=lambda item: item[:2])
+        self.items = [(item_id, shingles) for _, _, item_id, shingles, _ in found]
+        self.prints = np.array([item[-1] for item in found], np.uint64)
+        self.sizes = sorted({size for size, *_ in found})
+        self.known = {size: np.unique(np.array([h for own, _, _, c, _ in found if own == size for h in c], np.uint64)) for size in self.sizes}
+        #: For each shingle size, where the items of each number of shingles begin and end.
+        self.lengths: dict[int, dict[int, tuple[int, int]]] = {size: {} for size in self.sizes}
+        for i, (size, n, *_) in enumerate(found):
+            self.lengths[size][n] = (self.lengths[size].get(n, (i,))[0], i + 1)
+
+    def near(self, fingerprint: np.uint64, first: int = 0, end: int | None = None) -> np.ndarray:
+        """Items within RADIUS bits, of those from ``first`` to ``end``."""
+        return np.flatnonzero(np.bitwise_count(self.prints[first:end] ^ fingerprint) <= RADIUS) + first
 
 
 def _similarity(a: Counter, b: Counter) -> float:
@@ -113,11 +98,10 @@ def _matches(hashes: np.ndarray, hits: np.ndarray, size: int, index: ItemIndex,
     known[hits + 1] = 1
     held = np.cumsum(known)
     best: dict[int, tuple[float, int, int]] = {}
-    for n in index.lengths[size]:
+    for n, (first, end) in index.lengths[size].items():
         for start, width, fingerprint in _windows(hashes, held, n, least):
-            items = index.near(fingerprint)
-            for i in items[(index.totals[items] == n) & (index.widths[items] == size)].tolist():
-                alike = _similarity(index.items[i][2], Counter(hashes[start:start + width].tolist()))
+            for i in index.near(fingerprint, first, end).tolist():
+                alike = _similarity(index.items[i][1], Counter(hashes[start:start + width].tolist()))
                 if alike >= least and alike > best.get(i, (0.0,))[0]:
                     best[i] = (alike, start, width)
     for i, found in best.items():

@@ -338,6 +338,18 @@ def test_leaks_equal_a_search_of_all_windows(spark, make_docs):
     assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in decontaminate.find_leaks(make_docs(texts), benchmark).collect()} == want
 
 
+def test_documents_with_an_item_cost_little():
+    words = [f"answer{i}" for i in range(60)]
+    index = decontaminate.ItemIndex([(0, " ".join(words)), *((n, " ".join(f"q{n}w{i}" for i in range(n))) for n in range(15, 60))])
+    document = np.frombuffer(" ".join(["word"] * 90 + words + ["word"] * 90).encode(), np.uint8)
+    hashes, _, _ = decontaminate._shingles(document, np.array([0, len(document)]), 5)
+    hits = np.flatnonzero(np.isin(hashes, index.known[5]))
+    start = time.process_time()
+    for _ in range(20):
+        assert [(i, where) for i, _, where, _ in decontaminate._matches(hashes, hits, 5, index, 0.8)] == [(index.lengths[5][56][0], 90)]
+    assert time.process_time() - start < 2
+
+
 def test_items_with_a_common_opening_cost_little():
     opening = " ".join(f"answer{i}" for i in range(10))
     index = decontaminate.ItemIndex([(i, f"{opening} " + " ".join(f"q{i}w{j}" for j in range(15 + i % 40))) for i in range(8000)])
