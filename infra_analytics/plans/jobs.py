@@ -24,7 +24,7 @@ from infra_analytics.operators.rule_checks import verify_deletions
 from infra_analytics.operators.saved_accounts import KINDS, not_fully_read, plan_from_pages
 from infra_analytics.operators.snapshots import latest_by
 from infra_analytics.sources import api_pages as A
-from infra_analytics.sources.files import write_each
+from infra_analytics.sources.files import write_each, write_lines
 from infra_analytics.sources.refetch import refetch_worklist
 
 
@@ -170,13 +170,12 @@ def cleanup_verification_job(outcomes: DataFrame, scans: DataFrame, out_dir: str
 def variable_carryover_job(variables: DataFrame, workspaces: DataFrame, out_dir: str) -> DataFrame:
     """Write each workspace's variable files and the list of variables to enter by hand; return every variable's part.
 
-    ``files`` has one text file for each org, workspace and category, its lines in listing order. A task
-    streams a file's lines from its sorted input, so no group is held in memory. ``manual`` holds no values.
+    ``files`` has one text file for each org, workspace and category, its lines in listing order. ``manual``
+    holds no values.
     """
     place = ["org", "workspace_id", "category"]
     lines = _write(variable_lines(variables, workspaces), os.path.join(out_dir, "variables"))
-    (lines.filter("status = 'carried'").repartition(*place).sortWithinPartitions(*place, "page_no", "pos", "var_id")
-     .select(*place, "line").write.mode("overwrite").partitionBy(*place).text(os.path.join(out_dir, "files")))
+    write_lines(lines.filter("status = 'carried'"), os.path.join(out_dir, "files"), place, ["page_no", "pos", "var_id"], "line")
     _write(lines.filter(~F.col("status").isin("carried", "replaced")).select("org", "workspace_id", "category", "key", "status"),
            os.path.join(out_dir, "manual"))
     return lines.drop("page_no", "pos")

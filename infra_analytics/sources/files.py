@@ -10,12 +10,17 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
+# Characters that Spark writes as %XX in the folder names of partitions.
+_ESCAPED = str.maketrans({c: f"%{ord(c):02X}" for c in [*map(chr, range(1, 32)), *"\"#%'*/:=?\\{[]^\x7f"]})
+LINES_AT_ONCE = 1 << 16
+
 
 def file_path(key: str) -> str:
     """Where a key lies below the store's root: the key itself, as long as a file system can tell it apart.
@@ -62,6 +67,39 @@ def write_each(rows: DataFrame, root: str, key: str, content: str) -> DataFrame:
     return rows.mapInArrow(write, rows.schema)
 
 
+def partition_path(names: Iterable[str], values: Iterable[str | None]) -> str:
+    """The folder in which Spark looks for rows with these values of the partition columns."""
+    return "/".join(f"{n}={v.translate(_ESCAPED) if v else '__HIVE_DEFAULT_PARTITION__'}" for n, v in zip(names, values, strict=True))
+
+
+def write_lines(rows: DataFrame, root: str, place: list[str], order: list[str], line: str) -> None:
+    """Write ``line`` of all rows as text, one file for each value of ``place``, in the folders of a partitioned table.
+
+    What ``root`` held before is replaced. Tasks put each file in its final place themselves, so any number of
+    files costs the driver nothing. They stream a file's lines from their sorted input and hold no group in
+    memory. A file appears whole or not at all; a task that runs again leaves those of its first run alone.
+    """
+    rows.select(*place, line).limit(0).write.mode("overwrite").partitionBy(*place).text(root)
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(part: Iterable[Row]) -> None:
+        store, base = fs.FileSystem.from_uri(root)
+        for values, group in groupby(part, key=lambda row: row[:-1]):
+            folder = f"{base}/{partition_path(place, values)}"
+            path = f"{folder}/lines.txt"
+            if store.get_file_info(path).type != fs.FileType.NotFound:
+                continue
+            store.create_dir(folder, recursive=True)
+            unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+            with store.open_output_stream(unfinished, buffer_size=LINES_AT_ONCE) as out:
+                for row in group:
+                    out.write(f"{row[-1]}\n".encode())
+            store.move(unfinished, path)
+
+    # A fixed number of parts: small tables with many files would otherwise be written by one task.
+    rows.repartition(width, *place).sortWithinPartitions(*place, *order).select(*place, line).foreachPartition(write)
+
+
 def read_each(rows: DataFrame, path: str) -> DataFrame:
     """Add ``content``, the bytes of the file at each row's ``path``. A file that can't be read is an error."""
     schema = T.StructType([*rows.schema.fields, T.StructField("content", T.BinaryType())])

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import subprocess
+import time
 
 import pytest
 
@@ -51,6 +52,16 @@ def test_a_shell_reads_the_stored_values(carried):
     assert subprocess.run(["sh", "-c", script], capture_output=True, text=True, check=True).stdout == "".join(f"{v}|" for v in values)
 
 
+def test_many_files_take_little_time(spark):
+    orgs = ["a/b", "c:%2F'd", "größe {1}", "e\\f=#"]
+    rows = [(f"v{i}", orgs[i % 4], f"ws{i}", 1, 0, "key", str(i), None, "env", False, False) for i in range(2000)]
+    workspaces = spark.createDataFrame([(f"ws{i}", orgs[i % 4], "n", *[None] * 7, NOW) for i in range(2000)], SCHEMAS["tf_workspaces"])
+    out, start = scratch_path(spark, "carryover"), time.monotonic()
+    variable_carryover_job(spark.createDataFrame(rows, SCHEMAS["ws_variables"]), workspaces, out)
+    assert time.monotonic() - start < 15
+    assert {tuple(r) for r in spark.read.text(f"{out}/files").select("org", "workspace_id", "value").collect()} == {(r[1], r[2], f"export key='{r[6]}'") for r in rows}
+
+
 def test_values_must_fit_the_declared_type(spark):
     content = "\n".join(['variable "n" {', "  default = {}", "  type    = number", "}", 'variable "b" { type = bool }', 'variable "s" {', "type=string", "}",
                          'variable "free" {}', "type = bool", 'variable "l" {', "  type = list(string)", "  type = string", "}", 'variable "two" { type = bool }'])
