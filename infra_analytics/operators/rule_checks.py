@@ -21,7 +21,7 @@ def orphan_rule_targets(scans: DataFrame) -> DataFrame:
     """
     latest = R.latest_complete_listings(scans).drop("started_at")
     seen = (R.listed_rules(scans).join(R.complete_listings(scans), R.LISTING, "left_semi")
-            .groupBy(*R.RULE).agg(F.max("scan_no").alias("last_seen_scan")))
+            .groupBy(*R.RULE).agg(F.max("scan_no").alias("last_seen_scan")).hint("merge"))
     checked = (R.newest_targets(scans).join(latest, ["account_id", "region"])
                .filter(F.col("listing_scan") >= F.col("targets_scan")).join(seen, R.RULE, "left"))
     gone = F.coalesce(F.col("last_seen_scan") < F.col("listing_scan"), F.lit(True))

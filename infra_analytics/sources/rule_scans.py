@@ -4,6 +4,9 @@ A listing is the saved rule pages of one account, region and scan. Its pages are
 a page that names a next token is followed by the page asked for with that token. Only a listing
 that holds every page it names proves that a rule is gone, so everything here starts from
 :func:`complete_listings`.
+
+What is read from page bodies asks to be joined by sorting: from the type of a parsed body Spark takes it
+for far smaller than it is, and would send all of it through the driver to every task.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def complete_listings(scans: DataFrame) -> DataFrame:
     linked = F.col("token").isNull() | (F.col("asked") & F.col("returned"))
     whole = tokens.groupBy(*LISTING).agg(
         (F.bool_and("readable") & F.bool_or(first) & F.bool_and(linked)).alias("whole"), F.min("started_at").alias("started_at"))
-    return whole.filter("whole").drop("whole")
+    return whole.filter("whole").drop("whole").hint("merge")
 
 
 def latest_complete_listings(scans: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def listed_rules(scans: DataFrame) -> DataFrame:
     rules = F.try_variant_get(F.try_parse_json("body"), "$.Rules", "array<variant>")
     return (scans.filter(F.col("kind") == "rules").select(*LISTING, F.explode(rules).alias("rule"))
             .select(*LISTING, F.try_variant_get("rule", "$.Name", "string").alias("rule_name"))
-            .filter(F.col("rule_name").isNotNull()).distinct())
+            .filter(F.col("rule_name").isNotNull()).distinct().hint("merge"))
 
 
 def newest_targets(scans: DataFrame) -> DataFrame:
@@ -65,4 +68,4 @@ def newest_targets(scans: DataFrame) -> DataFrame:
     targets = F.try_variant_get(F.try_parse_json("body"), "$.Targets", "array<variant>")
     return (last.select(*RULE, F.col("scan_no").alias("targets_scan"), F.explode(targets).alias("target"))
             .select(*RULE, F.try_variant_get("target", "$.Id", "string").alias("target_id"), "targets_scan")
-            .filter(F.col("target_id").isNotNull()).distinct())
+            .filter(F.col("target_id").isNotNull()).distinct().hint("merge"))

@@ -12,6 +12,7 @@ from infra_analytics.session import scratch_path
 from infra_analytics.sources.refetch import refetch_worklist
 from infra_analytics.sources.rule_scans import complete_listings
 from infra_analytics.sources.tables import SCHEMAS
+from tests.plans import sent_to_every_task
 
 
 def at(hour):
@@ -54,6 +55,13 @@ def test_orphan_targets_need_a_later_complete_listing(scans):
     assert found == {("gone", "t1", 1, 3, 1), ("Kept", "t3", 1, 3, None)}
 
 
+def test_page_contents_are_never_sent_to_every_task(spark, scans, tmp_path):
+    scans(rules_page(1, ["kept", "gone"]), targets_page(1, "gone", ["t1"]), rules_page(2, ["kept"])).write.parquet(f"{tmp_path}/scans")
+    orphans = orphan_rule_targets(spark.read.parquet(f"{tmp_path}/scans"))
+    assert "Generate" not in sent_to_every_task(orphans)
+    assert orphans.count() == 1
+
+
 def test_an_incomplete_listing_never_proves_a_rule_gone(spark, scans):
     outcomes = spark.createDataFrame([
         ("acc", 2, "r1", "p-gone", True, at(2)), ("acc", 2, "r1", "p-back", True, at(1)), ("acc", 2, "r1", "p-back", True, at(2)),
