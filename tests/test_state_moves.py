@@ -9,6 +9,7 @@ from infra_analytics.plans.jobs import state_handover_job, state_redaction_job
 from infra_analytics.session import scratch_path
 from infra_analytics.sources.files import file_path
 from infra_analytics.sources.tables import SCHEMAS
+from tests.plans import sent_to_every_task
 
 NOW = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -65,6 +66,14 @@ def test_changes_compare_values_and_show_none(spark):
                    ("v4", "v3", "net.order", "changed")}
 
 
+def test_resources_are_never_sent_to_every_task(spark, tmp_path):
+    body = json.dumps({"resources": [{"type": "net", "name": "n", "instances": [{"attributes": 1}]}]})
+    states_of(spark, [("v1", "w", 1, "{}"), ("v2", "w", 2, body)]).write.parquet(f"{tmp_path}/states")
+    changes = state_resource_changes(spark.read.parquet(f"{tmp_path}/states"))
+    assert "Generate" not in sent_to_every_task(changes)
+    assert changes.count() == 1
+
+
 def test_only_unreadable_states_are_reported(spark):
     """A state that is one plain number is readable."""
     out = scratch_path(spark, "redaction")
