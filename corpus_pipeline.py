@@ -22,6 +22,17 @@ def with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def without(spark: SparkSession, keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is not in ``dropped``.
+
+    The dropped keys are stored first. Spark then knows their size, and where they are few it leaves all
+    texts where they are instead of sorting them by key on disk.
+    """
+    path = scratch_path(spark, "corpus", "dropped")
+    dropped.write.parquet(path)
+    return keyed.join(spark.read.parquet(path), "key", "left_anti").select("row.*")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
     return quality_rules.judge(docs).filter("kept").select("row.*")
@@ -41,14 +52,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     named = groups.select(F.col("doc_id").alias("key"), "component_id").join(keyed.select("key", "row.doc_id"), "key")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("key"))
     chosen = named.groupBy("component_id").agg(F.min_by("key", order).alias("key")).select("key")
-    return keyed.join(chosen, "key", "left_semi").select("row.*")
+    return without(spark, keyed, keyed.select("key").join(chosen, "key", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     keyed = with_keys(spark, docs)
     leaks = decontaminate.find_leaks(keyed.select(F.col("key").alias("doc_id"), "row.text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
+    return without(spark, keyed, leaks.select(F.col("doc_id").alias("key")).distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -311,6 +311,15 @@ def test_a_repeated_passage_is_settled_in_few_shards(spark, make_docs):
     assert rows[512] < 30 * 388 / 4 and rows[512] < 2 * rows[64]
 
 
+def test_dropping_few_documents_moves_no_texts(spark, make_docs, tmp_path):
+    item = " ".join(f"item{i}" for i in range(20))
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = make_docs([item, "one two three four", "one two three four", "something else"])
+    for stage, left in ((corpus_pipeline.keep_one_of_each_group, 3), (corpus_pipeline.drop_benchmark_leaks, 3)):
+        kept = stage(spark, docs, str(tmp_path))
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString() and kept.count() == left
+
+
 def test_leaks_equal_a_search_of_all_windows(spark, make_docs):
     random = np.random.default_rng(8)
     vocabulary = np.array([f"v{i}" for i in range(60)])
