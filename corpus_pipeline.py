@@ -15,11 +15,16 @@ from infra_analytics.llm import decontaminate, line_dedup, packing, quality_rule
 from infra_analytics.session import scratch_path
 
 
+def stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` read from new files, which are compressed well since every stage leaves some."""
+    path = scratch_path(spark, "corpus", name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(key, row): every document with a key of its own, stored so that each read gives the same keys."""
-    path = scratch_path(spark, "corpus", "keyed")
-    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(spark, docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
 
 
 def without(spark: SparkSession, keyed: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -28,9 +33,7 @@ def without(spark: SparkSession, keyed: DataFrame, dropped: DataFrame) -> DataFr
     The dropped keys are stored first. Spark then knows their size, and where they are few it leaves all
     texts where they are instead of sorting them by key on disk.
     """
-    path = scratch_path(spark, "corpus", "dropped")
-    dropped.write.parquet(path)
-    return keyed.join(spark.read.parquet(path), "key", "left_anti").select("row.*")
+    return keyed.join(stored(spark, dropped, "dropped"), "key", "left_anti").select("row.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,7 +83,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_path(spark, "corpus", name.replace(" ", "_"))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(spark, stage(spark, docs, sf_dir), name.replace(" ", "_"))
     return docs

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from infra_analytics.llm import text
+from infra_analytics.llm import exchange, text
 from infra_analytics.llm.tokens import BpeTokenizer
 from infra_analytics.session import checkpoint_root
 
@@ -32,8 +32,17 @@ MAX_PATTERNS = 5000
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, added: dict[str, int], length: int, with_ids: bool = False) -> DataFrame:
-    """Each document's tokens, ended by END_ID, as pieces of ``length`` tokens and a rest."""
+def id_type(ranks: bytes, added: dict[str, int]) -> str:
+    """The smallest NumPy type that holds every id of the vocabulary."""
+    highest = max(END_ID, *added.values(), *(int(line.split()[1]) for line in ranks.splitlines() if line.strip()))
+    return "<u2" if highest < 1 << 16 else "<u4"
+
+
+def token_pieces(docs: DataFrame, ranks: bytes, added: dict[str, int], length: int, stored_as: str | None = None) -> DataFrame:
+    """Each document's tokens, ended by END_ID, as pieces of ``length`` tokens and a rest.
+
+    With ``stored_as``, a NumPy type, a piece also holds its ids in that type.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = BpeTokenizer(ranks, added)
         for batch in batches:
@@ -41,14 +50,24 @@ def token_pieces(docs: DataFrame, ranks: bytes, added: dict[str, int], length: i
             for doc_id, body in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 ids = np.append(tokenizer.ids(body.as_py() or ""), np.array([END_ID], "<u4"))
                 for start in range(0, len(ids), length):
-                    piece = ids[start:start + length].tobytes()
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece))
+                    piece = ids[start:start + length]
+                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), piece.astype(stored_as).tobytes() if stored_as else None))
                 if len(rows) >= 20_000:
-                    yield _table(rows, with_ids)
+                    yield _table(rows, bool(stored_as))
                     rows = []
-            yield _table(rows, with_ids)
+            yield _table(rows, bool(stored_as))
+
+    return text.documents_of(docs).mapInArrow(run, PIECE + ", ids binary" * bool(stored_as))
+
+
+def with_full_ids(packed: DataFrame, stored_as: str) -> DataFrame:
+    """``ids`` as little-endian unsigned 32-bit numbers, from those in ``stored_as``."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in exchange.in_order(batches, 1000):
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), stored_as).astype("<u4")
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", exchange.binary_cells(ids, batch.column("length").to_numpy()))
 
-    return text.documents_of(docs).mapInArrow(run, PIECE + ", ids binary" * with_ids)
+    return packed.mapInArrow(run, packed.schema)
 
 
 def _table(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
@@ -159,10 +178,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = 2048, with
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
         added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     checkpoint_root(docs.sparkSession)
-    pieces = token_pieces(docs, ranks, added, length, with_ids).withColumn("piece", F.monotonically_increasing_id()).checkpoint()
+    stored_as = id_type(ranks, added) if with_ids else None
+    pieces = token_pieces(docs, ranks, added, length, stored_as).withColumn("piece", F.monotonically_increasing_id()).checkpoint()
     packed = pack(pieces.drop("ids"), length)
-    # Token ids stay where they are while places are found, and move once.
-    return (packed.join(pieces.select("piece", "ids"), "piece") if with_ids else packed).drop("piece")
+    if stored_as is None:
+        return packed.drop("piece")
+    # Token ids stay where they are while places are found, and move once. Until then they take no more room than the vocabulary needs.
+    return with_full_ids(packed.join(pieces.select("piece", "ids"), "piece").drop("piece"), stored_as)
 
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,6 +187,25 @@ def test_packing_is_an_exact_cut(make_docs, odd_texts):
         assert at <= 2048
 
 
+def test_token_ids_are_stored_in_the_room_they_need(make_docs, odd_texts):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        ranks = file.read()
+    assert packing.id_type(ranks, {}) == "<u2" and packing.id_type(ranks, {"<far>": 1 << 16}) == "<u4"
+    docs = make_docs(odd_texts)
+    whole, small = ({(r.doc_id, r.start): r for r in packing.token_pieces(docs, ranks, {}, 2048, kind).collect()} for kind in ("<u4", "<u2"))
+    assert all(len(r.ids) == 2 * r.length for r in small.values())
+    full = packing.with_full_ids(packing.token_pieces(docs, ranks, {}, 2048, "<u2"), "<u2").collect()
+    assert {(r.doc_id, r.start): r for r in full} == whole
+
+
+def test_stored_documents_are_compressed_well(spark, make_docs):
+    docs = make_docs([" ".join(f"{i * j % 9973:x}" for j in range(500)) for i in range(1, 200)])
+    kept = corpus_pipeline.with_keys(spark, docs)
+    assert kept.inputFiles() and all(".zstd." in name for name in kept.inputFiles())
+    assert sorted(tuple(r) for r in kept.select("row.doc_id", "row.text").collect()) == sorted(tuple(r) for r in docs.select("doc_id", "text").collect())
+
+
 def test_lm_scores(make_docs, odd_texts):
     texts = [(t or "").encode().split() for t in odd_texts]
     one, two = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(t, t[1:]))
