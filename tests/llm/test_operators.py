@@ -54,6 +54,30 @@ def test_suffix_dedup(make_docs, odd_texts):
     assert {r[0]: (*r[1:4], bytes(r[4])) for r in suffix_dedup.drop_repeated_bytes(make_docs(odd_texts)).collect()} == want
 
 
+def test_common_passages_do_not_gather_the_texts_around_them(make_docs):
+    """Made-up texts around one line shorter than 400 bytes, and around one passage longer than that."""
+    random = np.random.default_rng(7)
+
+    def letters(n):
+        return random.integers(97, 123, n, dtype=np.uint8).tobytes().decode()
+
+    line, passage = letters(300), letters(600)
+    # The signs beside what is common differ in every text, so that no two texts share more by chance.
+    lines = [letters(350) + chr(40 + i) + line + chr(40 + i) + letters(350) for i in range(40)]
+    passages = [letters(350) + chr(40 + i) + passage + chr(40 + i) + letters(350) for i in range(40)]
+    common = suffix_dedup.slot_table(suffix_dedup.common_slots(make_docs(lines + passages)))
+    held = Counter()
+    for t in lines + passages:
+        anchors, first, last, _ = suffix_dedup.find_anchors(np.frombuffer(t.encode(), np.uint8), 400, common)
+        held.update((a, t[b:e + 400]) for a, b, e in zip(anchors.tolist(), first.tolist(), last.tolist(), strict=True))
+    assert max(Counter(a for a, _ in held).values()) == 1
+    shared = [t for (_, t), n in held.items() if n > 1]
+    assert shared and all(t in passage for t in shared)
+
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in suffix_dedup.drop_repeated_bytes(make_docs(lines + passages)).collect()}
+    assert got == {i: (0, 0, t) for i, t in enumerate(lines)} | {40 + i: (600, 1, t.replace(passage, "")) for i, t in enumerate(passages)}
+
+
 def test_passages_of_one_anchor_in_several_blocks(monkeypatch):
     random = np.random.default_rng(5)
     shared = random.integers(97, 123, 450, dtype=np.uint8).tobytes()
